@@ -9,19 +9,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave import schema
 from riskweave.functions import credit, names
-from riskweave.functions.names import Field
 from riskweave.operators import reshape
 from riskweave.operators.encoding import OrdinalEncoder, one_hot
 from riskweave.operators.joins import join_blocks
+from riskweave.operators.matrix import FEATURES, Matrix
 from riskweave.operators.rollup import Rollup, recent_rollup, roll_up
-from riskweave.operators.vocabulary import Levels, collect_levels, fit_levels, fit_vocabulary
+from riskweave.operators.vocabulary import Levels, collect_levels, fit_vocabulary
 from riskweave.schema import ACCOUNT, APPLICANT, MONTH, SPLIT, TARGET
 from riskweave.session import run_together
 from riskweave.sources.tables import Tables
@@ -30,6 +30,14 @@ from riskweave.sources.tables import Tables
 KEYS = (SPLIT, APPLICANT, TARGET)
 # The lengths of the recent windows, in months.
 RECENT_WINDOWS = (6, 12)
+# What the feature names of each history start with.
+PREFIXES = {
+    "bureau": "bureau",
+    "prev_applications": "prev",
+    "installments": "inst",
+    "pos_balance": "pos",
+    "card_balance": "cc",
+}
 
 
 def applicants(tables: Tables) -> DataFrame:
@@ -59,60 +67,64 @@ def accounts_with_months(
     return join_blocks(bureau, [roll_up(months, ACCOUNT, prefix, levels)], ACCOUNT)
 
 
-def _plain_blocks(tables: Tables, levels: Mapping[str, Levels], **sources: str) -> list[DataFrame]:
-    return [
-        roll_up(tables[name], APPLICANT, prefix, levels[name]) for prefix, name in sources.items()
-    ]
+def _block(history: DataFrame, prefix: str, levels: Levels) -> Matrix:
+    return Rollup(history, APPLICANT, {prefix: None}, levels).matrix()
+
 
+def _plain_blocks(tables: Tables, levels: Mapping[str, Levels], *histories: str) -> list[Matrix]:
+    return [_block(tables[name], PREFIXES[name], levels[name]) for name in histories]
 
-def _base_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[DataFrame]:
-    return _plain_blocks(tables, levels, bureau="bureau", prev="prev_applications")
 
+def _base_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[Matrix]:
+    return _plain_blocks(tables, levels, "bureau", "prev_applications")
 
-def _all_history_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[DataFrame]:
+
+def _all_history_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[Matrix]:
     months = tables["bureau_balance"]
     accounts = accounts_with_months(tables["bureau"], months, "bb", levels["bureau_balance"])
     return [
-        roll_up(accounts, APPLICANT, "bureau2", levels["bureau"]),
-        *_plain_blocks(
-            tables,
-            levels,
-            prev="prev_applications",
-            inst="installments",
-            pos="pos_balance",
-            cc="card_balance",
-        ),
+        _block(accounts, "bureau2", levels["bureau"]),
+        *_plain_blocks(tables, levels, "prev_applications", "installments", "pos_balance", "card_balance"),
     ]
 
 
-def _behaviour_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[DataFrame]:
+def _behaviour_blocks(tables: Tables, levels: Mapping[str, Levels]) -> list[Matrix]:
+    def recent(name: str, history: DataFrame) -> Matrix:
+        return recent_rollup(history, APPLICANT, MONTH, PREFIXES[name], RECENT_WINDOWS, levels[name]).matrix()
+
     months = with_delinquency(tables["bureau_balance"])
     accounts = accounts_with_months(tables["bureau"], months, "bb2", levels["bureau_balance"])
-    extended = Rollup(accounts, APPLICANT, {"bureau3": None}, levels["bureau"])
-    # The base set's bureau block is part of the extended one, so it needs no shuffle of its own.
-    base = [
-        Field(name.replace("bureau3", "bureau", 1), sql, label.replace("bureau3", "bureau", 1))
-        for name, sql, label in extended.fields()
-        if not name.startswith("bureau3__bb2__")
-    ]
-    cards = with_utilization(tables["card_balance"])
-    loans = tables["pos_balance"]
     return [
-        names.project(extended.totals(), [*names.unchanged([APPLICANT]), *base, *extended.fields()]),
-        *_plain_blocks(tables, levels, prev="prev_applications"),
-        payment_rollup(tables["installments"]).features(),
-        recent_rollup(loans, APPLICANT, MONTH, "pos", RECENT_WINDOWS, levels["pos_balance"]).features(),
-        recent_rollup(cards, APPLICANT, MONTH, "cc", RECENT_WINDOWS, levels["card_balance"]).features(),
+        _with_base_bureau_block(_block(accounts, "bureau3", levels["bureau"])),
+        *_plain_blocks(tables, levels, "prev_applications"),
+        payment_rollup(tables["installments"]).matrix(),
+        recent("pos_balance", tables["pos_balance"]),
+        recent("card_balance", with_utilization(tables["card_balance"])),
     ]
 
 
+def _with_base_bureau_block(extended: Matrix) -> Matrix:
+    """The base set's bureau features are among the extended ones, so they are copied, not recomputed."""
+    own = extended.select([name for name in extended.names if not name.startswith("bureau3__bb2__")])
+
+    def renamed(texts: Sequence[str]) -> list[str]:
+        return [text.replace("bureau3", "bureau", 1) for text in texts]
+
+    return replace(
+        own,
+        parts=[*own.parts, FEATURES],
+        names=[*renamed(own.names), *extended.names],
+        labels=[*renamed(own.labels), *extended.labels],
+    )
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Which histories a feature set reads, which of their columns, and how it rolls them up."""
 
     name: str
     histories: Sequence[str]
-    make_blocks: Callable[[Tables, Mapping[str, Levels]], list[DataFrame]]
+    make_blocks: Callable[[Tables, Mapping[str, Levels]], list[Matrix]]
     only_columns: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
@@ -123,35 +135,32 @@ class FeatureSet:
         """The category levels of the histories, which decide the share columns."""
         return fit_vocabulary(self._inputs(tables), exclude=[MONTH])
 
-    def blocks(self, tables: Tables, vocabulary: DataFrame | None = None) -> list[DataFrame]:
+    def blocks(self, tables: Tables, vocabulary: DataFrame | None = None) -> list[Matrix]:
         """The roll-ups by applicant, with the columns of ``vocabulary`` if one is given."""
         if vocabulary is None:
             vocabulary = self.vocabulary(tables)
         levels = collect_levels(vocabulary.where(F.col("table_name").isin(*self.histories)))
         return self.make_blocks(self._inputs(tables), levels)
 
-    def table(self, tables: Tables) -> DataFrame:
-        """``KEYS`` and the features of all applicants: strings, and finite single-precision numbers."""
-        return reshape.finite_floats(self._joined(tables), keep=KEYS)
+    def table(self, tables: Tables) -> Matrix:
+        """The features of all applicants, with their strings left as they are among the keys."""
+        everyone = applicants(tables)
+        kept = [*KEYS, *names.string_columns(everyone, exclude=KEYS)]
+        return Matrix.of(everyone, kept, names.fields_of(everyone, kept)).join(self.blocks(tables))
 
-    def ordinal_matrix(self, tables: Tables) -> DataFrame:
-        """The feature table with strings coded by their training levels."""
+    def ordinal_matrix(self, tables: Tables) -> Matrix:
+        """The features of all applicants, with strings coded by their training levels."""
         train = tables["app_train"]
-        joined, encoder = run_together(
-            train.sparkSession, lambda: self._joined(tables), lambda: OrdinalEncoder.fit(train)
-        )
-        return encoder.transform(joined, KEYS)
+        return self._extend(tables, lambda: OrdinalEncoder.fit(train).transform(applicants(tables), KEYS))
 
-    def one_hot_matrix(self, tables: Tables) -> DataFrame:
-        """The feature table with an indicator for every string level of either split."""
-        everyone = applicants(tables)
-        joined, levels = run_together(
-            everyone.sparkSession, lambda: self._joined(tables), lambda: fit_levels(everyone, KEYS)
-        )
-        return one_hot(joined, KEYS, levels)
+    def one_hot_matrix(self, tables: Tables) -> Matrix:
+        """The features of all applicants, with an indicator for every string level of either split."""
+        return self._extend(tables, lambda: one_hot(applicants(tables), KEYS))
 
-    def _joined(self, tables: Tables) -> DataFrame:
-        return join_blocks(applicants(tables), self.blocks(tables), APPLICANT)
+    def _extend(self, tables: Tables, encode: Callable[[], Matrix]) -> Matrix:
+        spark = tables["app_train"].sparkSession
+        encoded, blocks = run_together(spark, encode, lambda: self.blocks(tables))
+        return encoded.join(blocks).with_safe_names()
 
     def _inputs(self, tables: Tables) -> Tables:
         inputs = {name: tables[name] for name in self.histories}

@@ -6,18 +6,22 @@ patterns use possessive quantifiers, so that long fields neither backtrack nor e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from riskweave.functions.names import text_literal
 from riskweave.functions.values import finite
 
-# The spellings of a missing value.
+# The spellings of a missing value in deliveries, and the further ones that numeric tools write.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
+TOOL_MISSING_TOKENS = ("-NaN", "-nan", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
 
 # One bit per inferable type, narrowest first.
 TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?inf) *+\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def split_fields(line: str) -> str:
@@ -31,30 +35,43 @@ def split_fields(line: str) -> str:
     )
 
 
-def is_present(field: str) -> str:
-    return f"{field} NOT IN ({', '.join(map(text_literal, MISSING_TOKENS))})"
+@dataclass(frozen=True)
+class Dialect:
+    """How files spell missing values, and the pattern by which they spell infinity."""
 
+    missing: Sequence[str] = MISSING_TOKENS
+    infinity: str = "-?inf"
 
-def convert(field: str, data_type: str) -> str:
-    """A field as bigint, double, finite (a double), boolean or string. Other text gives null."""
-    number = f"IF({field} RLIKE r'{_NUMBER}', try_cast({field} AS DOUBLE), NULL)"
-    return {
-        "bigint": f"IF({field} RLIKE r'{_INTEGER}', try_cast({field} AS BIGINT), NULL)",
-        "double": number,
-        "finite": finite(number),
-        "boolean": f"CASE lower({field}) WHEN 'true' THEN true WHEN 'false' THEN false END",
-        "string": f"IF({is_present(field)}, {field}, NULL)",
-    }[data_type]
+    def is_present(self, field: str) -> str:
+        return f"{field} NOT IN ({', '.join(map(text_literal, self.missing))})"
 
+    def convert(self, field: str, data_type: str) -> str:
+        """A field as bigint, double, finite (a double), boolean or string. Other text gives null."""
+        number = f"IF({self._is_number(field)}, try_cast({field} AS DOUBLE), NULL)"
+        return {
+            "bigint": f"IF({field} RLIKE r'{_INTEGER}', try_cast({field} AS BIGINT), NULL)",
+            "double": number,
+            "finite": finite(number),
+            "boolean": f"CASE lower({field}) WHEN 'true' THEN true WHEN 'false' THEN false END",
+            "string": f"IF({self.is_present(field)}, {field}, NULL)",
+        }[data_type]
 
-def fitting_types(field: str) -> str:
-    """The ``TYPE_BITS`` of all types that can hold a present field."""
-    return (
-        f"CASE WHEN {convert(field, 'bigint')} IS NOT NULL"
-        f" THEN {TYPE_BITS['bigint'] | TYPE_BITS['double']}"
-        f" WHEN {field} RLIKE r'{_NUMBER}' THEN {TYPE_BITS['double']}"
-        f" WHEN {convert(field, 'boolean')} IS NOT NULL THEN {TYPE_BITS['boolean']} ELSE 0 END"
-    )
+    def fitting_types(self, field: str) -> str:
+        """The ``TYPE_BITS`` of all types that can hold a present field."""
+        return (
+            f"CASE WHEN {self.convert(field, 'bigint')} IS NOT NULL"
+            f" THEN {TYPE_BITS['bigint'] | TYPE_BITS['double']}"
+            f" WHEN {self._is_number(field)} THEN {TYPE_BITS['double']}"
+            f" WHEN {self.convert(field, 'boolean')} IS NOT NULL THEN {TYPE_BITS['boolean']} ELSE 0 END"
+        )
+
+    def _is_number(self, field: str) -> str:
+        return rf"{field} RLIKE r'\A *+(?:{_DECIMAL}|{self.infinity}) *+\z'"
+
+
+DELIVERIES = Dialect()
+# Tables exported by pandas, DuckDB, Spark or a spreadsheet.
+EXPORTS = Dialect((*MISSING_TOKENS, *TOOL_MISSING_TOKENS), "[+-]?(?i:inf|infinity)")
 
 
 def narrowest_type(bits: str) -> str:

@@ -12,8 +12,9 @@ from collections.abc import Iterable, Sequence
 from itertools import chain, count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 LABEL_KEY = "label"
 
@@ -68,20 +69,24 @@ def unchanged(columns: Iterable[str]) -> list[Field]:
     return [Field(column, quoted(column)) for column in columns]
 
 
+def fields_of(frame: DataFrame, exclude: Sequence[str] = ()) -> list[Field]:
+    """The columns of ``frame`` as they are, with their labels."""
+    return [Field(name, quoted(name), label) for name, label in labels(frame).items() if name not in exclude]
+
+
 def project(frame: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Select ``fields`` and attach their labels.
 
-    Feature tables have hundreds of columns. Spark takes those as SQL text about ten times faster
-    than as ``Column`` objects, which cost several JVM calls per operator.
+    Feature tables have hundreds of columns. Spark takes those as SQL text several times faster
+    than as trees of ``Column`` objects, which cost several JVM calls per operator.
     """
-    selected = frame.selectExpr(*(f"{field.sql} AS {quoted(field.name)}" for field in fields))
-    if all(field.label in (None, field.name) for field in fields):
-        return selected
-    labelled = StructType()
-    for field, column in zip(fields, selected.schema):
-        metadata = {} if field.label in (None, field.name) else {LABEL_KEY: field.label}
-        labelled.add(column.name, column.dataType, metadata=metadata)
-    return selected.to(labelled)
+
+    def column(field: Field) -> Column:
+        if field.label in (None, field.name):
+            return F.expr(f"{field.sql} AS {quoted(field.name)}")
+        return F.expr(field.sql).alias(field.name, metadata={LABEL_KEY: field.label})
+
+    return frame.select(*map(column, fields))
 
 
 def _columns_of(

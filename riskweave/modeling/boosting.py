@@ -6,8 +6,7 @@ import json
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,14 +14,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave import filesystem
-from riskweave.functions.names import quoted
+from riskweave import filesystem, workspace
 from riskweave.operators.joins import collect_at_most, local_table
+from riskweave.operators.matrix import FEATURES, Matrix
 from riskweave.operators.metrics import evaluate
 from riskweave.operators.sampling import SEED
 from riskweave.schema import APPLICANT, TARGET
 
-VECTOR = "features"
 # MLlib has no missing values. This lies below every single-precision number, so a tree can always
 # split the missing rows off.
 MISSING = -1e40
@@ -54,31 +52,26 @@ QUICK = BoostingSettings(learning_rate=0.4, leaves=8, bins=32, max_rounds=20, pa
 QUICK_WEIGHTED = replace(QUICK, learning_rate=0.12, row_sample=1.0)
 
 
-def feature_names(matrix: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [column for column in matrix.columns if column not in keys]
+def to_vectors(matrix: Matrix) -> DataFrame:
+    """The matrix's keys, and its features as one MLlib vector."""
+    filled = F.expr(f"transform({FEATURES}, cell -> coalesce(DOUBLE(cell), {MISSING!r}D))")
+    return matrix.packed().withColumn(FEATURES, array_to_vector(filled))
 
 
-def to_vectors(matrix: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, and ``features`` packed into one vector."""
-    cells = ", ".join(f"coalesce(DOUBLE({quoted(name)}), {MISSING!r}D)" for name in features)
-    return matrix.select(*keep, array_to_vector(F.expr(f"array({cells})")).alias(VECTOR))
+def training_rows(matrix: Matrix, assignment: DataFrame) -> DataFrame:
+    """The vectors of the applicants in a stored ``assignment``, with its columns, checkpointed.
 
-
-@contextmanager
-def training_layout(vectors: DataFrame, cells: int) -> Iterator[DataFrame]:
-    """Cache labelled vectors in an order that depends only on the data, for repeatable models.
-
-    Every partition ships a full set of histograms per tree level, so their number grows with the
-    square root of the ``cells``, until each holds as many as fit comfortably in a task.
+    Their layout depends only on the data, so the same data gives the same model on any cluster.
+    Every partition ships a full set of histograms per tree level, so the number of partitions
+    grows with the square root of the cells, until each holds as many as fit well in a task.
     """
+    cells = assignment.count() * len(matrix.names)
+    if not cells:
+        raise ValueError("a model needs labelled applicants and at least one feature")
     partitions = max(2, math.ceil(math.sqrt(cells / 1e6)), math.ceil(cells / 1e8))
-    rows = vectors.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT).persist()
-    try:
-        if not rows.count():
-            raise ValueError("there are no labelled applicants to learn from")
-        yield rows
-    finally:
-        rows.unpersist()
+    labelled = to_vectors(matrix.where(F.col(TARGET).isNotNull()))
+    rows = assignment.join(labelled.select(APPLICANT, FEATURES), APPLICANT)
+    return workspace.checkpoint(rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
 
 
 @dataclass(frozen=True)
@@ -99,8 +92,11 @@ class BoostedModel:
         """None if the validation rows lacked a class, in which case all trees were kept."""
         return max(self.valid_aucs, default=None)
 
-    def score(self, vectors: DataFrame, name: str = "p") -> DataFrame:
-        """Add the probability of default. This is a row-wise step, so it also runs on a stream."""
+    def score(self, matrix: Matrix) -> DataFrame:
+        """The matrix's keys and ``p``, the probability of default. Features bind by name."""
+        return self.score_vectors(to_vectors(matrix.select(self.features))).drop(FEATURES)
+
+    def score_vectors(self, vectors: DataFrame, name: str = "p") -> DataFrame:
         scored = self.trees.transform(vectors).withColumn(name, vector_to_array("probability")[1])
         return scored.drop("rawPrediction", "probability", "prediction")
 
@@ -191,11 +187,13 @@ def auc_by_tree(model: GBTClassificationModel, validation: DataFrame) -> list[fl
         [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
         for weight, description in zip(model.treeWeights, descriptions, strict=True)
     ]
-    step = f"from_json('{json.dumps(leaf_values)}', 'array<array<double>>')[tree][int(leaf)]"
+    step = f"from_json('{json.dumps(leaf_values)}', 'array<array<double>>')[tree][leaf]"
     so_far = f"PARTITION BY {APPLICANT} ORDER BY tree ROWS UNBOUNDED PRECEDING"
     margins = (
         model.transform(validation, {model.leafCol: "leaves"})
-        .select(APPLICANT, TARGET, F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
+        .select(APPLICANT, TARGET, vector_to_array("leaves").cast("array<int>").alias("leaves"))
+        .repartition(APPLICANT)
+        .selectExpr(APPLICANT, TARGET, "posexplode_outer(leaves) AS (tree, leaf)")
         .selectExpr("tree", TARGET, f"sum({step}) OVER ({so_far}) AS margin")
     )
     aucs = evaluate(margins, ["tree"], TARGET, "margin").select("tree", "auc").dropna()

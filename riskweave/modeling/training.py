@@ -1,53 +1,50 @@
 """Single models on a matrix: one validated on a fold, one class-weighted with a holdout.
 
-A matrix has ``sk_id_curr``, ``target`` (null for new applicants), optionally ``split``, and
-features in all other columns. It is read more than once, so it should be a stored table.
+The matrix's keys include ``sk_id_curr`` and ``target``, which is null for new applicants. It is
+read more than once, so one that took joins to build should be materialized.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave import workspace
-from riskweave.features import KEYS
 from riskweave.modeling import boosting
 from riskweave.modeling.boosting import BoostedModel, BoostingSettings
 from riskweave.operators import sampling
+from riskweave.operators.matrix import Matrix
 from riskweave.schema import APPLICANT, TARGET
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model, and which labelled applicants were kept from it (``in_holdout``)."""
+    """A model and its labelled rows, of which those marked ``in_holdout`` were kept from it."""
 
     model: BoostedModel
-    assignment: DataFrame
+    rows: DataFrame
     pos_weight: float = 1.0
 
+    def holdout_scores(self) -> DataFrame:
+        """``sk_id_curr``, ``target`` and ``p`` of the applicants that were kept from the model."""
+        return self.model.score_vectors(self.rows.where("in_holdout")).select(APPLICANT, TARGET, "p")
 
-def labels_of(matrix: DataFrame) -> DataFrame:
-    return matrix.select(APPLICANT, TARGET).where(F.col(TARGET).isNotNull())
 
+def labels_of(matrix: Matrix) -> DataFrame:
+    return matrix.source.select(APPLICANT, TARGET).where(F.col(TARGET).isNotNull())
 
-def score_matrix(model: BoostedModel, matrix: DataFrame, keep: list[str], name: str = "p") -> DataFrame:
-    """The columns ``keep`` and the model's probability of default."""
-    vectors = boosting.to_vectors(matrix, model.features, keep)
-    return model.score(vectors, name).select(*keep, name)
 
-
-def fit_validated(matrix: DataFrame, settings: BoostingSettings = boosting.THOROUGH) -> Fit:
+def fit_validated(matrix: Matrix, settings: BoostingSettings = boosting.THOROUGH) -> Fit:
     """Fit on four of five stratified folds; the fifth only chooses the number of trees."""
     folds = sampling.assign_folds(labels_of(matrix), APPLICANT, TARGET, seed=settings.seed)
     last_fold = (F.col("fold") == sampling.FOLDS).alias("in_holdout")
-    assignment = workspace.materialize(folds.select(APPLICANT, TARGET, last_fold))
-    return Fit(_fit(matrix, assignment, F.lit(1.0), settings), assignment)
+    return _fit(matrix, workspace.materialize(folds.select(APPLICANT, TARGET, last_fold)), settings)
 
 
 def fit_weighted(
-    matrix: DataFrame,
+    matrix: Matrix,
     settings: BoostingSettings = boosting.THOROUGH_WEIGHTED,
     share: float = sampling.HOLDOUT_SHARE,
 ) -> Fit:
@@ -55,26 +52,14 @@ def fit_weighted(
     assignment = workspace.materialize(
         sampling.assign_holdout(labels_of(matrix), APPLICANT, TARGET, share, settings.seed)
     )
-    pos_weight = sampling.positive_weight(assignment.where(~F.col("in_holdout")), TARGET)
+    pos_weight = sampling.positive_weight(assignment.where("NOT in_holdout"), TARGET)
+    return _fit(matrix, assignment, settings, pos_weight)
+
+
+def _fit(matrix: Matrix, assignment: DataFrame, settings: BoostingSettings, pos_weight: float = 1.0) -> Fit:
+    rows = boosting.training_rows(matrix, assignment)
     # Without negatives the balancing weight is 0, which would leave nothing to fit.
     weight = sampling.class_weight(TARGET, pos_weight or 1.0)
-    return Fit(_fit(matrix, assignment, weight, settings), assignment, pos_weight)
-
-
-def _fit(
-    matrix: DataFrame, assignment: DataFrame, weight: Column, settings: BoostingSettings
-) -> BoostedModel:
-    features = boosting.feature_names(matrix, KEYS)
-    vectors = boosting.to_vectors(matrix.where(F.col(TARGET).isNotNull()), features, [APPLICANT])
-    labelled = vectors.join(assignment, APPLICANT).withColumn("weight", weight)
-    with boosting.training_layout(labelled, assignment.count() * len(features)) as rows:
-        held_out = F.col("in_holdout")
-        return boosting.fit_boosted(
-            rows.where(~held_out), rows.where(held_out), features, settings, "weight"
-        )
-
-
-def holdout_scores(fit: Fit, matrix: DataFrame) -> DataFrame:
-    """``sk_id_curr``, ``target`` and ``p`` of the applicants that were kept from the model."""
-    held_out = matrix.join(fit.assignment.where("in_holdout"), [APPLICANT, TARGET], "left_semi")
-    return score_matrix(fit.model, held_out, [APPLICANT, TARGET])
+    train = rows.where("NOT in_holdout").withColumn("weight", weight)
+    model = boosting.fit_boosted(train, rows.where("in_holdout"), matrix.names, settings, "weight")
+    return Fit(model, rows, pos_weight)

@@ -1,8 +1,4 @@
-"""Turn feature tables into numeric matrices.
-
-In a matrix every column except the keys is a finite single-precision number or null, under a
-safe, unique name. The name a column had before stays with it as its label.
-"""
+"""Turn tables with strings into numeric matrices with safe, unique feature names."""
 
 from __future__ import annotations
 
@@ -11,10 +7,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.functions import names, values
-from riskweave.functions.names import Field, quoted
+from riskweave.functions import names
+from riskweave.functions.names import quoted
 from riskweave.operators import vocabulary as vocabularies
-from riskweave.operators.joins import broadcast_if_small, local_table
+from riskweave.operators.joins import broadcast_if_small
+from riskweave.operators.matrix import Matrix
 from riskweave.operators.vocabulary import MISSING_CODE, MISSING_LEVEL, Levels
 
 # Up to this many levels are looked up inside the plan; more are joined.
@@ -38,62 +35,53 @@ class OrdinalEncoder:
     def fit(cls, train: DataFrame) -> OrdinalEncoder:
         return cls(vocabularies.fit_vocabulary({"train": train}), "train")
 
-    def transform(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        strings = names.string_columns(frame, exclude=keys)
-        features = []
-        for column, label in names.labels(frame).items():
-            if column in strings:
-                frame, code = self._look_up(frame, column)
-                features.append((label, f"CAST(coalesce({code}, {MISSING_CODE}) AS FLOAT)"))
-            elif column not in keys:
-                features.append((label, values.finite_float(quoted(column))))
-        return _matrix(frame, keys, features)
+    def transform(self, frame: DataFrame, keys: Sequence[str]) -> Matrix:
+        """Every column but ``keys`` as a feature, in the table's order."""
+        strings = names.string_columns(frame)
+        fields = []
+        for field in names.fields_of(frame, exclude=keys):
+            if field.name in strings:
+                frame, code = self._look_up(frame, field.name)
+                field = field._replace(sql=f"coalesce({code}, {MISSING_CODE})")
+            fields.append(field)
+        return Matrix.of(frame, keys, fields).with_safe_names()
 
     def _look_up(self, frame: DataFrame, column: str) -> tuple[DataFrame, str]:
-        if self._codes is None:
-            return frame, _rank_among(self._levels.get(column, []), column)
         code = f"_code_{column}"
+        if self._codes is None:
+            rank = _rank_among(self._levels.get(column, []), column)
+            return frame.withColumn(code, F.expr(rank)), quoted(code)
         codes = self._codes.where(F.col("column_name") == column).select(
             F.col("level").alias(column), F.col("code").alias(code)
         )
         return frame.join(codes, column, "left"), quoted(code)
 
 
-def one_hot(frame: DataFrame, keys: Sequence[str], levels: Levels | None = None) -> DataFrame:
+def one_hot(frame: DataFrame, keys: Sequence[str], levels: Levels | None = None) -> Matrix:
     """The non-string columns, then for each string column an indicator per level and one for null.
 
     ``levels`` is fitted on ``frame`` if not given. Any other level sets no indicator.
     """
-    label = names.labels(frame)
     strings = names.string_columns(frame, exclude=keys)
     if levels is None:
         levels = vocabularies.fit_levels(frame, exclude=keys)
-    features = [
-        (label[column], values.finite_float(quoted(column)))
-        for column in frame.columns
-        if column not in keys and column not in strings
-    ]
-    ranks = {}
+    numbers = Matrix.of(frame, keys, names.fields_of(frame, exclude=[*keys, *strings]))
+    label = names.labels(frame)
+    parts, labels = [*numbers.parts], [*numbers.labels]
     for column in strings:
         known = levels.get(column, [])
-        ranks[column] = F.expr(_rank_among(known, column))
-        for rank, level in [*enumerate(known), ("NULL", MISSING_LEVEL)]:
-            features.append((f"{label[column]}_{level}", f"IF({quoted(column)} <=> {rank}, 1F, 0F)"))
-    return _matrix(frame.withColumns(ranks), keys, features)
-
-
-def name_mapping(matrix: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """The ``position`` (from 1), ``raw_name`` and ``safe_name`` of a matrix's columns."""
-    columns = [(raw, safe) for safe, raw in names.labels(matrix).items() if safe not in exclude]
-    rows = [(position, *column) for position, column in enumerate(columns, start=1)]
-    return local_table(matrix.sparkSession, rows, "position int, raw_name string, safe_name string")
+        slot = f"IF({quoted(column)} IS NULL, {len(known)}, {_rank_among(known, column)})"
+        frame = frame.withColumn(column, F.expr(slot))
+        parts.append(_indicators(quoted(column), len(known) + 1))
+        labels += [f"{label[column]}_{level}" for level in [*known, MISSING_LEVEL]]
+    return Matrix(frame, keys, parts, labels, labels).with_safe_names()
 
 
 def _rank_among(levels: Iterable[str], column: str) -> str:
-    return f"array_position({names.text_array(levels)}, {quoted(column)}) - 1"
+    return f"int(array_position({names.text_array(levels)}, {quoted(column)})) - 1"
 
 
-def _matrix(frame: DataFrame, keys: Sequence[str], features: Sequence[tuple[str, str]]) -> DataFrame:
-    safe = names.unique_names((names.safe_name(label) for label, _ in features), reserved=keys)
-    fields = [Field(name, sql, label) for name, (label, sql) in zip(safe, features)]
-    return names.project(frame, [*names.unchanged(keys), *fields])
+def _indicators(slot: str, size: int) -> str:
+    """``size`` zeros with a one at ``slot``, in code that doesn't grow with ``size``."""
+    marked = f"concat(array_repeat(0F, {slot}), array(1F), array_repeat(0F, {size - 1} - {slot}))"
+    return f"IF({slot} >= 0, {marked}, array_repeat(0F, {size}))"

@@ -44,32 +44,34 @@ def finite_floats(frame: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``keep``, then the other columns with numbers and booleans as finite single precision."""
     strings = names.string_columns(frame)
     fields = [
-        Field(name, quoted(name) if name in strings else values.finite_float(quoted(name)), label)
-        for name, label in names.labels(frame).items()
-        if name not in keep
+        field if field.name in strings else field._replace(sql=values.finite_float(field.sql))
+        for field in names.fields_of(frame, exclude=keep)
     ]
     return names.project(frame, [*names.unchanged(keep), *fields])
 
 
 def melt(
-    wide: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str] | None = None,
-    value_type: str = "double",
+    wide: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None, value_type: str = "double"
 ) -> DataFrame:
-    """One row ``(keys, feature, value)`` per cell, null or not, named by its column's label.
-
-    A row's cells are exploded from one array, so the generated code stays the same size however
-    many columns there are.
-    """
+    """One row ``(keys, feature, value)`` per cell, null or not, named by its column's label."""
     label = names.labels(wide)
     if columns is None:
         columns = [column for column in wide.columns if column not in keys]
-    ids = [quoted(key) for key in keys]
     cells = ", ".join(f"CAST({quoted(column)} AS {value_type})" for column in columns)
-    features = names.text_array(label[column] for column in columns)
+    array = f"CAST(array({cells}) AS ARRAY<{value_type}>)"
+    return explode_cells(wide, keys, array, [label[column] for column in columns])
+
+
+def explode_cells(frame: DataFrame, keys: Sequence[str], array: str, labels: Sequence[str]) -> DataFrame:
+    """One row per element of the SQL ``array``, with ``labels`` naming its positions.
+
+    Unlike ``unpivot``, which generates one projection per column, this is a loop of fixed size. The
+    outer form keeps Catalyst from building the array a second time just to test that it has cells.
+    """
+    ids = [quoted(key) for key in keys]
     return (
-        wide.selectExpr(*ids, f"CAST(array({cells}) AS ARRAY<{value_type}>) AS _cells")
-        .selectExpr(*ids, "posexplode(_cells) AS (_position, value)")
-        .selectExpr(*ids, f"{features}[_position] AS feature", "value")
+        frame.selectExpr(*ids, f"{array} AS _cells")
+        .selectExpr(*ids, "posexplode_outer(_cells) AS (_position, value)")
+        .where("_position IS NOT NULL")
+        .selectExpr(*ids, f"{names.text_array(labels)}[_position] AS feature", "value")
     )

@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegralType
 
 from riskweave.functions import names, values
 from riskweave.functions.names import Field, quoted
+from riskweave.operators.matrix import Matrix
 from riskweave.operators.vocabulary import MISSING_LEVEL, Levels, fit_levels
 
 STATISTICS = ("count", "mean", "min", "max", "sum")
@@ -75,12 +76,21 @@ class Rollup:
     def fields(self, prefix: str | None = None) -> list[Field]:
         """The feature columns of one scope or of all, as expressions over the totals."""
         prefixes = self._features if prefix is None else [prefix]
-        return [field for scope in prefixes for field in self._features[scope]]
+        return [
+            field if field.name.endswith("__count") else field._replace(sql=values.finite(field.sql))
+            for scope in prefixes
+            for field in self._features[scope]
+        ]
 
     def features(self) -> DataFrame:
         """The key and its features."""
         return names.project(self.totals(), [*names.unchanged([self.key]), *self.fields()])
 
+    def matrix(self) -> Matrix:
+        """The features in single precision, packed for joining onto other features."""
+        fields = [field for scope in self._features.values() for field in scope]
+        return Matrix.of(self.totals(), [self.key], fields)
+
     def _input(self, name: str, sql: str) -> str:
         self._inputs[name] = sql
         return quoted(name)
@@ -119,10 +129,10 @@ class Rollup:
         high = self._total(f"{stem}__max", f"max({value}){only}", merged_by="max")
         return {
             "count": count,
-            "mean": values.finite(f"try_divide({total}, {count})"),
-            "min": values.finite(low),
-            "max": values.finite(high),
-            "sum": values.finite(f"coalesce({total}, 0D)"),
+            "mean": f"try_divide({total}, {count})",
+            "min": low,
+            "max": high,
+            "sum": f"coalesce({total}, 0D)",
         }
 
     def _share_columns(self, levels: Levels) -> list[tuple[str, str, str]]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import workspace
-from riskweave.features import KEYS, applicants
+from riskweave.features import applicants
 from riskweave.functions import credit
-from riskweave.functions.names import quoted
-from riskweave.operators import encoding, reshape, sampling
-from riskweave.operators.encoding import OrdinalEncoder
+from riskweave.operators import reshape, sampling
+from riskweave.operators.encoding import OrdinalEncoder, one_hot
+from riskweave.operators.matrix import Matrix
 from riskweave.operators.vocabulary import fit_vocabulary
 from riskweave.plans.feature_tables import store_features_and_labels
 from riskweave.schema import APPLICANT, APPLICATIONS, SPLIT, TARGET
@@ -22,6 +22,10 @@ def _applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return applicants(read_tables(spark, data_dir, APPLICATIONS))
 
 
+def _one_hot_applicants(spark: SparkSession, data_dir: str) -> Matrix:
+    return one_hot(_applicants(spark, data_dir).drop(TARGET), [SPLIT, APPLICANT])
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "app_train").select(APPLICANT, TARGET)
 
@@ -31,7 +35,7 @@ def split_label_align(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = workspace.output_folder(spark, output_dir, "split_label_align")
     tables = read_tables(spark, data_dir, APPLICATIONS)
     aligned = applicants(tables)
-    store_features_and_labels(aligned, tables["app_train"], folder)
+    store_features_and_labels(aligned.drop(TARGET), tables["app_train"], folder)
     return aligned
 
 
@@ -50,7 +54,7 @@ def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training applications as a numeric matrix, each string as the rank of its level."""
     train = read_table(spark, data_dir, "app_train").drop(TARGET)
-    return OrdinalEncoder.fit(train).transform(train, [APPLICANT])
+    return OrdinalEncoder.fit(train).transform(train, [APPLICANT]).wide()
 
 
 def encode_ordinal_saved(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,26 +63,25 @@ def encode_ordinal_saved(spark: SparkSession, data_dir: str, output_dir: str | N
     tables = read_tables(spark, data_dir, APPLICATIONS)
     saved = workspace.store(fit_vocabulary({"app_train": tables["app_train"]}), f"{folder}/vocabulary")
     new = applicants(tables).where(F.col(SPLIT) == "test").drop(SPLIT, TARGET)
-    return OrdinalEncoder(saved, "app_train").transform(new, [APPLICANT])
+    return OrdinalEncoder(saved, "app_train").transform(new, [APPLICANT]).wide()
 
 
 def encode_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every application as one array of numbers and indicators; writes the names by position."""
     folder = workspace.output_folder(spark, output_dir, "encode_one_hot")
-    matrix = encoding.one_hot(_applicants(spark, data_dir), KEYS)
-    workspace.store(encoding.name_mapping(matrix, exclude=KEYS), f"{folder}/feature_names")
-    cells = ", ".join(quoted(column) for column in matrix.columns if column not in KEYS)
-    return matrix.selectExpr(SPLIT, APPLICANT, f"array({cells}) AS features")
+    matrix = _one_hot_applicants(spark, data_dir)
+    workspace.store(matrix.layout(), f"{folder}/feature_names")
+    return matrix.packed()
 
 
 def rename_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the one-hot applications under safe, unique names, and return the name mapping."""
     folder = workspace.output_folder(spark, output_dir, "rename_features")
-    matrix = encoding.one_hot(_applicants(spark, data_dir).drop(TARGET), [SPLIT, APPLICANT])
+    matrix = _one_hot_applicants(spark, data_dir)
     mapping, _ = run_together(
         spark,
-        lambda: workspace.store(encoding.name_mapping(matrix, [SPLIT]), f"{folder}/feature_names"),
-        lambda: workspace.store(matrix, f"{folder}/features", partition_by=SPLIT),
+        lambda: workspace.store(matrix.layout(leading=[APPLICANT]), f"{folder}/feature_names"),
+        lambda: workspace.store(matrix.wide(), f"{folder}/features", partition_by=SPLIT),
     )
     return mapping
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import workspace
-from riskweave.features import KEYS, V1, V2, V3, FeatureSet, applicants
+from riskweave.features import KEYS, PREFIXES, V1, V2, V3, FeatureSet, applicants
 from riskweave.functions import names
 from riskweave.functions.names import quoted
-from riskweave.operators import distribution, encoding, metrics, reshape
-from riskweave.operators.joins import join_blocks
-from riskweave.operators.rollup import roll_up
+from riskweave.operators import distribution, metrics, reshape
+from riskweave.operators.matrix import Matrix
+from riskweave.operators.rollup import Rollup
 from riskweave.schema import APPLICANT, SPLIT, TARGET
 from riskweave.session import run_together
 from riskweave.sources.tables import Tables, read_tables
@@ -22,7 +22,7 @@ def store_features_and_labels(table: DataFrame, app_train: DataFrame, folder: st
     labels = app_train.select(APPLICANT, F.col(TARGET).cast("int"))
     features, _ = run_together(
         table.sparkSession,
-        lambda: workspace.store(table.drop(TARGET), f"{folder}/features", partition_by=SPLIT),
+        lambda: workspace.store(table, f"{folder}/features", partition_by=SPLIT),
         lambda: workspace.store(labels, f"{folder}/labels"),
     )
     return features
@@ -34,7 +34,8 @@ def feature_cells(
     """Write a feature set's wide tables and labels, and return one row per non-null cell."""
     folder = workspace.output_folder(spark, output_dir, f"features_{feature_set.name}")
     tables = read_tables(spark, data_dir, feature_set.tables)
-    wide = store_features_and_labels(feature_set.table(tables), tables["app_train"], folder)
+    table = feature_set.table(tables).without_key(TARGET)
+    wide = store_features_and_labels(table.wide(), tables["app_train"], folder)
     keys = [SPLIT, APPLICANT]
     numbers = reshape.melt(wide, keys, names.numeric_columns(wide, keys), "float")
     texts = reshape.melt(wide, keys, names.string_columns(wide, keys), "string")
@@ -59,9 +60,9 @@ def features_v3(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return feature_cells(spark, data_dir, V3, output_dir)
 
 
-def _store_matrix(matrix: DataFrame, tables: Tables, folder: str) -> DataFrame:
-    workspace.store(encoding.name_mapping(matrix, exclude=KEYS), f"{folder}/feature_names")
-    return store_features_and_labels(matrix, tables["app_train"], folder)
+def _store_matrix(matrix: Matrix, tables: Tables, folder: str) -> DataFrame:
+    workspace.store(matrix.layout(), f"{folder}/feature_names")
+    return store_features_and_labels(matrix.without_key(TARGET).wide(), tables["app_train"], folder)
 
 
 def model_matrix_v2(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,18 +79,15 @@ def model_matrix_v3(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _store_matrix(V3.ordinal_matrix(tables), tables, folder)
 
 
-def _numeric_base_features(applications: DataFrame, tables: Tables, keys: list[str]) -> DataFrame:
-    """The numeric columns of the applications and of the base histories' roll-ups."""
+def _numeric_base_features(applications: DataFrame, tables: Tables, key: str) -> Matrix:
+    """The numeric columns of the applications, and the statistics of the base histories' numbers."""
 
-    def numbers(table: DataFrame, keep: list[str]) -> DataFrame:
-        return table.select(*keep, *map(quoted, names.numeric_columns(table, exclude=KEYS)))
+    def statistics(name: str) -> Matrix:
+        numbers = tables[name].select(*map(quoted, names.numeric_columns(tables[name])))
+        return Rollup(numbers, APPLICANT, {PREFIXES[name]: None}).matrix()
 
-    blocks = (
-        roll_up(numbers(tables[name], [APPLICANT]), APPLICANT, prefix)
-        for name, prefix in (("bureau", "bureau"), ("prev_applications", "prev"))
-    )
-    joined = join_blocks(numbers(applications, [APPLICANT, *keys]), blocks, APPLICANT)
-    return reshape.finite_floats(joined.drop(APPLICANT), keep=keys)
+    own = names.unchanged(names.numeric_columns(applications, exclude=KEYS))
+    return Matrix.of(applications, [key], own).join(map(statistics, V1.histories))
 
 
 def _with_empty_groups(figures: DataFrame, groups: DataFrame, counts: list[str]) -> DataFrame:
@@ -99,21 +97,18 @@ def _with_empty_groups(figures: DataFrame, groups: DataFrame, counts: list[str])
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of every numeric base feature on its own, to spot dead or leaking ones early."""
     tables = read_tables(spark, data_dir, ["app_train", *V1.histories])
-    wide = _numeric_base_features(tables["app_train"], tables, [TARGET])
-    cells = reshape.melt(wide, [TARGET]).where("value IS NOT NULL")
-    rated = metrics.evaluate(cells, ["feature"], TARGET, "value").select("feature", "n", "n_pos", "auc")
-    every = encoding.name_mapping(wide, [TARGET]).select(F.col("raw_name").alias("feature"))
-    return _with_empty_groups(rated, every, ["n", "n_pos"])
+    matrix = _numeric_base_features(tables["app_train"], tables, TARGET)
+    quality = metrics.evaluate(matrix.long().where("value IS NOT NULL"), ["feature"], TARGET, "value")
+    every = matrix.layout().selectExpr("raw_name AS feature")
+    return _with_empty_groups(quality.select("feature", "n", "n_pos", "auc"), every, ["n", "n_pos"])
 
 
 def train_test_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric base feature described for both splits, to see whether they are alike."""
     tables = read_tables(spark, data_dir, V1.tables)
-    wide = _numeric_base_features(applicants(tables), tables, [SPLIT])
-    described = distribution.describe(reshape.melt(wide, [SPLIT]), ["feature", SPLIT], "value", "v_")
+    matrix = _numeric_base_features(applicants(tables), tables, SPLIT)
+    described = distribution.describe(matrix.long(), ["feature", SPLIT], "value", "v_")
     figures = ("v_mean", "v_min", "v_q25", "v_q50", "v_q75", "v_max")
     profile = described.selectExpr("feature", SPLIT, "n", "n_rows - n AS n_missing", *figures)
-    every = encoding.name_mapping(wide, [SPLIT]).selectExpr(
-        "raw_name AS feature", f"explode(array('train', 'test')) AS {SPLIT}"
-    )
+    every = matrix.layout().selectExpr("raw_name AS feature", f"explode(array('train', 'test')) AS {SPLIT}")
     return _with_empty_groups(profile, every, ["n", "n_missing"])

@@ -17,13 +17,13 @@ from riskweave.schema import ACCOUNT, APPLICANT, APPLICATIONS, MONTH, SPLIT
 from riskweave.session import run_together
 from riskweave.sources.tables import read_table, read_tables
 
-# The prefix and the main amount of each history that is kept by applicant.
+# The main amount of each history that is kept by applicant.
 MAIN_AMOUNTS = {
-    "bureau": ("bureau", "amt_credit_sum"),
-    "prev_applications": ("prev", "amt_credit"),
-    "installments": ("inst", "amt_payment"),
-    "pos_balance": ("pos", "sk_dpd"),
-    "card_balance": ("cc", "amt_balance"),
+    "bureau": "amt_credit_sum",
+    "prev_applications": "amt_credit",
+    "installments": "amt_payment",
+    "pos_balance": "sk_dpd",
+    "card_balance": "amt_balance",
 }
 
 
@@ -112,15 +112,15 @@ def join_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     No history gives null; a history without usable values gives 0.
     """
     tables = read_tables(spark, data_dir, [*APPLICATIONS, *MAIN_AMOUNTS])
-    blocks = (
-        roll_up(tables[name].select(APPLICANT, column), APPLICANT, prefix).select(
-            APPLICANT, f"{prefix}__{column}__count", f"{prefix}__{column}__sum"
-        )
-        for name, (prefix, column) in MAIN_AMOUNTS.items()
-    )
+
+    def count_and_sum(name: str) -> DataFrame:
+        prefix, column = features.PREFIXES[name], MAIN_AMOUNTS[name]
+        block = roll_up(tables[name].select(APPLICANT, column), APPLICANT, prefix)
+        return block.select(APPLICANT, f"{prefix}__{column}__count", f"{prefix}__{column}__sum")
+
     keys = [SPLIT, APPLICANT]
-    joined = join_blocks(features.applicants(tables).select(*keys), blocks, APPLICANT)
-    return reshape.finite_floats(joined, keep=keys)
+    everyone = features.applicants(tables).select(*keys)
+    return reshape.finite_floats(join_blocks(everyone, map(count_and_sum, MAIN_AMOUNTS), APPLICANT), keys)
 
 
 def rollup_saved_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.functions.scores import is_probability
-from riskweave.schema import APPLICANT, TARGET
+from riskweave.schema import APPLICANT, SCORES, TARGET
 from riskweave.sources.tables import read_tables
 
-SCORES = "scorecard_scores"
-
 
 def with_labels(scores: DataFrame, app_train: DataFrame, *attributes: str) -> DataFrame:
     """The scores of training applicants, with their label as ``y`` and the named attributes."""

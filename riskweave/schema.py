@@ -18,8 +18,9 @@ APPLICATIONS = ("app_train", "app_test")
 PROCESSED_TABLES = (*APPLICATIONS, "bureau", "prev_applications")
 RAW_TABLES = ("installments", "pos_balance", "card_balance", "bureau_balance")
 LOAN_TABLES = (*PROCESSED_TABLES, *RAW_TABLES)
+SCORES = "scorecard_scores"
 
-# The keys and the label, without which a table cannot be used at all.
+# The columns without which a table cannot be used at all.
 KEY_COLUMNS = {
     "app_train": (APPLICANT, TARGET),
     "app_test": (APPLICANT,),
@@ -29,7 +30,7 @@ KEY_COLUMNS = {
     "pos_balance": (APPLICANT,),
     "card_balance": (APPLICANT,),
     "bureau_balance": (ACCOUNT,),
-    "scorecard_scores": (SCORECARD, APPLICANT),
+    SCORES: (SCORECARD, APPLICANT, "p"),
 }
 
 # The columns of the raw histories that the behaviour features are built from.

@@ -18,6 +18,7 @@ MAX_CONCURRENT_ACTIONS = 8
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep one state row per applicant or account, which would outgrow the heap.

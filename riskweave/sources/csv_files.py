@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from riskweave import workspace
 from riskweave.functions import csv_text, names
+from riskweave.functions.csv_text import DELIVERIES, Dialect
 from riskweave.functions.names import Field, text_literal
 from riskweave.operators.joins import broadcast_if_small, collect_at_most
 
@@ -44,7 +45,8 @@ def _path_part(position: int) -> str:
 class CsvFiles:
     """A set of files, split into fields once and stored for the passes that follow."""
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, dialect: Dialect = DELIVERIES):
+        self._dialect = dialect
         # Within a split the generated id follows the file's order, and storing it makes it stable.
         split = lines.selectExpr(
             "*",
@@ -68,8 +70,8 @@ class CsvFiles:
         )
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str | list[str]) -> CsvFiles:
-        return cls(read_lines(spark.read, path))
+    def read(cls, spark: SparkSession, path: str | list[str], dialect: Dialect = DELIVERIES) -> CsvFiles:
+        return cls(read_lines(spark.read, path), dialect)
 
     def _classified(self, headers: DataFrame) -> DataFrame:
         status = (
@@ -87,7 +89,7 @@ class CsvFiles:
 
     def ledger(self) -> DataFrame:
         """Per file, how many lines were accepted, rejected or empty, and how many values missing."""
-        n_present = f"size(filter(fields, field -> {csv_text.is_present('field')}))"
+        n_present = f"size(filter(fields, field -> {self._dialect.is_present('field')}))"
         return (
             self._classified(self.headers)
             .groupBy("feed", "file_name")
@@ -116,9 +118,9 @@ class CsvFiles:
         values = (
             lines.where("status = 'accepted'")
             .selectExpr("header_id", "posexplode(fields) AS (position, field)")
-            .where(csv_text.is_present("field"))
+            .where(self._dialect.is_present("field"))
             .groupBy("header_id", "position")
-            .agg(F.count("*").alias("n"), F.expr(f"bit_and({csv_text.fitting_types('field')}) AS types"))
+            .agg(F.count("*").alias("n"), F.expr(f"bit_and({self._dialect.fitting_types('field')}) AS types"))
             .join(self.headers, "header_id")
             .where("array_position(header, header[position]) = position + 1")
             .groupBy("feed", F.expr("header[position] AS column_name"))
@@ -158,7 +160,7 @@ class CsvFiles:
         )
         unique = names.unique_names((name or "unnamed" for name in types), reserved=origin)
         fields = [
-            Field(unique[index], csv_text.convert(f"_field_{index}", data_type), name)
+            Field(unique[index], self._dialect.convert(f"_field_{index}", data_type), name)
             for index, (name, data_type) in enumerate(types.items())
         ]
         return names.project(picked, [*names.unchanged(origin), *fields])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskweave import filesystem, schema
 from riskweave.functions import names
+from riskweave.functions.csv_text import EXPORTS
 from riskweave.functions.names import Field, quoted
 from riskweave.session import map_together
 from riskweave.sources.csv_files import CsvFiles, types_by_feed
@@ -33,9 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     for candidate in candidates:
         path = f"{folder}/{candidate}"
         if filesystem.exists(spark, path):
-            is_parquet = candidate.endswith(".parquet")
-            table = spark.read.parquet(path) if is_parquet else _read_csv(spark, path, name)
-            return schema.require_columns(table, name, schema.KEY_COLUMNS.get(name, ()))
+            return _read_path(spark, path, name)
     raise FileNotFoundError(f"{folder} has none of {', '.join(dict.fromkeys(candidates))}")
 
 
@@ -51,9 +50,19 @@ def read_tables(
     return map_together(spark, read, wanted)
 
 
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read scores ``(scorecard, sk_id_curr, p)`` from any Parquet table or ``.csv`` path."""
+    return _read_path(spark, path, schema.SCORES)
+
+
+def _read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    table = _read_csv(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
+    return schema.require_columns(table, name, schema.KEY_COLUMNS.get(name, ()))
+
+
 def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Infer the types and lower-case the names. Known columns keep their kind despite junk."""
-    files = CsvFiles.read(spark, path)
+    files = CsvFiles.read(spark, path, EXPORTS)
     feeds = list(types_by_feed(files.catalog()).values())
     if len(feeds) != 1:
         raise ValueError(f"{path} must be a headed CSV file or one folder of such files")

@@ -58,3 +58,12 @@ def store(frame: DataFrame, path: str, partition_by: str | None = None) -> DataF
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, for a plan that reads it several times."""
     return store(frame, scratch_path(frame.sparkSession))
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeps the partitions and the row order exactly as they are."""
+    spark = frame.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return frame.checkpoint()
