@@ -21,40 +21,36 @@ def describe(rows: DataFrame, by: Sequence[str], column: str, prefix: str = "")
     """Per group ``n_rows``, the count ``n`` of values, and their mean, std, extremes and quartiles.
 
     Quartiles are exact, interpolated at sorted position ``(n - 1) * q``. Spark's ``percentile``
-    would hold a whole group in one buffer; here only the few ranges that contain a wanted
-    position are shuffled and sorted.
+    would hold a whole group in one buffer; here equal values are counted, and only the few ranges
+    of values that contain a wanted position are sorted.
     """
-    values = workspace.materialize(
-        rows.selectExpr(
-            *map(quoted, by),
-            f"{usable(quoted(column))} AS _value",
-            "monotonically_increasing_id() AS _row",
-        )
-    )
-    moments = values.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count("_value").alias("n"),
-        F.avg("_value").alias("mean"),
-        F.stddev_samp("_value").alias("std"),
+    value = F.expr(f"{usable(quoted(column))} AS _value")
+    counts = workspace.materialize(rows.groupBy(*by, value).agg(F.count("*").alias("_times")))
+    n = "coalesce(sum(_times) FILTER (WHERE _value IS NOT NULL), 0)"
+    mean = f"try_divide(sum(_times * _value), {n})"
+    # The weighted squared deviations, from covariances, which don't cancel as raw squares would.
+    deviations = f"count(_value) * (covar_pop(_times * _value, _value) - {mean} * covar_pop(_times, _value))"
+    moments = counts.groupBy(*by).agg(
+        F.expr("coalesce(sum(_times), 0) AS n_rows"),
+        F.expr(f"{n} AS n"),
+        F.expr(f"{mean} AS mean"),
+        F.expr(f"sqrt(abs(try_divide({deviations}, {n} - 1))) AS std"),
         F.min("_value").alias("min"),
         F.max("_value").alias("max"),
     )
-    quartiles = _quartiles(values.where(F.col("_value").isNotNull()), by)
+    quartiles = _quartiles(counts.where(F.col("_value").isNotNull()), by)
     figures = (f"{name} AS {prefix}{name}" for name in ("mean", "std", "min", *QUARTILES, "max"))
     described = join_groups(moments, quartiles, by, "left")
     return described.selectExpr(*map(quoted, by), "n_rows", "n", *figures)
 
 
-def _quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     positions = {name: f"((rank_total - 1) * {share}D)" for name, share in QUARTILES.items()}
-    wanted = " OR ".join(
-        f"(rank_before <= ceil({at}) AND rank_through > floor({at}))" for at in positions.values()
-    )
-    neighbours = order_by_number(values, by, "_value", tie_break="_row").ranks(F.expr(wanted))
+    wanted = " OR ".join(f"(rank_before <= ceil({at}) AND rank_through > floor({at}))" for at in positions.values())
+    neighbours = order_by_number(counts, by, "_value").running_totals({"rank": "_times"}, F.expr(wanted))
 
     def interpolated(at: str) -> str:
-        low = f"max(IF(rank_before = floor({at}), _value, NULL))"
-        high = f"max(IF(rank_before = ceil({at}), _value, NULL))"
+        low, high = (f"max(IF(rank_before <= {side}({at}), _value, NULL))" for side in ("floor", "ceil"))
         return f"IF({low} = {high}, {low}, {low} + ({high} - {low}) * max({at} - floor({at})))"
 
     quartiles = (F.expr(f"{interpolated(at)} AS {name}") for name, at in positions.items())

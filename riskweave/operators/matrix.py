@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskweave import workspace
 from riskweave.functions.names import Field, project, quoted, safe_name, unchanged, unique_names
-from riskweave.functions.values import finite_float
+from riskweave.functions.values import finite
 from riskweave.operators.joins import local_table
 from riskweave.operators.reshape import explode_cells
 
@@ -39,7 +39,9 @@ class Matrix:
     @classmethod
     def of(cls, source: DataFrame, keys: Sequence[str], fields: Sequence[Field]) -> Matrix:
         """Numeric or boolean ``fields``, rounded to single precision and null unless finite."""
-        cells = _float_array(finite_float(field.sql) for field in fields)
+        rounded = _float_array(f"FLOAT({field.sql})" for field in fields)
+        # One check per field would generate a method too long for the JIT compiler.
+        cells = f"transform({rounded}, cell -> {finite('cell')})"
         labels = [field.label or field.name for field in fields]
         return cls(source, keys, [cells], [field.name for field in fields], labels)
 

@@ -105,11 +105,9 @@ class Rollup:
         label = names.labels(self.history)
 
         def feature(name: str, verbatim: str, statistic: str, sql: str) -> Field:
-            return Field(
-                f"{prefix}__{name}__{statistic}",
-                f"IF({n_rows} > 0, {sql}, NULL)" if condition else sql,
-                f"{prefix}__{verbatim}__{statistic}",
-            )
+            if condition and statistic in ("count", "sum"):
+                sql = f"IF({n_rows} > 0, {sql}, NULL)"
+            return Field(f"{prefix}__{name}__{statistic}", sql, f"{prefix}__{verbatim}__{statistic}")
 
         for column in names.numeric_columns(self.history, exclude=[self.key]):
             value = self._input(column, values.usable(quoted(column)))
@@ -120,7 +118,7 @@ class Rollup:
             text = f"coalesce({values.level_of(self.history, column)}, '{MISSING_LEVEL}')"
             matches = f"{self._input(column, text)} = {names.text_literal(level)}"
             hits = self._total(f"{prefix}__{name}__rows", f"count(IF({matches}, 1, NULL)){only}")
-            yield feature(name, f"{label[column]}_{level}", "mean", f"{hits} / {n_rows}")
+            yield feature(name, f"{label[column]}_{level}", "mean", f"try_divide({hits}, {n_rows})")
 
     def _statistics(self, stem: str, value: str, only: str) -> dict[str, str]:
         count = self._total(f"{stem}__count", f"count({value}){only}")

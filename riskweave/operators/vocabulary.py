@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskweave.functions.names import categorical_columns, text_literal
+from riskweave.functions.names import categorical_columns, text_array, text_literal
 from riskweave.functions.values import level_of
 from riskweave.operators.joins import collect_at_most, local_table, union_all
 from riskweave.operators.ordering import order_by_text
@@ -28,24 +28,27 @@ MISSING_LEVEL = "nan"
 MAX_COLUMN_LEVELS = 10_000
 
 
-def fit_vocabulary(tables: Mapping[str, DataFrame], exclude: Iterable[str] = ()) -> DataFrame:
+def fit_vocabulary(tables: Mapping[str, DataFrame], exclude: Sequence[str] = ()) -> DataFrame:
     """Count the levels of all string and boolean columns, with one scan per table."""
-    excluded = tuple(exclude)
-    cells = union_all(_level_cells(name, table, excluded) for name, table in tables.items())
-    return cells.groupBy(*COLUMN_KEY, "level").agg(F.count("*").alias("n_rows"))
-
-
-def _level_cells(name: str, table: DataFrame, exclude: Iterable[str]) -> DataFrame:
-    pairs = [
-        f"{text_literal(column)}, {level_of(table, column)}"
-        for column in categorical_columns(table, exclude)
-    ]
-    if not pairs:
-        schema = "table_name string, column_name string, level string"
+    return union_all(_level_counts(name, table, exclude) for name, table in tables.items())
+
+
+def _level_counts(name: str, table: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    columns = categorical_columns(table, exclude)
+    if not columns:
+        schema = "table_name string, column_name string, level string, n_rows bigint"
         return local_table(table.sparkSession, [], schema)
-    return table.selectExpr(
-        f"{text_literal(name)} AS table_name",
-        f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, level)",
+    cells = ", ".join(f"{position}, {level_of(table, column)}" for position, column in enumerate(columns))
+    return (
+        table.selectExpr(f"stack({len(columns)}, {cells}) AS (position, level)")
+        .groupBy("position", "level")
+        .count()
+        .selectExpr(
+            f"{text_literal(name)} AS table_name",
+            f"{text_array(columns)}[position] AS column_name",
+            "level",
+            "count AS n_rows",
+        )
     )
 
 
@@ -72,9 +75,8 @@ def group_levels(entries: Iterable[Row]) -> Mapping[str, Levels]:
     return levels
 
 
-def fit_levels(table: DataFrame, exclude: Iterable[str] = ()) -> Levels:
+def fit_levels(table: DataFrame, exclude: Sequence[str] = ()) -> Levels:
     """The levels of a single table. No job runs if it has no categorical column."""
-    excluded = tuple(exclude)
-    if not categorical_columns(table, excluded):
+    if not categorical_columns(table, exclude):
         return {}
-    return collect_levels(fit_vocabulary({"table": table}, excluded))["table"]
+    return collect_levels(fit_vocabulary({"table": table}, exclude))["table"]

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide aggregates can generate methods too long for the JIT compiler; this has Spark split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep one state row per applicant or account, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -75,6 +75,13 @@ def test_small_and_one_class_groups_are_left_out_but_null_is_a_group(spark):
     assert reports.group_quality(rows, ["g"]).select("g", "n").collect() == [(None, 500)]
 
 
+@pytest.mark.parametrize("spread", [0.0, 1e-9, 0.1])
+def test_the_deviation_of_tied_and_crowded_values_is_accurate(spark, spread):
+    values = 0.7 + spread * np.random.default_rng(2).geometric(0.3, 500)
+    summary = distribution.describe(scored(spark, [0] * len(values), values), [], "p").first()
+    assert summary["std"] == pytest.approx(np.std(values - 0.7, ddof=1), rel=1e-6, abs=0)
+
+
 @pytest.mark.parametrize("values", [[0.3], [0.0, 0.1, 0.3, 0.6, 0.7, 1.0], np.linspace(0.01, 0.93, 151)])
 def test_histograms_and_quartiles_match_numpy(spark, values):
     rows = scored(spark, [0] * len(values), values)
