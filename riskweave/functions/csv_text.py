@@ -25,12 +25,12 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def split_fields(line: str) -> str:
-    """The array of a line's unquoted fields; null if a quote is never closed."""
+    """The array of a line's unquoted fields; empty for an empty line, null if a quote is never closed."""
     quotes = f"""length({line}) - length(replace({line}, '"'))"""
     unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
     enclosed = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), f -> {unquoted})"
     return (
-        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
+        f"""CASE WHEN {line} = '' THEN array() WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
         f" WHEN ({quotes}) % 2 = 0 THEN {enclosed} END"
     )
 

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from riskweave.schema import APPLICANT, TARGET
 MISSING = -1e40
 
 _CARD = "model_card.json"
+# The intercept is fitted on log odds within this limit, counted in this many steps per unit.
+_LOG_ODDS_LIMIT = 20
+_LOG_ODDS_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,10 @@ class BoostingSettings:
     patience: int = 200
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.leaves < 2 or self.max_rounds < 1 or self.patience < 1:
+            raise ValueError("boosting needs at least two leaves, one tree and a patience of one")
+
 
 # The defaults: many small steps.
 THOROUGH = BoostingSettings()
@@ -76,9 +84,13 @@ def training_rows(matrix: Matrix, assignment: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The trees up to the best validation AUC, with the AUC after each tree that was tried."""
+    """The trees up to the best validation AUC, with the AUC after each tree that was tried.
+
+    ``intercept`` is added to the trees' log odds.
+    """
 
     trees: GBTClassificationModel
+    intercept: float
     features: Sequence[str]
     settings: BoostingSettings
     valid_aucs: Sequence[float]
@@ -97,8 +109,8 @@ class BoostedModel:
         return self.score_vectors(to_vectors(matrix.select(self.features))).drop(FEATURES)
 
     def score_vectors(self, vectors: DataFrame, name: str = "p") -> DataFrame:
-        scored = self.trees.transform(vectors).withColumn(name, vector_to_array("probability")[1])
-        return scored.drop("rawPrediction", "probability", "prediction")
+        probability = F.expr(f"1 / (1 + exp(-{name} - ({self.intercept!r}D)))")
+        return _with_log_odds(self.trees, vectors, name).withColumn(name, probability)
 
     def split_counts(self, spark: SparkSession) -> DataFrame:
         """Every feature's ``importance``, the number of splits on it, and its ``position`` by that."""
@@ -112,9 +124,10 @@ class BoostedModel:
         return local_table(spark, rows, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write an ordinary MLlib model, and beside it the features and settings as JSON."""
+        """Write an ordinary MLlib model, and beside it the intercept, features and settings as JSON."""
         self.trees.write().overwrite().save(path)
         card = {
+            "intercept": self.intercept,
             "features": list(self.features),
             "settings": asdict(self.settings),
             "valid_aucs": list(self.valid_aucs),
@@ -124,8 +137,8 @@ class BoostedModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         card = filesystem.read_json(spark, f"{path}/{_CARD}")
-        settings = BoostingSettings(**card["settings"])
-        return cls(GBTClassificationModel.load(path), card["features"], settings, card["valid_aucs"])
+        card["settings"] = BoostingSettings(**card["settings"])
+        return cls(GBTClassificationModel.load(path), **card)
 
 
 def fit_boosted(
@@ -135,12 +148,7 @@ def fit_boosted(
     settings: BoostingSettings = THOROUGH,
     weight: str | None = None,
 ) -> BoostedModel:
-    """Fit on ``train`` until ``patience`` trees have not raised the exact AUC on ``validation``.
-
-    MLlib can neither stop on AUC nor continue a model. So it grows a budget of trees, and the
-    budget is doubled until the stopping rule is met within it. The trees are the same each time,
-    and the repeated work is less than the last fit.
-    """
+    """Fit on ``train`` until ``patience`` trees have not raised the exact AUC on ``validation``."""
     estimator = GBTClassifier(
         labelCol=TARGET,
         stepSize=settings.learning_rate,
@@ -153,17 +161,55 @@ def fit_boosted(
     )
     if weight:
         estimator.setWeightCol(weight)
+    trees, aucs = _grow_until_no_gain(estimator, train, validation, settings)
+    return BoostedModel(trees, _intercept(trees, train, weight), features, settings, aucs)
+
+
+def _grow_until_no_gain(
+    estimator: GBTClassifier, train: DataFrame, validation: DataFrame, settings: BoostingSettings
+) -> tuple[GBTClassificationModel, list[float]]:
+    """The trees to keep, and the validation AUCs up to the stop.
+
+    MLlib can neither stop on AUC nor continue a model. So it grows a budget of trees, and the
+    budget is doubled until the stopping rule is met within it. The trees are the same each time,
+    and the repeated work is less than the last fit.
+    """
     budget = settings.patience
     while True:
         budget = min(2 * budget, settings.max_rounds)
         grown = estimator.setMaxIter(budget).fit(train)
         aucs = auc_by_tree(grown, validation)
         if not aucs:
-            return BoostedModel(grown, features, settings, [])
+            return grown, []
         best, last = stopping_point(aucs, settings.patience)
         if last - best >= settings.patience or budget == settings.max_rounds:
-            trees = _first_trees(train.sparkSession, grown, best)
-            return BoostedModel(trees, features, settings, aucs[:last])
+            return _first_trees(train.sparkSession, grown, best), aucs[:last]
+
+
+def _with_log_odds(trees: GBTClassificationModel, vectors: DataFrame, name: str) -> DataFrame:
+    return trees.transform(vectors).select(*vectors.columns, (2 * vector_to_array("rawPrediction")[1]).alias(name))
+
+
+def _intercept(trees: GBTClassificationModel, train: DataFrame, weight: str | None) -> float:
+    """The shift of the log odds at which the mean score equals the default rate of ``train``.
+
+    MLlib starts from even odds rather than from that rate, so a model that stops early would
+    otherwise overstate a rare event.
+    """
+    clamped = f"least(greatest(log_odds, {-_LOG_ODDS_LIMIT}), {_LOG_ODDS_LIMIT})"
+    histogram = (
+        _with_log_odds(trees, train, "log_odds")
+        .groupBy(F.expr(f"rint({clamped} * {_LOG_ODDS_STEPS}) / {_LOG_ODDS_STEPS}"))
+        .agg(F.expr(f"sum({weight or 1})"), F.expr(f"sum({weight or 1} * {TARGET})"))
+    )
+    bins = collect_at_most(histogram, 2 * _LOG_ODDS_LIMIT * _LOG_ODDS_STEPS + 1, "bins of log odds")
+    log_odds, weights, defaults = np.array(sorted(bins), float).T
+    low, high = -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT
+    while high - low > 1e-9:
+        shift = (low + high) / 2
+        too_high = np.sum(weights / (1 + np.exp(-log_odds - shift))) > defaults.sum()
+        low, high = (low, shift) if too_high else (shift, high)
+    return (low + high) / 2
 
 
 def stopping_point(aucs: Sequence[float], patience: int) -> tuple[int, int]:

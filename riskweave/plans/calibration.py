@@ -9,7 +9,7 @@ from riskweave import reporting, workspace
 from riskweave.functions import credit
 from riskweave.functions.names import text_array
 from riskweave.functions.scores import is_probability
-from riskweave.modeling.calibration import CALIBRATORS, Calibrators
+from riskweave.modeling.calibration import CALIBRATORS, Calibrators, ChosenCalibrators
 from riskweave.modeling.isotonic import IsotonicMaps, fit_isotonic
 from riskweave.modeling.platt import fit_platt, platt_score
 from riskweave.operators import metrics
@@ -115,6 +115,21 @@ def calibrated_score_export(spark: SparkSession, data_dir: str, output_dir: str
     return calibrated
 
 
+def calibrate_with_saved(scores: DataFrame, calibrators_dir: str) -> DataFrame:
+    """Map the usable ones of any later ``scores`` through each scorecard's saved calibrator."""
+    chosen = ChosenCalibrators.load(scores.sparkSession, calibrators_dir, BY)
+    return chosen.apply(scores.where(is_probability()).select(SCORECARD, APPLICANT, "p"))
+
+
+def apply_calibrator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose and save each scorecard's calibrator, and map all its scores through the saved copy."""
+    folder = workspace.output_folder(spark, output_dir, "apply_calibrator")
+    scores, app_train = read_scores_and(spark, data_dir, "app_train")
+    counts = metrics.score_counts(labelled_scores(scores, app_train), BY)
+    Calibrators.fit(counts, BY).choose(counts).save(f"{folder}/calibrators")
+    return calibrate_with_saved(scores, f"{folder}/calibrators")
+
+
 def sink_scores_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a score file per scorecard with a line for every new applicant, and read them back."""
     folder = workspace.output_folder(spark, output_dir, "sink_scores_csv")

@@ -74,12 +74,14 @@ CALIBRATOR_COMPARISON = f"""
     FROM {sql.score_quality(_candidates(sql.LABELLED_SCORES, sql.LABELLED_SCORES), "scorecard, name")}
     WHERE name <> 'raw'"""
 
-CALIBRATED_NEW_SCORES = f"""
-    WITH candidates AS MATERIALIZED {_candidates(sql.LABELLED_SCORES, sql.NEW_SCORES)},
+CALIBRATED_SCORES = f"""
+    WITH candidates AS MATERIALIZED {_candidates(sql.LABELLED_SCORES, sql.VALID_SCORES)},
     comparison AS MATERIALIZED ({CALIBRATOR_COMPARISON})
     SELECT scorecard, sk_id_curr, p_raw AS p, name AS calibrator, candidates.p AS p_calibrated
     FROM candidates JOIN comparison USING (scorecard, name) WHERE chosen"""
 
+CALIBRATED_NEW_SCORES = f"SELECT * FROM ({CALIBRATED_SCORES}) SEMI JOIN app_test USING (sk_id_curr)"
+
 _EARLY = f"(FROM {sql.LABELLED_SCORES} WHERE scored_at < '2023-07-01')"
 _LATE = f"(FROM {sql.LABELLED_SCORES} WHERE scored_at >= '2023-07-01')"
 

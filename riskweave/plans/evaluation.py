@@ -27,6 +27,12 @@ def join_scores_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled scores that the gender report covers: those of applicants coded exactly F or M."""
+    cohort = read_labelled(spark, data_dir, "code_gender").where(credit.in_gender_cohort())
+    return cohort.select(SCORECARD, APPLICANT, "y", "p", "code_gender")
+
+
 def roc_auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each scorecard ranks defaults above non-defaults."""
     quality = metrics.evaluate(read_labelled(spark, data_dir), BY)
@@ -81,6 +87,15 @@ def metrics_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.drop(SCORECARD)
 
 
+def sink_metrics_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each scorecard's metrics record with KS and Gini, and return what the JSON files hold."""
+    folder = workspace.output_folder(spark, output_dir, "sink_metrics_json")
+    labelled, new = read_labelled_and_new(spark, data_dir)
+    records = reporting.metrics_records(metrics.evaluate(labelled, BY), new, "ks", "gini")
+    outputs.write_records(records, folder, reporting.METRICS)
+    return outputs.read_output(spark, folder, reporting.METRICS, records.drop(SCORECARD).schema.toDDL(), "json")
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed default rates in exact score deciles."""
     counts = metrics.score_counts(read_labelled(spark, data_dir), BY)
@@ -92,6 +107,15 @@ def risk_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.capture_table(read_labelled(spark, data_dir), APPLICANT, BY)
 
 
+def sink_report_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each scorecard's risk-capture table in cut-off order, and return what the files hold."""
+    folder = workspace.output_folder(spark, output_dir, "sink_report_csv")
+    scores, app_train = read_scores_and(spark, data_dir, "app_train")
+    table = reports.capture_table(scorecards.labelled_scores(scores, app_train), APPLICANT, BY)
+    outputs.write_table(table, scores.select(SCORECARD).distinct(), folder, reporting.RISK_CAPTURE, ["top_pct"])
+    return outputs.read_output(spark, folder, reporting.RISK_CAPTURE, table.drop(SCORECARD).schema.toDDL())
+
+
 def late_payer_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk capture without a model, ranking applicants by how often they paid late."""
     tables = read_tables(spark, data_dir, ["installments", "app_train"])

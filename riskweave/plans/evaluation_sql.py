@@ -36,6 +36,10 @@ SCORES_WITH_ATTRIBUTES = f"""
            coalesce(code_gender IN ('F', 'M'), false) AS in_gender_cohort
     FROM {sql.LABELLED_SCORES}"""
 
+GENDER_COHORT = f"""
+    SELECT scorecard, sk_id_curr, y, p, code_gender
+    FROM {sql.LABELLED_SCORES} WHERE code_gender IN ('F', 'M')"""
+
 AUC_AND_GINI = f"SELECT scorecard, n, n_pos, auc, gini FROM {_QUALITY}"
 
 AVERAGE_PRECISION = f"SELECT scorecard, n, n_pos, pr_auc FROM {_QUALITY}"
@@ -58,6 +62,10 @@ METRICS_RECORDS = f"""
         SELECT scorecard, avg(p) AS test_mean_pred, min(p) AS test_min, max(p) AS test_max
         FROM {sql.NEW_SCORES} GROUP BY scorecard) USING (scorecard)"""
 
+FULL_METRICS_RECORDS = f"""
+    SELECT scorecard, records.*, ks, gini
+    FROM ({METRICS_RECORDS}) records JOIN {_QUALITY} ON model = scorecard"""
+
 MONTHLY_AUC = f"""
     SELECT scorecard, score_month, n, n_pos, auc,
            avg(auc) OVER (PARTITION BY scorecard) AS auc_mean,

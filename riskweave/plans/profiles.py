@@ -11,7 +11,7 @@ from riskweave.operators import profiling
 from riskweave.operators.joins import local_table, union_all
 from riskweave.operators.vocabulary import COLUMN_KEY, MISSING_CODE, fit_vocabulary, with_codes
 from riskweave.schema import ACCOUNT, APPLICANT
-from riskweave.sources.tables import read_tables
+from riskweave.sources.tables import read_table, read_tables
 
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,15 @@ def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(read_tables(spark, data_dir, schema.LOAN_TABLES))
 
 
+def narrow_column_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "pos_balance"
+) -> DataFrame:
+    """Write and return a history with its numbers in the narrowest types. Ids keep their type."""
+    folder = workspace.output_folder(spark, output_dir, "narrow_column_types")
+    narrowed = profiling.narrow_numbers(read_table(spark, data_dir, table), keep=schema.IDS)
+    return workspace.store(narrowed, f"{folder}/narrowed")
+
+
 def approx_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges, distinct counts and quartiles of the raw histories' numbers, in one scan each."""
     return profiling.sketch_profile(read_tables(spark, data_dir, schema.RAW_TABLES))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 APPLICANT = "sk_id_curr"
 ACCOUNT = "sk_id_bureau"
 LOAN = "sk_id_prev"
+IDS = (APPLICANT, ACCOUNT, LOAN)
 MONTH = "months_balance"
 TARGET = "target"
 SPLIT = "split"

@@ -4,7 +4,8 @@ Spark's CSV source binds all files to one header by position, knows one spelling
 repairs broken quotes silently. So files are read as text, split in generated code, and joined to
 their own header. Large files are still read in splits, and no file is gathered in one task.
 
-A file's *feed* is the name of the folder it lies in. A file with an empty first line is ignored.
+A file's *feed* is the name of the folder it lies in. A file whose first line is empty or has an
+unclosed quote has no header, and is ignored.
 """
 
 from __future__ import annotations
@@ -48,18 +49,21 @@ class CsvFiles:
     def __init__(self, lines: DataFrame, dialect: Dialect = DELIVERIES):
         self._dialect = dialect
         # Within a split the generated id follows the file's order, and storing it makes it stable.
-        split = lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS line_id",
-            f"{csv_text.split_fields('line_text')} AS fields",
-        )
-        self._lines = workspace.materialize(split)
-        first_lines = (
-            self._lines.where("split_start = 0").groupBy("path").agg(F.min("line_id").alias("line_id"))
+        # A line without quotes can be put together again, so only the others keep their text.
+        self._lines = workspace.materialize(
+            lines.selectExpr(
+                "path",
+                "split_start",
+                "monotonically_increasing_id() AS line_id",
+                f"{csv_text.split_fields('line_text')} AS fields",
+                """IF(contains(line_text, '"'), line_text, NULL) AS quoted_text""",
+            )
         )
+        first_splits = self._lines.where("split_start = 0")
+        first_lines = first_splits.groupBy("path").agg(F.min("line_id").alias("line_id")).drop("path")
         self.headers = broadcast_if_small(
-            self._lines.join(broadcast_if_small(first_lines.select("line_id")), "line_id")
-            .where("line_text <> ''")
+            self._lines.join(broadcast_if_small(first_lines), "line_id")
+            .where("size(fields) > 0")
             .selectExpr(
                 "path",
                 f"{_path_part(-2)} AS feed",
@@ -75,7 +79,7 @@ class CsvFiles:
 
     def _classified(self, headers: DataFrame) -> DataFrame:
         status = (
-            "CASE WHEN line_id = header_id THEN 'header' WHEN fields = array('') THEN 'empty'"
+            "CASE WHEN line_id = header_id THEN 'header' WHEN size(fields) = 0 THEN 'empty'"
             " WHEN fields IS NULL OR size(fields) > size(header) THEN 'rejected'"
             " ELSE 'accepted' END"
         )
@@ -85,7 +89,8 @@ class CsvFiles:
         """The lines with an unclosed quote or with more fields than their header."""
         reason = "IF(fields IS NULL, 'unclosed quote', 'too many fields') AS reason"
         lines = self._classified(self.headers).where("status = 'rejected'")
-        return lines.selectExpr("feed", "file_name", reason, "line_text")
+        text = "coalesce(quoted_text, array_join(fields, ',')) AS line_text"
+        return lines.selectExpr("feed", "file_name", reason, text)
 
     def ledger(self) -> DataFrame:
         """Per file, how many lines were accepted, rejected or empty, and how many values missing."""

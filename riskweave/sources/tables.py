@@ -66,21 +66,20 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     feeds = list(types_by_feed(files.catalog()).values())
     if len(feeds) != 1:
         raise ValueError(f"{path} must be a headed CSV file or one folder of such files")
-    ids = (schema.APPLICANT, schema.ACCOUNT, schema.LOAN)
-    numbers = (*ids, *schema.BEHAVIOUR_COLUMNS.get(name, ()))
+    numbers = (*schema.IDS, *schema.BEHAVIOUR_COLUMNS.get(name, ()))
 
     def corrected(column: str, inferred: str) -> str:
         if column.lower() in schema.TEXT_COLUMNS:
             return "string"
         if column.lower() in numbers and inferred == "string":
-            return "bigint" if column.lower() in ids else "double"
+            return "bigint" if column.lower() in schema.IDS else "double"
         return inferred
 
     types = {column: corrected(column, inferred) for column, inferred in feeds[0].items()}
     table = files.table(types).drop("path", "file_name")
     lower = names.unique_names(names.safe_name(column).lower() for column in types)
     fields = [
-        Field(new, f"try_cast({quoted(old)} AS BIGINT)" if new in ids else quoted(old), new)
+        Field(new, f"try_cast({quoted(old)} AS BIGINT)" if new in schema.IDS else quoted(old), new)
         for old, new in zip(table.columns, lower)
     ]
     return names.project(table, fields)

@@ -68,6 +68,12 @@ def test_early_stopping_ends_long_before_the_limit_with_the_same_trees(spark):
     assert training.fit_validated(matrix, in_one_go).model.valid_aucs == stopped.valid_aucs
 
 
+def test_even_a_single_tree_scores_at_the_default_rate(spark):
+    fit = training.fit_validated(planted(spark, default_rate="0.04 * signal"), replace(SMALL, max_rounds=1))
+    fitted = fit.model.score_vectors(fit.rows.where("NOT in_holdout")).select("target", "p").toPandas()
+    assert fitted.p.mean() == pytest.approx(fitted.target.mean(), rel=0.002)
+
+
 def test_class_weights_come_from_the_fitted_rows_and_raise_the_scores(spark):
     fit = training.fit_weighted(planted(spark, default_rate="0.1"), SMALL)
     fitted = fit.rows.where("NOT in_holdout").select("target").toPandas().target

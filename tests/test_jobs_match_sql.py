@@ -56,6 +56,9 @@ SQL_BY_JOB = {
     feature_tables.feature_auc_screen: feature_tables_sql.FEATURE_AUCS,
     feature_tables.train_test_feature_profile: feature_tables_sql.FEATURE_PROFILE,
     evaluation.join_scores_attributes: evaluation_sql.SCORES_WITH_ATTRIBUTES,
+    evaluation.filter_cohort: evaluation_sql.GENDER_COHORT,
+    evaluation.sink_metrics_json: evaluation_sql.FULL_METRICS_RECORDS,
+    evaluation.sink_report_csv: evaluation_sql.RISK_CAPTURE,
     evaluation.roc_auc_gini: evaluation_sql.AUC_AND_GINI,
     evaluation.average_precision: evaluation_sql.AVERAGE_PRECISION,
     evaluation.ks_statistic: evaluation_sql.KS_STATISTIC,
@@ -80,6 +83,7 @@ SQL_BY_JOB = {
     calibration.calibrator_backtest: calibration_sql.CALIBRATOR_BACKTEST,
     calibration.calibration_by_group: calibration_sql.CALIBRATION_BY_AGE,
     calibration.calibrated_score_export: calibration_sql.CALIBRATED_NEW_SCORES,
+    calibration.apply_calibrator: calibration_sql.CALIBRATED_SCORES,
     calibration.sink_scores_csv: calibration_sql.COMPLETE_SCORE_FILES,
 }
 
