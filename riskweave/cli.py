@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from riskweave.features import FEATURE_SETS
 from riskweave.modeling import boosting
 from riskweave.modeling.scorer import ApplicantScorer
-from riskweave.plans import deliveries, evaluation, feature_tables, models, profiles, runs, validation
+from riskweave.plans import (
+    calibration,
+    deliveries,
+    evaluation,
+    feature_tables,
+    models,
+    profiles,
+    runs,
+    validation,
+)
+from riskweave.reporting import write_score_files
 from riskweave.schema import APPLICATIONS, SPLIT
 from riskweave.session import build_session
 from riskweave.sources.tables import read_scores, read_tables
@@ -25,6 +35,7 @@ FOLDER_HELP = {
     "data": "folder of the loan tables",
     "scores": "Parquet table or CSV file with scorecard, sk_id_curr and p",
     "scorer": "folder of the saved scorer",
+    "calibrators": "folder of the saved calibrators",
     "deliveries": "folder with one subfolder of CSV files per feed",
     "output": "output folder",
 }
@@ -69,6 +80,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return evaluation.report_on_scores(read_scores(spark, args.scores), app_train, app_test, args.output)
 
 
+def calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Map later scores through saved calibrators, and write the raw and calibrated score files."""
+    calibrated = calibration.calibrate_with_saved(read_scores(spark, args.scores), args.calibrators)
+    write_score_files(calibrated, args.output)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the outputs that a folder lacks, and describe its score files."""
     return validation.check_outputs(spark, args.output)
@@ -107,6 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(train, "data", "scorer")
     add(score, "scorer", "data", "output")
     add(report, "scores", "data", "output")
+    add(calibrate, "scores", "calibrators", "output")
     add(validate, "output")
     add(audit, "data")
     add(load, "deliveries", "output")

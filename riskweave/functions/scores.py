@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskweave.functions.names import quoted
+from riskweave.functions.values import usable
+
 # The log loss clips scores to this distance from 0 and 1.
 LOG_LOSS_CLIP = 1e-6
 # Added to both class sizes in the KS statistic, which keeps it defined for a single class.
@@ -23,6 +26,11 @@ def is_probability(score: str = "p") -> Column:
     return F.col(score).isNotNull() & F.col(score).between(0.0, 1.0)
 
 
+def required_score(score: str) -> str:
+    """SQL for the column ``score`` as a double, which fails the job if a score is null or NaN."""
+    return f"coalesce({usable(quoted(score))}, raise_error('scores must not be missing'))"
+
+
 def calendar_month(timestamp: str) -> Column:
     """``YYYY-MM`` of a zoneless timestamp, whatever the session's time zone."""
     return F.substring_index(F.col(timestamp).cast("date").cast("string"), "-", 2)

@@ -60,10 +60,10 @@ QUICK = BoostingSettings(learning_rate=0.4, leaves=8, bins=32, max_rounds=20, pa
 QUICK_WEIGHTED = replace(QUICK, learning_rate=0.12, row_sample=1.0)
 
 
-def to_vectors(matrix: Matrix) -> DataFrame:
-    """The matrix's keys, and its features as one MLlib vector."""
+def to_vectors(packed: DataFrame) -> DataFrame:
+    """A packed matrix with its features as an MLlib vector."""
     filled = F.expr(f"transform({FEATURES}, cell -> coalesce(DOUBLE(cell), {MISSING!r}D))")
-    return matrix.packed().withColumn(FEATURES, array_to_vector(filled))
+    return packed.withColumn(FEATURES, array_to_vector(filled))
 
 
 def training_rows(matrix: Matrix, assignment: DataFrame) -> DataFrame:
@@ -77,9 +77,10 @@ def training_rows(matrix: Matrix, assignment: DataFrame) -> DataFrame:
     if not cells:
         raise ValueError("a model needs labelled applicants and at least one feature")
     partitions = max(2, math.ceil(math.sqrt(cells / 1e6)), math.ceil(cells / 1e8))
-    labelled = to_vectors(matrix.where(F.col(TARGET).isNotNull()))
-    rows = assignment.join(labelled.select(APPLICANT, FEATURES), APPLICANT)
-    return workspace.checkpoint(rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
+    labelled = matrix.where(F.col(TARGET).isNotNull()).packed().select(APPLICANT, FEATURES)
+    assignment, labelled = (side.repartition(partitions, APPLICANT) for side in (assignment, labelled))
+    rows = assignment.join(labelled.hint("merge"), APPLICANT).sortWithinPartitions(APPLICANT)
+    return workspace.checkpoint(to_vectors(rows))
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class BoostedModel:
 
     def score(self, matrix: Matrix) -> DataFrame:
         """The matrix's keys and ``p``, the probability of default. Features bind by name."""
-        return self.score_vectors(to_vectors(matrix.select(self.features))).drop(FEATURES)
+        return self.score_vectors(to_vectors(matrix.select(self.features).packed())).drop(FEATURES)
 
     def score_vectors(self, vectors: DataFrame, name: str = "p") -> DataFrame:
         probability = F.expr(f"1 / (1 + exp(-{name} - ({self.intercept!r}D)))")
@@ -187,7 +188,8 @@ def _grow_until_no_gain(
 
 
 def _with_log_odds(trees: GBTClassificationModel, vectors: DataFrame, name: str) -> DataFrame:
-    return trees.transform(vectors).select(*vectors.columns, (2 * vector_to_array("rawPrediction")[1]).alias(name))
+    log_odds = 2 * vector_to_array("rawPrediction")[1]
+    return trees.transform(vectors).select(*vectors.columns, log_odds.alias(name))
 
 
 def _intercept(trees: GBTClassificationModel, train: DataFrame, weight: str | None) -> float:

@@ -11,7 +11,7 @@ from riskweave import workspace
 from riskweave.functions.names import quoted
 from riskweave.functions.values import finite, usable
 from riskweave.operators.joins import broadcast_if_small, join_groups
-from riskweave.operators.ordering import order_by_number
+from riskweave.operators.ordering import order_by
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 HISTOGRAM_BINS = 50
@@ -46,8 +46,10 @@ def describe(rows: DataFrame, by: Sequence[str], column: str, prefix: str = "")
 
 def _quartiles(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     positions = {name: f"((rank_total - 1) * {share}D)" for name, share in QUARTILES.items()}
-    wanted = " OR ".join(f"(rank_before <= ceil({at}) AND rank_through > floor({at}))" for at in positions.values())
-    neighbours = order_by_number(counts, by, "_value").running_totals({"rank": "_times"}, F.expr(wanted))
+    wanted = " OR ".join(
+        f"(rank_before <= ceil({at}) AND rank_through > floor({at}))" for at in positions.values()
+    )
+    neighbours = order_by(counts, by, "_value").running_totals({"rank": "_times"}, F.expr(wanted))
 
     def interpolated(at: str) -> str:
         low, high = (f"max(IF(rank_before <= {side}({at}), _value, NULL))" for side in ("floor", "ceil"))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from riskweave import workspace
 from riskweave.functions import scores
 from riskweave.functions.names import quoted
-from riskweave.functions.values import usable
-from riskweave.operators.ordering import order_by_number
+from riskweave.operators.ordering import order_by
 
 
 def weighted_scores(
@@ -24,8 +23,7 @@ def weighted_scores(
     """Each row as ``(by, p, pos, neg)``. A missing score or a label other than 0 or 1 fails."""
     y = f"CAST({quoted(label)} AS DOUBLE)"
     pos = f"CASE {y} WHEN 0 THEN 0L WHEN 1 THEN 1L ELSE raise_error('labels must be 0 or 1') END"
-    p = f"coalesce({usable(quoted(score))}, raise_error('scores must not be missing'))"
-    rows = scored.selectExpr(*map(quoted, by), f"{p} AS p", f"{pos} AS pos")
+    rows = scored.selectExpr(*map(quoted, by), f"{scores.required_score(score)} AS p", f"{pos} AS pos")
     return rows.selectExpr("*", "1 - pos AS neg")
 
 
@@ -44,8 +42,7 @@ def score_counts(
 
 def ranking_curve(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score counts with the running totals of both classes, from the highest score down."""
-    ordered = order_by_number(counts, by, "p", descending=True)
-    return ordered.running_totals({"pos": "pos", "neg": "neg", "point": "1"})
+    return order_by(counts, by, "-p").running_totals({"pos": "pos", "neg": "neg", "point": "1"})
 
 
 def accuracy_metrics(

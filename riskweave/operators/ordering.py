@@ -9,22 +9,23 @@ affects only the balance of the work, never the result.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from riskweave import workspace
 from riskweave.functions.names import quoted
 from riskweave.operators.joins import broadcast_if_small, join_groups
 
 RANGE = "_range"
-MIN_RANGES = 64
+# There are enough ranges to keep every shuffle partition busy and each range small.
+MIN_RANGES = 32
+MAX_RANGES = 65_536
 RANGES_PER_PARTITION = 4
-SKETCH_ACCURACY_PER_RANGE = 8
+ROWS_PER_RANGE = 2_000_000
+SAMPLES_PER_RANGE = 32
 
 
 @dataclass(frozen=True)
@@ -82,73 +83,49 @@ class OrderedRanges:
         )
 
 
-def order_by_number(
-    rows: DataFrame,
-    by: Sequence[str],
-    number: str,
-    descending: bool = False,
-    tie_break: str | None = None,
-) -> OrderedRanges:
-    """Order by a non-null number, then by the ascending numeric column ``tie_break``.
+def order_by(rows: DataFrame, by: Sequence[str], *keys: str) -> OrderedRanges:
+    """Order each group by the ascending SQL expressions ``keys``, which must tell its rows apart.
 
-    The cuts are quantiles from one sketch. A value that fills more than a range is cut again
-    along ``tie_break``. ``rows`` is read three times, so it should be a stored table.
+    The cuts are drawn from a sample, as in ``repartitionByRange``. But they are fixed in the plan,
+    so that every pass and every retried task puts a row in the same range. ``rows`` is read once
+    per pass, so it should be a stored table.
     """
-    # Adding zero turns -0.0 into 0.0, which SQL sorts as one value and a binary search does not.
-    position = F.col(number).cast("double") * (-1.0 if descending else 1.0) + 0.0
-    axes = {"_position": position}
-    order = f"{quoted(number)} {'DESC' if descending else 'ASC'}"
-    if tie_break:
-        axes["_tie"] = F.col(tie_break).cast("double")
-        order += f", {quoted(tie_break)}"
-    placed = rows.withColumns(axes)
-    cuts = _quantile_cuts(placed, list(axes))
-
-    repeats = Counter(cuts["_position"]) if tie_break else {}
-    heavy = [cut for cut, times in repeats.items() if times > 1]
-    just_above = [math.nextafter(value, math.inf) + 0.0 for value in heavy]
-    ranged = _bucketize(placed, "_position", cuts["_position"] + just_above, RANGE)
-    index = F.col(RANGE)
-    if heavy:
-        ranged = _bucketize(ranged, "_tie", cuts["_tie"], "_tie_range")
-        within_tie = F.when(F.col("_position").isin(heavy), F.col("_tie_range")).otherwise(0)
-        index = index * (len(cuts["_tie"]) + 1) + within_tie
-    ranged = ranged.withColumn(RANGE, index.cast("long")).drop(*axes, "_tie_range")
-    return OrderedRanges(ranged, by, order)
-
-
-def order_by_text(rows: DataFrame, by: Sequence[str], text: str) -> OrderedRanges:
-    """Order distinct strings by code point. The ranges are stored, as their cuts are sampled."""
-    ranged = rows.repartitionByRange(*by, text).withColumn(RANGE, F.spark_partition_id())
-    return OrderedRanges(workspace.materialize(ranged), by, quoted(text))
+    fields = ", ".join(f"{sql} AS k{index}" for index, sql in enumerate([*map(quoted, by), *keys]))
+    ranged = rows.selectExpr("*", f"struct({fields}) AS _key", f"0 AS {RANGE}")
+    n_rows = rows.count()
+    halvings = _halvings(rows.sparkSession, n_rows)
+    sample = _sorted_sample(ranged.select("_key"), n_rows, SAMPLES_PER_RANGE * 2**halvings)
+    keys_type = ArrayType(ranged.schema["_key"].dataType)
+    for step in range(halvings if sample else 0):
+        # Halve each of the ranges so far at its median: one step of a binary search.
+        ranges = 2**step
+        medians = (sample[(2 * index + 1) * len(sample) // (2 * ranges)] for index in range(ranges))
+        median = F.from_json(F.lit(f"[{','.join(medians)}]"), keys_type)[F.col(RANGE)]
+        ranged = ranged.withColumn(RANGE, 2 * F.col(RANGE) + (F.col("_key") >= median).cast("int"))
+    return OrderedRanges(ranged.drop("_key"), by, ", ".join(keys))
 
 
 def order_at_random(rows: DataFrame, by: Sequence[str], key: str, seed: int) -> OrderedRanges:
-    """Shuffle by a seeded hash of a unique key, so that row order and retries change nothing."""
+    """Shuffle by a seeded hash of a unique key, so that row order and retries change nothing.
+
+    Hashes are spread evenly, so their leading bits serve as ranges without any sample.
+    """
     draw = f"xxhash64({int(seed)}L, {quoted(key)})"
-    bits = math.ceil(math.log2(_range_count(rows.sparkSession)))
-    ranged = rows.withColumn(RANGE, F.expr(f"shiftright({draw}, {64 - bits})"))
-    return OrderedRanges(ranged, by, f"{draw}, {quoted(key)}")
+    leading_bits = F.expr(f"shiftright({draw}, {64 - _halvings(rows.sparkSession)})")
+    return OrderedRanges(rows.withColumn(RANGE, leading_bits), by, f"{draw}, {quoted(key)}")
 
 
 def _partition(columns: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(map(quoted, columns))}" if columns else ""
 
 
-def _range_count(spark: SparkSession) -> int:
+def _halvings(spark: SparkSession, n_rows: int = 0) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(MIN_RANGES, RANGES_PER_PARTITION * partitions)
-
-
-def _quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
-    ranges = _range_count(rows.sparkSession)
-    shares = ", ".join(f"{step / ranges!r}D" for step in range(1, ranges))
-    accuracy = ranges * SKETCH_ACCURACY_PER_RANGE
-    sketches = (f"percentile_approx({column}, array({shares}), {accuracy})" for column in columns)
-    return {column: cuts or [] for column, cuts in zip(columns, rows.selectExpr(*sketches).first())}
+    wanted = max(MIN_RANGES, RANGES_PER_PARTITION * partitions, n_rows / ROWS_PER_RANGE)
+    return math.ceil(math.log2(min(wanted, MAX_RANGES)))
 
 
-def _bucketize(rows: DataFrame, source: str, cuts: Iterable[float], target: str) -> DataFrame:
-    inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
-    splits = [-math.inf, *inner, math.inf]
-    return Bucketizer(splits=splits, inputCol=source, outputCol=target).transform(rows)
+def _sorted_sample(keys: DataFrame, n_rows: int, size: int) -> list[str]:
+    """About ``size`` random sort keys, in order, as JSON."""
+    drawn = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).orderBy("_key").limit(2 * size)
+    return [key for (key,) in drawn.select(F.to_json("_key")).collect()]

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskweave import workspace
 from riskweave.functions.names import quoted
+from riskweave.functions.scores import required_score
 from riskweave.operators.metrics import evaluate
-from riskweave.operators.ordering import order_by_number
+from riskweave.operators.ordering import OrderedRanges, order_by
 
 # The riskiest percentages at which capture is reported.
 TOP_PERCENTS = (1, 2, 5, 10, 15, 20, 30, 40, 50)
@@ -23,6 +24,11 @@ def _top_size(percent: str | int) -> str:
     return f"ceil(rank_total * ({percent} / 100D))"
 
 
+def _riskiest_first(rows: DataFrame, by: Sequence[str], score: str, key: str) -> OrderedRanges:
+    stored = workspace.materialize(rows.withColumn(score, F.expr(required_score(score))))
+    return order_by(stored, by, f"-{quoted(score)}", quoted(key))
+
+
 def capture_table(
     scored: DataFrame,
     key: str,
@@ -35,11 +41,11 @@ def capture_table(
 
     Ties are cut by ascending ``key``. Only the ranges in which a cut-off falls are sorted.
     """
-    rows = workspace.materialize(scored.select(*by, key, label, score))
+    rows = scored.select(*by, key, label, score)
     at_cutoff = " OR ".join(
         f"(rank_before < {size} AND {size} <= rank_through)" for size in map(_top_size, percents)
     )
-    last_rows = order_by_number(rows, by, score, descending=True, tie_break=key).running_totals(
+    last_rows = _riskiest_first(rows, by, score, key).running_totals(
         {"rank": "1", "bad": f"CAST({quoted(label)} AS INT)"}, F.expr(at_cutoff)
     )
     return (
@@ -60,9 +66,9 @@ def riskiest_rows(
     scored: DataFrame, key: str, percents: Sequence[int], by: Sequence[str] = (), score: str = "p"
 ) -> DataFrame:
     """Each group's top ``max(percents)`` percent, with ``risk_rank`` and the narrowest ``top_pct``."""
-    rows = workspace.materialize(scored.select(*by, key, score))
+    rows = scored.select(*by, key, score)
     in_top = F.expr(f"rank_before < {_top_size(max(percents))}")
-    ranked = order_by_number(rows, by, score, descending=True, tie_break=key).ranks(in_top)
+    ranked = _riskiest_first(rows, by, score, key).ranks(in_top)
     tiers = " ".join(f"WHEN rank_through <= {_top_size(k)} THEN {k}" for k in sorted(percents))
     top_pct = F.expr(f"CASE {tiers} END").alias("top_pct")
     return ranked.select(*by, key, score, F.col("rank_through").alias("risk_rank"), top_pct)

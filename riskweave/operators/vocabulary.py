@@ -12,10 +12,11 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from riskweave import workspace
 from riskweave.functions.names import categorical_columns, text_array, text_literal
 from riskweave.functions.values import level_of
 from riskweave.operators.joins import collect_at_most, local_table, union_all
-from riskweave.operators.ordering import order_by_text
+from riskweave.operators.ordering import order_by
 
 # The sorted non-null levels of one table, by column.
 Levels = Mapping[str, list[str]]
@@ -55,7 +56,7 @@ def _level_counts(name: str, table: DataFrame, exclude: Sequence[str]) -> DataFr
 def with_codes(vocabulary: DataFrame) -> DataFrame:
     """The non-null levels with ``code``, their zero-based rank in their column by code point."""
     levels = vocabulary.where(F.col("level").isNotNull()).select(*COLUMN_KEY, "level", "n_rows")
-    ranked = order_by_text(levels, COLUMN_KEY, "level").ranks()
+    ranked = order_by(workspace.materialize(levels), COLUMN_KEY, "level").ranks()
     code = F.col("rank_before").cast("int").alias("code")
     return ranked.select(*COLUMN_KEY, code, "level", "n_rows")
 

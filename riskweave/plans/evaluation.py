@@ -93,7 +93,8 @@ def sink_metrics_json(spark: SparkSession, data_dir: str, output_dir: str | None
     labelled, new = read_labelled_and_new(spark, data_dir)
     records = reporting.metrics_records(metrics.evaluate(labelled, BY), new, "ks", "gini")
     outputs.write_records(records, folder, reporting.METRICS)
-    return outputs.read_output(spark, folder, reporting.METRICS, records.drop(SCORECARD).schema.toDDL(), "json")
+    schema = records.drop(SCORECARD).schema.toDDL()
+    return outputs.read_output(spark, folder, reporting.METRICS, schema, "json")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def sink_report_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = workspace.output_folder(spark, output_dir, "sink_report_csv")
     scores, app_train = read_scores_and(spark, data_dir, "app_train")
     table = reports.capture_table(scorecards.labelled_scores(scores, app_train), APPLICANT, BY)
-    outputs.write_table(table, scores.select(SCORECARD).distinct(), folder, reporting.RISK_CAPTURE, ["top_pct"])
+    every_scorecard = scores.select(SCORECARD).distinct()
+    outputs.write_table(table, every_scorecard, folder, reporting.RISK_CAPTURE, ["top_pct"])
     return outputs.read_output(spark, folder, reporting.RISK_CAPTURE, table.drop(SCORECARD).schema.toDDL())
 
 

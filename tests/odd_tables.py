@@ -66,7 +66,9 @@ def build(schema_dir: str, seed: int = 7) -> dict[str, pa.Table]:
     return {
         "app_train": table("app_train", len(train), sk_id_curr=train, target=list(target.values())),
         "app_test": table("app_test", len(test), sk_id_curr=test, occupation=["new", *LEVELS * 3][:61]),
-        "bureau": table("bureau", 300, sk_id_bureau=accounts, sk_id_curr=[applicant(False) for _ in accounts]),
+        "bureau": table(
+            "bureau", 300, sk_id_bureau=accounts, sk_id_curr=[applicant(False) for _ in accounts]
+        ),
         "bureau_balance": table("bureau_balance", len(months), sk_id_bureau=months),
         "prev_applications": table(
             "prev_applications", 300, sk_id_prev=accounts, sk_id_curr=[applicant(False) for _ in accounts]

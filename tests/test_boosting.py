@@ -20,11 +20,12 @@ def planted(spark, default_rate="IF(blank IS NULL, 0.7, 0.1 * signal)", rows=300
     def draw(salt):
         return f"pmod(xxhash64(id, {salt}), 1000) / 1000"
 
-    columns = [f"{draw(1)} AS noise", f"{draw(2)} AS signal", f"IF({draw(3)} > 0.2, {draw(4)}, NULL) AS blank"]
-    table = (
-        spark.range(rows)
-        .selectExpr("id", *columns)
-        .selectExpr("*", "id AS sk_id_curr", f"IF(id % 10 > 0, int({draw(5)} < {default_rate}), NULL) AS target")
+    table = spark.range(rows).selectExpr(
+        "id AS sk_id_curr",
+        f"{draw(1)} AS noise",
+        f"{draw(2)} AS signal",
+        f"IF({draw(3)} > 0.2, {draw(4)}, NULL) AS blank",
+        f"IF(id % 10 > 0, int({draw(5)} < {default_rate}), NULL) AS target",
     )
     return Matrix.of(table, ["sk_id_curr", "target"], unchanged(["noise", "signal", "blank"]))
 
@@ -36,7 +37,12 @@ def auc_of(scores):
 
 @pytest.mark.parametrize(
     "aucs, expected",
-    [([0.6], (1, 1)), ([0.6, 0.7, 0.8], (3, 3)), ([0.6, 0.7, 0.7, 0.7, 0.9], (2, 4)), ([0.7, 0.6, 0.8, 0.7], (3, 4))],
+    [
+        ([0.6], (1, 1)),
+        ([0.6, 0.7, 0.8], (3, 3)),
+        ([0.6, 0.7, 0.7, 0.7, 0.9], (2, 4)),
+        ([0.7, 0.6, 0.8, 0.7], (3, 4)),
+    ],
 )
 def test_the_search_stops_after_its_patience_and_keeps_the_earliest_best(aucs, expected):
     assert boosting.stopping_point(aucs, patience=2) == expected
@@ -112,9 +118,11 @@ def test_a_resumed_run_reuses_finished_work_and_equals_an_unbroken_one(spark, tm
 
     scores = resumed.out_of_fold_scores()
     assert set(scores.select("fold", "attempt").distinct().collect()) == {(1, 1), (2, 3), (3, 3)}
-    assert sorted(scores.drop("attempt").collect()) == sorted(unbroken.out_of_fold_scores().drop("attempt").collect())
+    in_one_sitting = unbroken.out_of_fold_scores()
+    assert sorted(scores.drop("attempt").collect()) == sorted(in_one_sitting.drop("attempt").collect())
     assert sorted(resumed.ensemble_scores().collect()) == sorted(unbroken.ensemble_scores().collect())
-    assert resumed.fold_aucs() == pytest.approx([auc_of(scores.where(f"fold = {fold}")) for fold in (1, 2, 3)])
+    fold_aucs = [auc_of(scores.where(f"fold = {fold}")) for fold in resumed.folds]
+    assert resumed.fold_aucs() == pytest.approx(fold_aucs)
 
     with pytest.raises(ValueError, match="was started with"):
         CrossValidation(spark, f"{tmp_path}/broken", replace(SMALL, seed=1), n_folds=3, resume=True)

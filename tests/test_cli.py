@@ -35,7 +35,8 @@ def test_csv_files_give_the_same_features_as_parquet(spark, csv_dir, data_dir):
     from_csv = V3.ordinal_matrix(read_tables(spark, f"{csv_dir}/processed", V3.tables, f"{csv_dir}/raw"))
     from_parquet = V3.ordinal_matrix(read_tables(spark, data_dir, V3.tables))
     assert from_csv.labels == from_parquet.labels
-    for got, expected in zip(sorted(from_csv.packed().collect()), sorted(from_parquet.packed().collect()), strict=True):
+    both = (sorted(matrix.packed().collect()) for matrix in (from_csv, from_parquet))
+    for got, expected in zip(*both, strict=True):
         assert got == expected or got.features == pytest.approx(expected.features)
 
 
@@ -45,7 +46,8 @@ def test_the_main_job_writes_consistent_scores_and_reports(spark, csv_dir, tmp_p
     train, new = scores[scores.split == "train"], scores[scores.split == "test"]
     (record,) = (json.loads(path.read_text()) for path in output_files(tmp_path, "v3", reporting.METRICS))
     assert 0.60 < auc(train.target, train.p) == pytest.approx(record["oof_auc"])
-    assert record["fold_auc"] == pytest.approx([auc(fold.target, fold.p) for _, fold in train.groupby("fold")])
+    fold_aucs = [auc(fold.target, fold.p) for _, fold in train.groupby("fold")]
+    assert record["fold_auc"] == pytest.approx(fold_aucs)
     assert record["test_max"] == new.p.max()
     assert train.p_calibrated.mean() == pytest.approx(train.target.mean())
     assert new.target.isna().all() and new.fold.isna().all()
@@ -55,6 +57,12 @@ def test_the_main_job_writes_consistent_scores_and_reports(spark, csv_dir, tmp_p
     assert read_csv_output(tmp_path, "v3", reporting.HISTOGRAM).n.sum() == len(scores)
     assert check_outputs(spark, str(tmp_path)).select("missing", "n_scores").collect() == [([], len(new))]
 
+    later = tmp_path / "later.csv"
+    new.assign(scorecard="v3")[["scorecard", "sk_id_curr", "p"]].to_csv(later, index=False)
+    command("calibrate", scores=later, calibrators=tmp_path / "calibrators", output=tmp_path / "later")
+    again = read_csv_output(tmp_path / "later", "v3", "submission_calibrated_isotonic")
+    assert dict(zip(again.SK_ID_CURR, again.TARGET)) == dict(zip(new.sk_id_curr, new.p_calibrated))
+
 
 def test_the_holdout_job_delivers_a_model_and_a_matching_test_matrix(spark, csv_dir, tmp_path):
     command("holdout", "--quick", processed=csv_dir / "processed", raw=csv_dir / "raw", output=tmp_path)

@@ -60,7 +60,8 @@ def test_splitting_inverts_a_standard_csv_writer(spark):
 def test_only_plain_numbers_convert(spark, data_type, expected):
     fields = [" +7 ", "-2.0", ".5E1", "-inf", "1e999", "9223372036854775808", "1d", "0x1p3", "NaN"]
     rows = spark.createDataFrame([(field,) for field in fields], "field string")
-    assert [value for (value,) in rows.selectExpr(csv_text.DELIVERIES.convert("field", data_type)).collect()] == expected
+    converted = rows.selectExpr(csv_text.DELIVERIES.convert("field", data_type))
+    assert [value for (value,) in converted.collect()] == expected
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
@@ -98,15 +99,18 @@ def test_a_large_file_is_read_in_splits_under_one_header(spark, tmp_path, settin
 
 
 def test_wanted_columns_are_found_by_name_and_junk_keeps_its_row(spark, tmp_path):
+    # Made up, with a junk month and a line that is deliberately cut off.
     files = {"pos/p.csv": ["months_balance,other,sk_id_prev", "-2.0,x,1", "M-3,x,2", '-1,"x']}
     rows = deliveries.read_csv_columns(spark, f"{write_files(tmp_path / 'in', files)}/pos", f"{tmp_path}/out")
     assert rows.columns == ["file_name", *deliveries.LOAN_BALANCE_TYPES]
-    assert sorted(rows.select("sk_id_prev", "months_balance", "sk_dpd").collect()) == [(1, -2.0, None), (2, None, None)]
+    picked = rows.select("sk_id_prev", "months_balance", "sk_dpd")
+    assert sorted(picked.collect()) == [(1, -2.0, None), (2, None, None)]
     assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == 1
 
 
 def test_known_columns_keep_their_kind(spark, tmp_path):
-    write_files(tmp_path, {"bureau_balance.csv": ["SK_ID_BUREAU,MONTHS_BALANCE,STATUS", "5.0,-1,1", "6.0,junk,0"]})
+    lines = ["SK_ID_BUREAU,MONTHS_BALANCE,STATUS", "5.0,-1,1", "6.0,junk,0"]
+    write_files(tmp_path, {"bureau_balance.csv": lines})
     table = read_table(spark, str(tmp_path), "bureau_balance")
     assert table.dtypes == [("sk_id_bureau", "bigint"), ("months_balance", "double"), ("status", "string")]
     assert sorted(table.collect()) == [(5, -1.0, "1"), (6, None, "0")]

@@ -14,7 +14,8 @@ def column_values(spark, rows, schema, column):
 
 def test_names_are_made_safe_and_unique_ignoring_case():
     raw = ["a b", "a-b", "A_B", "_x__y_", "a_b_1", "大工"]
-    assert names.unique_names(map(names.safe_name, raw)) == ["a_b", "a_b_1", "A_B_2", "x_y", "a_b_1_1", "unnamed"]
+    unique = names.unique_names(map(names.safe_name, raw))
+    assert unique == ["a_b", "a_b_1", "A_B_2", "x_y", "a_b_1_1", "unnamed"]
 
 
 @given(st.lists(st.text("aA_1 é", max_size=4), max_size=30))
@@ -38,8 +39,8 @@ def test_paying_exactly_ninety_percent_is_no_underpayment(spark):
 
 def test_an_unpaid_instalment_is_not_late(spark):
     days = [(-9.0, -10.0), (-10.0, -10.0), (None, -10.0), (math.nan, -10.0)]
-    flag = credit.late_flag(credit.payment_delay())
-    assert column_values(spark, days, "days_entry_payment double, days_instalment double", flag) == [1, 0, 0, 0]
+    flag = credit.late_flag(credit.payment_delay("paid", "due"))
+    assert column_values(spark, days, "paid double, due double", flag) == [1, 0, 0, 0]
 
 
 def test_utilization_is_defined_for_a_blocked_card(spark):

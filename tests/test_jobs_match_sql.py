@@ -111,14 +111,21 @@ def test_on_odd_tables(spark, odd_dir, job):
     assert_matches_sql(job(spark, odd_dir), SQL_BY_JOB[job], odd_dir)
 
 
-@pytest.mark.parametrize("job", [*jobs_of(profiles, rollups, evaluation, calibration), feature_tables.features_v3])
+@pytest.mark.parametrize(
+    "job", [*jobs_of(profiles, rollups, evaluation, calibration), feature_tables.features_v3]
+)
 def test_without_histories_and_scores(spark, applications_only_dir, job):
     assert_matches_sql(job(spark, applications_only_dir), SQL_BY_JOB[job], applications_only_dir)
 
 
 @pytest.mark.parametrize(
     "job",
-    [evaluation.auc_by_month, evaluation.risk_capture, evaluation.score_histogram, calibration.calibrator_backtest],
+    [
+        evaluation.auc_by_month,
+        evaluation.risk_capture,
+        evaluation.score_histogram,
+        calibration.calibrator_backtest,
+    ],
 )
 def test_with_shuffle_joins_and_another_time_zone(spark, odd_dir, setting, job):
     setting(BROADCAST_LIMIT_SETTING, "0")

@@ -34,7 +34,8 @@ def test_deliveries_merge_exactly_despite_a_stop_and_a_replay(spark, odd_dir, tm
     payments = spark.read.parquet(f"{odd_dir}/installments.parquet")
 
     def merge(number):
-        return deliveries.merge_payment_delivery(payments.where(f"sk_id_prev % 3 = {number}"), number, str(tmp_path))
+        delivery = payments.where(f"sk_id_prev % 3 = {number}")
+        return deliveries.merge_payment_delivery(delivery, number, str(tmp_path))
 
     def stored():
         return deliveries.read_payment_features(spark, str(tmp_path))

@@ -7,7 +7,8 @@ from tests import brute_force
 
 
 def scored(spark, y, p):
-    return spark.createDataFrame(list(zip(range(len(y)), map(int, y), map(float, p))), "id int, y int, p double")
+    rows = list(zip(range(len(y)), map(int, y), map(float, p)))
+    return spark.createDataFrame(rows, "id int, y int, p double")
 
 
 def test_four_rows_by_hand(spark):
@@ -28,7 +29,8 @@ def test_ranking_metrics_match_their_definitions_under_ties(spark):
 
 def test_constant_scores_do_not_separate(spark):
     quality = metrics.evaluate(scored(spark, [0, 0, 0, 1], [1.0] * 4)).first()
-    assert [quality.auc, quality.pr_auc, quality.ks, quality.ece] == pytest.approx([0.5, 0.25, 0, 0.75], abs=1e-8)
+    figures = [quality.auc, quality.pr_auc, quality.ks, quality.ece]
+    assert figures == pytest.approx([0.5, 0.25, 0, 0.75], abs=1e-8)
 
 
 def test_one_class_leaves_the_ranking_metrics_undefined(spark):

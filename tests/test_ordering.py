@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskweave import workspace
 from riskweave.operators import sampling
-from riskweave.operators.ordering import RANGE, order_at_random, order_by_number
+from riskweave.operators.ordering import MIN_RANGES, RANGE, order_at_random, order_by
 
 ROWS = 60_000
 VALUES = {
@@ -16,7 +16,7 @@ VALUES = {
     "constant": "0D",
     "ten grades": "double(id % 10)",
     "crowded": "0.5D + pmod(xxhash64(id), 1000000) * 1e-15",
-    "signed zeros and infinities": "array(0D, -0D, DOUBLE('inf'), DOUBLE('-inf'), 1e-320, -1e-320)[int(id % 6)]",
+    "extremes": "DOUBLE(array('0', '-0', 'inf', '-inf', '1e-320', '-1e-320')[int(id % 6)])",
 }
 
 
@@ -25,18 +25,18 @@ VALUES = {
 def test_running_totals_are_exact_and_balanced(spark, value, descending):
     group = "CASE WHEN id % 7 < 4 THEN 'hot' WHEN id % 7 < 6 THEN string(id % 50) END AS g"
     rows = workspace.materialize(spark.range(ROWS).selectExpr("id", group, f"{value} AS v", "id % 4 AS w"))
-    ordered = order_by_number(rows, ["g"], "v", descending, tie_break="id")
-    plain = f"OVER (PARTITION BY g ORDER BY v {'DESC' if descending else ''}, id)"
+    ordered = order_by(rows, ["g"], "-v" if descending else "v", "id")
+    plain = f"sum(w) OVER (PARTITION BY g ORDER BY v {'DESC' if descending else ''}, id)"
     checked = ordered.running_totals({"w": "w"}).selectExpr(
-        f"w_through = sum(w) {plain} AND w_before = w_through - w AND w_total = sum(w) OVER (PARTITION BY g) AS ok"
+        f"w_through = {plain} AND w_before = w_through - w AND w_total = sum(w) OVER (PARTITION BY g) AS ok"
     )
     assert checked.where("ok").count() == ROWS
-    assert ordered.rows.groupBy("g", RANGE).count().agg(F.max("count")).first()[0] < ROWS / 25
+    assert ordered.rows.groupBy(RANGE).count().agg(F.max("count")).first()[0] < 2 * ROWS / MIN_RANGES
 
 
 def test_a_selection_returns_exactly_the_wanted_rows(spark):
     rows = spark.range(5000).selectExpr("id", "double(id * 7 % 5000) AS v")
-    wanted = order_by_number(rows, [], "v").ranks(F.expr("rank_before < 1234 AND rank_through >= 1233"))
+    wanted = order_by(rows, [], "v").ranks(F.expr("rank_before < 1234 AND rank_through >= 1233"))
     assert sorted(wanted.select("v", "rank_through").collect()) == [(1232.0, 1233), (1233.0, 1234)]
 
 

@@ -75,7 +75,8 @@ def test_complete_folders_pass_the_check(spark, report_dir):
     assert len(checked) == 5
     for scorecard, row in checked.items():
         assert (row.missing, row.header) == ([], ["SK_ID_CURR", "TARGET"])
-        assert row[4:] == pytest.approx(tuple(read_csv_output(report_dir, scorecard, "submission").TARGET.describe()))
+        written = read_csv_output(report_dir, scorecard, "submission")
+        assert row[4:] == pytest.approx(tuple(written.TARGET.describe()))
     (alone,) = check_outputs(spark, f"{report_dir}/scorecard=pilot/").collect()
     assert alone[:5] == checked["pilot"][:5]
 

@@ -10,7 +10,8 @@ def test_types_narrow_only_as_far_as_every_value_allows(spark):
     rows = [(1, -128, 128, 2**31, None, 0.1, 1e300, 16_777_217.0), (2, 127, 0, 0, None, math.inf, 0.0, 0.0)]
     schema = "id bigint, a bigint, b bigint, c bigint, d bigint, e double, f double, g double"
     narrowed = profiling.narrow_numbers(spark.createDataFrame(rows, schema), keep=["id"])
-    assert [kind for _, kind in narrowed.dtypes] == "bigint tinyint smallint bigint tinyint float double double".split()
+    types = [kind for _, kind in narrowed.dtypes]
+    assert types == ["bigint", "tinyint", "smallint", "bigint", "tinyint", "float", "double", "double"]
 
 
 def test_a_narrowed_history_keeps_its_values(spark, data_dir):

@@ -28,7 +28,12 @@ def shuffles(frame):
 
 @pytest.mark.parametrize(
     "job",
-    [histories.payment_ratio, histories.filter_recent, applications.encode_one_hot, applications.class_weights],
+    [
+        histories.payment_ratio,
+        histories.filter_recent,
+        applications.encode_one_hot,
+        applications.class_weights,
+    ],
 )
 def test_row_wise_jobs_do_not_shuffle(spark, data_dir, job):
     assert shuffles(job(spark, data_dir)) == []

@@ -31,7 +31,8 @@ def test_levels_that_differ_only_in_case_stay_apart_in_a_stored_block(spark, tmp
     history = spark.createDataFrame([(1, s) for s in ("Open", "OPEN", "nan", None)], "k int, s string")
     roll_up(history, "k", "h").write.parquet(f"{tmp_path}/block")
     block = spark.read.parquet(f"{tmp_path}/block")
-    assert by_key(block)[1] == {"k": 1, "h__s_OPEN__mean": 0.25, "h__s_Open__mean": 0.25, "h__s_nan__mean": 0.5}
+    cells = by_key(block)[1]
+    assert cells == {"k": 1, "h__s_OPEN__mean": 0.25, "h__s_Open__mean": 0.25, "h__s_nan__mean": 0.5}
 
 
 def test_column_names_may_hold_spaces_and_dots(spark):
@@ -76,7 +77,8 @@ def test_merged_totals_equal_the_totals_of_all_rows(spark):
     whole, low, high = (
         Rollup(history.where(part), "k", {"h": None}, levels) for part in ("true", "s = '0'", "s <> '0'")
     )
-    assert sorted(whole.merge(low.totals().union(high.totals())).collect()) == sorted(whole.totals().collect())
+    merged = whole.merge(low.totals().union(high.totals()))
+    assert sorted(merged.collect()) == sorted(whole.totals().collect())
 
 
 def test_a_free_text_column_fails_instead_of_losing_levels(spark):

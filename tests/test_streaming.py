@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskweave import filesystem
 from riskweave.plans import models, rollups_sql
+from riskweave.schema import PROCESSED_TABLES
 from riskweave.streaming import features, features_sql, ingest, scores, scores_sql
 from riskweave.streaming.runner import FILES_PER_BATCH_SETTING
 from tests.compare import assert_matches_sql
@@ -27,12 +28,14 @@ STREAMS = {
 
 
 class Arrivals:
-    """A copy of the tables, one of which arrives shuffled, in three files."""
+    """A folder with the processed tables, and one table that arrives shuffled, in three files."""
 
     def __init__(self, source_dir, folder, name):
-        self.data_dir = str(shutil.copytree(source_dir, folder, ignore=shutil.ignore_patterns(f"{name}.parquet")))
+        self.data_dir = str(folder)
         self._folder = folder / f"{name}.parquet"
-        self._folder.mkdir()
+        self._folder.mkdir(parents=True)
+        for fixed in set(PROCESSED_TABLES) - {name}:
+            shutil.copyfile(f"{source_dir}/{fixed}.parquet", folder / f"{fixed}.parquet")
         table = pq.read_table(f"{source_dir}/{name}.parquet")
         order = np.random.default_rng(0).permutation(len(table))
         self._parts = [table.take(rows) for rows in np.array_split(order, 3)]
