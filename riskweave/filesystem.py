@@ -1,19 +1,28 @@
-"""Metadata operations on any file system that Spark can reach (HDFS, object stores, local)."""
+"""Metadata operations on any file system that Spark can reach (HDFS, object stores, local).
+
+The only folders ever removed are the uniquely named ones that this module has just made.
+"""
 
 from __future__ import annotations
 
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Earlier versions of an output are kept in this folder beside it, which Spark's readers skip.
+REPLACED = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -26,10 +35,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -54,19 +63,54 @@ def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent``, to write outputs in before they are moved into place."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make ``draft`` the output at ``path``. What was there before is kept under ``REPLACED``."""
+    parent, name = posixpath.split(path)
+    if exists(spark, path):
+        _move(spark, path, posixpath.join(parent, REPLACED, uuid.uuid4().hex, name))
+    _move(spark, draft, path)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write to, which becomes ``path`` only once the writing has succeeded."""
+    path = path.rstrip("/")
+    with staging_folder(spark, posixpath.dirname(path) or ".") as staging:
+        yield f"{staging}/draft"
+        move_into_place(spark, f"{staging}/draft", path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all. It must not exist yet."""
-    system, target = _locate(spark, path)
-    if system.exists(target):
+    if exists(spark, path):
         raise FileExistsError(path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-    if not system.rename(draft, target):
-        raise OSError(f"could not publish {path}")
+    _move(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

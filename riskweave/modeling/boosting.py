@@ -126,14 +126,15 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write an ordinary MLlib model, and beside it the intercept, features and settings as JSON."""
-        self.trees.write().overwrite().save(path)
         card = {
             "intercept": self.intercept,
             "features": list(self.features),
             "settings": asdict(self.settings),
             "valid_aucs": list(self.valid_aucs),
         }
-        filesystem.publish_json(spark, f"{path}/{_CARD}", card)
+        with filesystem.publishing(spark, path) as draft:
+            self.trees.save(draft)
+            filesystem.publish_json(spark, f"{draft}/{_CARD}", card)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:

@@ -25,7 +25,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     path = workspace.scratch_path(spark)
-    stored = workspace.store(table, path)
+    stored = workspace.materialize(table, path)
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     return F.broadcast(stored) if filesystem.size_in_bytes(spark, path) <= limit else stored
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from riskweave.functions import names, values
 from riskweave.functions.names import LABEL_KEY, Field, quoted
@@ -15,13 +15,21 @@ from riskweave.schema import SPLIT
 def stack_splits(train: DataFrame, test: DataFrame, key: str, label: str) -> DataFrame:
     """Both tables as ``split, key, label`` and the columns they share, in training order.
 
-    Features built on the stacked table are computed once, and are the same for both splits.
+    Features built on the stacked table are computed once, and are the same for both splits. Where
+    the tables disagree on a column's kind, as types inferred from a few rows can, training decides.
     """
-    shared = [quoted(c) for c in train.columns if c in test.columns and c not in (key, label)]
+    shared = [field for field in train.schema if field.name in {*test.columns} - {key, label}]
+    numeric_in_both = {*names.numeric_columns(train)} & {*names.numeric_columns(test)}
+
+    def aligned(field: StructField) -> str:
+        column = quoted(field.name)
+        if field.name in numeric_in_both:
+            return column
+        return f"try_cast({column} AS {field.dataType.simpleString()}) AS {column}"
 
     def side(table: DataFrame, split: str, label_sql: str) -> DataFrame:
         target = f"CAST({label_sql} AS INT) AS {quoted(label)}"
-        return table.selectExpr(f"'{split}' AS {SPLIT}", quoted(key), target, *shared)
+        return table.selectExpr(f"'{split}' AS {SPLIT}", quoted(key), target, *map(aligned, shared))
 
     return side(train, "train", quoted(label)).unionByName(side(test, "test", "NULL"))
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from riskweave import filesystem, reporting
 from riskweave.operators import distribution
-from riskweave.operators.joins import join_groups, local_table
+from riskweave.operators.joins import local_table
 from riskweave.schema import SCORECARD
 from riskweave.sources.csv_files import CsvFiles
-from riskweave.sources.outputs import OUTPUT, SCORE_HEADER, SUBMISSION
+from riskweave.sources.outputs import OUTPUT, SCORE_HEADER, SUBMISSION, scorecard_folders
 
 EXPECTED_OUTPUTS = (
     SUBMISSION,
@@ -34,8 +34,7 @@ def check_outputs(
     this library or a single file such as ``submission.csv``. Nothing that is absent causes a failure.
     """
     root = output_dir.rstrip("/")
-    children = filesystem.child_names(spark, root)
-    paths = [f"{root}/{name}" for name in children if name.startswith(f"{SCORECARD}=")] or [root]
+    paths = [f"{root}/{name}" for name in scorecard_folders(spark, root)] or [root]
     listing, submissions = [], []
     for path in paths:
         found = {_output_name(name): name for name in filesystem.child_names(spark, path)}
@@ -54,7 +53,7 @@ def check_outputs(
     headers = files.headers.groupBy(owner.alias("folder")).agg(F.min_by("header", "path").alias("header"))
     scores = files.table({SCORE_HEADER: "double"}).withColumn("folder", owner)
     figures = distribution.describe(scores, ["folder"], SCORE_HEADER, "p_")
-    checked = join_groups(join_groups(folders, headers, ["folder"], "left"), figures, ["folder"], "left")
+    checked = folders.join(headers, "folder", "left").join(figures, "folder", "left")
     return checked.drop("folder").fillna(0, ["n_rows", "n"]).withColumnRenamed("n", "n_scores")
 
 

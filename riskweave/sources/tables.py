@@ -57,12 +57,18 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     table = _read_csv(spark, path, name) if path.endswith(".csv") else spark.read.parquet(path)
+    lower = names.unique_names(column.lower() for column in table.columns)
+    if lower != table.columns:
+        table = table.toDF(*lower)
     return schema.require_columns(table, name, schema.KEY_COLUMNS.get(name, ()))
 
 
 def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Infer the types and lower-case the names. Known columns keep their kind despite junk."""
+    """Infer the types and make the names safe. Known columns keep their kind despite junk values."""
     files = CsvFiles.read(spark, path, EXPORTS)
+    malformed = files.rejected().first()
+    if malformed:
+        raise ValueError(f"{malformed.file_name} has a malformed line ({malformed.reason})")
     feeds = list(types_by_feed(files.catalog()).values())
     if len(feeds) != 1:
         raise ValueError(f"{path} must be a headed CSV file or one folder of such files")

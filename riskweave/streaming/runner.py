@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
-from riskweave import filesystem
+from riskweave import filesystem, workspace
 from riskweave.operators.joins import local_table
 from riskweave.sources.keyed_table import KeyedTable
 
@@ -73,13 +71,14 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Data
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
-    """Add a batch to a Parquet table as a partition of its own, which a replay replaces."""
-    writer = rows.withColumn(BATCH, F.lit(batch)).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=BATCH)
+    """Add a batch to a Parquet table as a partition of its own, unless it is already there."""
+    partition = f"{path}/{BATCH}={batch}"
+    if not filesystem.exists(rows.sparkSession, partition):
+        workspace.store(rows, partition)
 
 
 def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches of such a table; no rows if nothing has arrived yet."""
-    if not filesystem.has_match(spark, f"{path}/{BATCH}=*"):
+    if not filesystem.matching(spark, f"{path}/{BATCH}=*"):
         return local_table(spark, [], schema)
-    return spark.read.schema(StructType.fromDDL(schema)).parquet(path).drop(BATCH)
+    return spark.read.schema(schema).parquet(path).drop(BATCH)

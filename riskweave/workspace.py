@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from riskweave import filesystem
+from riskweave.functions.names import quoted
 
 log = logging.getLogger(__name__)
 
@@ -47,17 +48,23 @@ def scratch_path(spark: SparkSession) -> str:
 
 
 def store(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``frame`` as the Parquet table at ``path``, and return a scan of that table."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    if partition_by is None:
-        return stored
-    return stored.select(partition_by, stored.colRegex(f"`(?!{partition_by}$).*`"))
+    """Publish ``frame`` as the Parquet table at ``path``, and return a scan of that table."""
+    with filesystem.publishing(frame.sparkSession, path) as draft:
+        frame.write.parquet(draft, partitionBy=partition_by)
+    stored = _scan(frame, path)
+    # A partition column is read back last.
+    return stored.selectExpr(*map(quoted, frame.columns)) if partition_by else stored
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, for a plan that reads it several times."""
-    return store(frame, scratch_path(frame.sparkSession))
+def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``frame`` once into a ``scratch_path``, for a plan that reads it several times."""
+    path = path or scratch_path(frame.sparkSession)
+    frame.write.parquet(path)
+    return _scan(frame, path)
+
+
+def _scan(written: DataFrame, path: str) -> DataFrame:
+    return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

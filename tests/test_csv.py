@@ -116,6 +116,12 @@ def test_known_columns_keep_their_kind(spark, tmp_path):
     assert sorted(table.collect()) == [(5, -1.0, "1"), (6, None, "0")]
 
 
+def test_a_loan_table_with_a_malformed_line_fails_instead_of_losing_it(spark, tmp_path):
+    write_files(tmp_path, {"app_test.csv": ["SK_ID_CURR", "1", "2,surplus"]})
+    with pytest.raises(ValueError, match="app_test.csv has a malformed line"):
+        read_table(spark, str(tmp_path), "app_test")
+
+
 def test_an_absent_table_or_key_fails(spark, tmp_path):
     write_files(tmp_path, {"app_train.csv": ["SK_ID_CURR", "1"]})
     with pytest.raises(ValueError, match="app_train lacks required columns: target"):

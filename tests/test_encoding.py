@@ -7,6 +7,7 @@ from riskweave.features import KEYS, V3
 from riskweave.functions.names import unchanged
 from riskweave.operators.encoding import OrdinalEncoder, one_hot
 from riskweave.operators.matrix import Matrix
+from riskweave.operators.reshape import stack_splits
 from riskweave.operators.vocabulary import fit_vocabulary
 from riskweave.plans import applications, feature_tables, feature_tables_sql
 from riskweave.sources.tables import read_tables
@@ -31,6 +32,13 @@ def test_a_column_with_very_many_levels_is_coded_exactly(spark):
     assert codes == {key: [0 if key % 3 == 0 else key - key // 3] for key in range(30_000)}
 
 
+def test_training_decides_the_kind_of_a_column_but_numbers_widen(spark):
+    train = spark.createDataFrame([(1, 0, "A7", True, 2)], "k int, y int, code string, ok boolean, x int")
+    new = spark.createDataFrame([(2.5, None, 7, 2)], "x double, ok double, code int, k int")
+    stacked = stack_splits(train, new, "k", "y")
+    assert sorted(stacked.collect()) == [("test", 2, None, "7", None, 2.5), ("train", 1, 0, "A7", True, 2.0)]
+
+
 def test_one_hot_keeps_null_apart_from_the_text_nan(spark):
     rows = [(1, "a", 1e300), (2, "nan", math.nan), (3, None, 1.5), (4, "new", None)]
     matrix = one_hot(spark.createDataFrame(rows, "k int, s string, x double"), ["k"], {"s": ["a", "nan"]})

@@ -100,3 +100,5 @@ def test_writing_again_replaces_only_that_output(spark, tmp_path):
     outputs.write_scores(spark.createDataFrame([replacement], schema), str(tmp_path))
     assert sorted(outputs.read_scores(spark, str(tmp_path)).collect()) == [replacement, kept]
     assert (tmp_path / "notes.txt").exists()
+    (earlier,) = tmp_path.glob("scorecard=a/_replaced/*/output=submission/*.csv")
+    assert earlier.read_text() == "SK_ID_CURR,TARGET\n1,0.5\n"

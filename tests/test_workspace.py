@@ -21,6 +21,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_table_is_replaced_only_by_a_complete_one_and_is_kept(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    workspace.store(spark.range(3), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        workspace.store(spark.range(3).selectExpr("IF(id < 2, id, raise_error('made-up failure')) id"), path)
+    assert spark.read.parquet(path).count() == 3
+    assert workspace.store(spark.range(5), path).count() == 5
+    (earlier,) = tmp_path.glob("_replaced/*/table")
+    assert spark.read.parquet(str(earlier)).count() == 3
+    assert sorted(child.name for child in tmp_path.iterdir()) == ["_replaced", "table"]
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     filesystem.publish_json(spark, f"{tmp_path}/done.json", {"name": "é"})
     with pytest.raises(FileExistsError):
