@@ -64,6 +64,7 @@ def ranking_metrics(
     cell = F.expr("2 * _reached - int(p <=> get(_cuts, _reached - 1)) AS _cell")
     cells = placed.groupBy(*by, cell).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
 
+    # A group now has at most two cells per cut, so one window can hold it.
     group = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
     curve = cells.selectExpr(
         "*",

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from riskweave.functions.names import quoted
 from riskweave.operators.joins import broadcast_if_small, join_groups
+from riskweave.session import SHUFFLE_PARTITIONS
 
 RANGE = "_range"
 # There are enough ranges to keep every shuffle partition busy and each range small.
@@ -70,6 +71,7 @@ class OrderedRanges:
         return self.running_totals({"rank": "1"}, where)
 
     def _range_totals(self, counts: Mapping[str, str]) -> DataFrame:
+        """One row per group and range, so the windows here see at most ``MAX_RANGES`` rows."""
         frame = f"{_partition(self.by)} ORDER BY {RANGE} ROWS BETWEEN UNBOUNDED PRECEDING AND"
         return (
             self.rows.groupBy(*self.by, RANGE)
@@ -120,7 +122,7 @@ def _partition(columns: Sequence[str]) -> str:
 
 
 def _halvings(spark: SparkSession, n_rows: int = 0) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     wanted = max(MIN_RANGES, RANGES_PER_PARTITION * partitions, n_rows / ROWS_PER_RANGE)
     return math.ceil(math.log2(min(wanted, MAX_RANGES)))
 

@@ -192,7 +192,9 @@ def report_on_scores(
 ) -> DataFrame:
     """Write every report for scores ``(scorecard, sk_id_curr, p)``; return the headline figures."""
     labelled = scorecards.labelled_scores(scores, app_train, *ATTRIBUTES)
-    return reporting.write_reports(labelled, scorecards.new_scores(scores, app_test), output_dir)
+    headline = reporting.write_reports(labelled, scorecards.new_scores(scores, app_test), output_dir)
+    reporting.write_summary(headline, output_dir)
+    return headline
 
 
 def evaluation_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

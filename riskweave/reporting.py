@@ -46,7 +46,7 @@ HEADLINE_TITLES = {
     "pr_auc": "Average precision",
     "logloss": "Log loss",
     "brier": "Brier score",
-    "ece": "Expected calibration error",
+    "ece_15": "Expected calibration error",
     "ks": "KS statistic",
     "gini": "Gini coefficient",
 }
@@ -99,15 +99,11 @@ def write_score_files(calibrated: DataFrame, root: str) -> None:
 
 
 def write_reports(
-    labelled: DataFrame,
-    new: DataFrame,
-    root: str,
-    more_metrics: Mapping[str, Column] | None = None,
-    other_outputs: Sequence[str] = (),
+    labelled: DataFrame, new: DataFrame, root: str, more_metrics: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Write all ``REPORTS`` and then the summary, and return each scorecard's headline figures.
+    """Write all ``REPORTS``, and return each scorecard's headline figures.
 
-    ``more_metrics`` are added to the metrics record, and ``other_outputs`` to the summary's list.
+    ``more_metrics`` are added to the metrics record.
     """
     spark = labelled.sparkSession
     labelled, new = run_together(
@@ -146,12 +142,11 @@ def write_reports(
         lambda: write_group_report(gender_report(labelled), scorecards, root, GENDER_REPORT),
         lambda: write_group_report(age_report(labelled), scorecards, root, AGE_REPORT),
     )
-    outputs.write_text(quality, root, SUMMARY, _summary([*other_outputs, *REPORTS]))
-    return quality.select(*BY, *HEADLINE_TITLES).withColumnRenamed("ece", "ece_15")
+    return quality.withColumnRenamed("ece", "ece_15").select(*BY, *HEADLINE_TITLES)
 
 
-def _summary(saved: Sequence[str]) -> Column:
-    """A scorecard's headline figures and saved outputs as Markdown."""
+def write_summary(headline: DataFrame, root: str, other_outputs: Sequence[str] = ()) -> None:
+    """Write the headline figures, and the names of the reports and ``other_outputs``, as Markdown."""
     template = [
         "# Scorecard %s",
         "",
@@ -162,4 +157,6 @@ def _summary(saved: Sequence[str]) -> Column:
         "Outputs beside this summary: %s.",
     ]
     figures = (F.coalesce(F.format_number(name, 6), F.lit("undefined")) for name in HEADLINE_TITLES)
-    return F.format_string("\n".join(template), SCORECARD, *figures, F.lit(", ".join(saved)))
+    saved = F.lit(", ".join([*other_outputs, *REPORTS]))
+    text = F.format_string("\n".join(template), SCORECARD, *figures, saved)
+    outputs.write_text(headline, root, SUMMARY, text)

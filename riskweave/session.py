@@ -14,6 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,7 +35,12 @@ SETTINGS = {
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizes come from ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("riskweave").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("riskweave").config(map=settings).getOrCreate()
+    context = spark.sparkContext
+    # Spark's default of 200 partitions is mostly overhead on a single machine.
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

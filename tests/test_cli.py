@@ -43,6 +43,7 @@ def test_csv_files_give_the_same_features_as_parquet(spark, csv_dir, data_dir):
 def test_the_main_job_writes_consistent_scores_and_reports(spark, csv_dir, tmp_path):
     command("run", "--quick", processed=csv_dir / "processed", raw=csv_dir / "raw", output=tmp_path)
     scores = pd.read_parquet(tmp_path / "scores")
+    assert list(scores) == ["split", "sk_id_curr", "target", "fold", "p", "p_calibrated", "calibrator"]
     train, new = scores[scores.split == "train"], scores[scores.split == "test"]
     (record,) = (json.loads(path.read_text()) for path in output_files(tmp_path, "v3", reporting.METRICS))
     assert 0.60 < auc(train.target, train.p) == pytest.approx(record["oof_auc"])
@@ -67,6 +68,7 @@ def test_the_main_job_writes_consistent_scores_and_reports(spark, csv_dir, tmp_p
 def test_the_holdout_job_delivers_a_model_and_a_matching_test_matrix(spark, csv_dir, tmp_path):
     command("holdout", "--quick", processed=csv_dir / "processed", raw=csv_dir / "raw", output=tmp_path)
     scores = pd.read_parquet(tmp_path / "scores")
+    assert list(scores) == ["sk_id_curr", "target", "in_holdout", "p", "pos_weight", "holdout_auc"]
     held_out, rest = scores[scores.in_holdout], scores[~scores.in_holdout]
     assert rest.p.isna().all() and held_out.p.between(0, 1).all()
     assert set(scores.pos_weight) == {(rest.target == 0).sum() / rest.target.sum()}
