@@ -82,7 +82,8 @@ class Matrix:
         for block in blocks:
             part = f"_block_{len(parts)}"
             rows = block.source.selectExpr(*map(quoted, block.keys), f"{block._all_parts} AS {part}")
-            source = source.join(rows, list(block.keys), "left")
+            # Spark sizes an array as one element, and would broadcast a block far too large for it.
+            source = source.join(rows.hint("merge"), list(block.keys), "left")
             parts.append(f"coalesce({part}, array_repeat(FLOAT(NULL), {len(block.names)}))")
             names += block.names
             labels += block.labels

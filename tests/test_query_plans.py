@@ -57,6 +57,12 @@ def test_the_widest_feature_set_shuffles_each_table_once_per_key(spark, data_dir
     assert plan_of(matrix).count("FileScan") == 8 and "Broadcast" not in plan_of(matrix)
 
 
+def test_packed_blocks_are_never_broadcast_on_an_estimate(spark, data_dir, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1g")
+    matrix = features.V1.table(read_tables(spark, data_dir, features.V1.tables))
+    assert "Broadcast" not in plan_of(matrix.packed())
+
+
 def test_only_tables_within_the_limit_are_broadcast(spark, setting):
     setting(BROADCAST_LIMIT_SETTING, "20000")
     small, large = (spark.range(9).join(broadcast_if_small(spark.range(n)), "id") for n in (9, 90_000))
