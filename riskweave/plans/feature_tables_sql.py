@@ -4,6 +4,13 @@ from riskweave.plans import sql_parts as sql
 
 _STRINGS = [column for column in sql.APPLICATION_COLUMNS if column in sql.STRINGS]
 _NUMBERS = [column for column in sql.APPLICATION_COLUMNS if column in sql.numbers_of("app_train")]
+_BASE_PREFIXES = {"bureau": "bureau", "prev_applications": "prev"}
+_BASE_STATISTICS = [
+    f"{prefix}__{column}__{statistic}"
+    for table, prefix in _BASE_PREFIXES.items()
+    for column in sql.numbers_of(table, "sk_id_curr")
+    for statistic in sql.statistics(column)
+]
 
 
 def _application_cells(source: str, keys: str, columns: list[str]) -> str:
@@ -31,12 +38,12 @@ def _numeric_base_cells(source: str, key: str, columns: list[str]) -> str:
     """Every applicant's value, null or not, of every numeric base feature."""
     blocks = sql.union(
         sql.cell_statistics(sql.cells(table, "sk_id_curr", sql.numbers_of(table, "sk_id_curr")), prefix)
-        for table, prefix in (("bureau", "bureau"), ("prev_applications", "prev"))
+        for table, prefix in _BASE_PREFIXES.items()
     )
     return f"""(
         WITH blocks AS ({blocks})
         SELECT {key}, every.feature, {sql.finite_single("value")} AS value
-        FROM {source} CROSS JOIN (SELECT DISTINCT feature FROM blocks) every
+        FROM {source} CROSS JOIN unnest({_BASE_STATISTICS}) every(feature)
         LEFT JOIN blocks ON id = sk_id_curr AND blocks.feature = every.feature
         UNION ALL {_application_cells(source, key, columns)})"""
 
@@ -69,7 +76,7 @@ _FEATURES_AS_SCORES = f"""(
 
 FEATURE_AUCS = f"""
     SELECT feature, coalesce(n, 0) AS n, coalesce(n_pos, 0) AS n_pos, auc
-    FROM (SELECT DISTINCT feature FROM {_TRAINING_CELLS})
+    FROM unnest({[*_NUMBERS, "cnt_documents", *_BASE_STATISTICS]}) every(feature)
     LEFT JOIN {sql.score_quality(_FEATURES_AS_SCORES, "feature")} USING (feature)"""
 
 FEATURE_PROFILE = f"""

@@ -5,7 +5,8 @@ repairs broken quotes silently. So files are read as text, split in generated co
 their own header. Large files are still read in splits, and no file is gathered in one task.
 
 A file's *feed* is the name of the folder it lies in. A file whose first line is empty or has an
-unclosed quote has no header, and is ignored.
+unclosed quote has no header, and is ignored. So is one whose name starts with ``_`` or ``.``, which
+is how a sender marks a file that is still being written.
 """
 
 from __future__ import annotations

@@ -112,7 +112,13 @@ def test_on_odd_tables(spark, odd_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job", [*jobs_of(profiles, rollups, evaluation, calibration), feature_tables.features_v3]
+    "job",
+    [
+        *jobs_of(profiles, rollups, evaluation, calibration),
+        feature_tables.features_v3,
+        feature_tables.feature_auc_screen,
+        feature_tables.train_test_feature_profile,
+    ],
 )
 def test_without_histories_and_scores(spark, applications_only_dir, job):
     assert_matches_sql(job(spark, applications_only_dir), SQL_BY_JOB[job], applications_only_dir)
