@@ -128,6 +128,7 @@ def _halvings(spark: SparkSession, n_rows: int = 0) -> int:
 
 
 def _sorted_sample(keys: DataFrame, n_rows: int, size: int) -> list[str]:
-    """About ``size`` random sort keys, in order, as JSON."""
-    drawn = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).orderBy("_key").limit(2 * size)
-    return [key for (key,) in drawn.select(F.to_json("_key")).collect()]
+    """About ``size`` random sort keys and never over twice as many, in order, as JSON."""
+    drawn = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).limit(2 * size)
+    in_order = drawn.coalesce(1).sortWithinPartitions("_key")
+    return [key for (key,) in in_order.select(F.to_json("_key")).collect()]
