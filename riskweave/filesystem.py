@@ -25,6 +25,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return system, system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as the session resolves it."""
+    return _locate(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -99,24 +104,32 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def publish_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
     if exists(spark, path):
         raise FileExistsError(path)
     draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     _move(spark, draft, path)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    publish_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))

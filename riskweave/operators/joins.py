@@ -7,27 +7,44 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from riskweave import filesystem, workspace
+from riskweave import workspace
+from riskweave.functions.names import quoted
 
 BROADCAST_LIMIT_SETTING = "spark.riskweave.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+FIELD_BYTES = 8
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a lookup table once, and mark it for broadcast if its stored size allows that.
+    """Compute a lookup table once, and mark it for broadcast if its decoded size allows that.
 
     A larger table is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    spark = table.sparkSession
-    path = workspace.scratch_path(spark)
-    stored = workspace.materialize(table, path)
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(stored) if filesystem.size_in_bytes(spark, path) <= limit else stored
+    written = Observation()
+    size = F.expr(f"coalesce(sum({_row_bytes(table.schema)}), 0) AS bytes")
+    stored = workspace.materialize(table.observe(written, size))
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    # Without the second hint, Spark would judge the table by its compressed files.
+    return F.broadcast(stored) if written.get["bytes"] <= limit else stored.hint("merge")
+
+
+def _row_bytes(schema: StructType) -> str:
+    """SQL for the approximate size of a row in memory."""
+    sizes = [f"{FIELD_BYTES * (len(schema) + 1)}L"]
+    for field in schema:
+        column, kind = quoted(field.name), field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length({column}), 0)")
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes.append(f"coalesce({FIELD_BYTES}L * array_size({column}), 0)")
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            sizes.append(f"coalesce(octet_length(to_json({column})), 0)")
+    return " + ".join(sizes)
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -21,11 +21,12 @@ from riskweave.operators.joins import broadcast_if_small, join_groups
 from riskweave.session import SHUFFLE_PARTITIONS
 
 RANGE = "_range"
-# There are enough ranges to keep every shuffle partition busy and each range small.
-MIN_RANGES = 32
+# Ranges stay small, and there are enough to keep every shuffle partition busy if the rows allow.
 MAX_RANGES = 65_536
 RANGES_PER_PARTITION = 4
-ROWS_PER_RANGE = 2_000_000
+MAX_ROWS_PER_RANGE = 2_000_000
+MIN_ROWS_SETTING = "spark.riskweave.minRowsPerRange"
+DEFAULT_MIN_ROWS_PER_RANGE = 1024
 SAMPLES_PER_RANGE = 32
 
 
@@ -95,15 +96,15 @@ def order_by(rows: DataFrame, by: Sequence[str], *keys: str) -> OrderedRanges:
     fields = ", ".join(f"{sql} AS k{index}" for index, sql in enumerate([*map(quoted, by), *keys]))
     ranged = rows.selectExpr("*", f"struct({fields}) AS _key", f"0 AS {RANGE}")
     n_rows = rows.count()
-    halvings = _halvings(rows.sparkSession, n_rows)
-    sample = _sorted_sample(ranged.select("_key"), n_rows, SAMPLES_PER_RANGE * 2**halvings)
+    cuts = _cuts(ranged.select("_key"), n_rows, range_count(rows.sparkSession, n_rows))
     keys_type = ArrayType(ranged.schema["_key"].dataType)
-    for step in range(halvings if sample else 0):
+    width = len(cuts) + 1
+    while width > 1:
         # Halve each of the ranges so far at its median: one step of a binary search.
-        ranges = 2**step
-        medians = (sample[(2 * index + 1) * len(sample) // (2 * ranges)] for index in range(ranges))
+        medians = cuts[width // 2 - 1 :: width]
         median = F.from_json(F.lit(f"[{','.join(medians)}]"), keys_type)[F.col(RANGE)]
         ranged = ranged.withColumn(RANGE, 2 * F.col(RANGE) + (F.col("_key") >= median).cast("int"))
+        width //= 2
     return OrderedRanges(ranged.drop("_key"), by, ", ".join(keys))
 
 
@@ -113,22 +114,31 @@ def order_at_random(rows: DataFrame, by: Sequence[str], key: str, seed: int) ->
     Hashes are spread evenly, so their leading bits serve as ranges without any sample.
     """
     draw = f"xxhash64({int(seed)}L, {quoted(key)})"
-    leading_bits = F.expr(f"shiftright({draw}, {64 - _halvings(rows.sparkSession)})")
+    leading_bits = F.expr(f"shiftright({draw}, {65 - range_count(rows.sparkSession).bit_length()})")
     return OrderedRanges(rows.withColumn(RANGE, leading_bits), by, f"{draw}, {quoted(key)}")
 
 
-def _partition(columns: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(map(quoted, columns))}" if columns else ""
+def range_count(spark: SparkSession, n_rows: int | None = None) -> int:
+    """How many ranges to cut ``n_rows`` rows into: a power of two. Unknown rows count as plenty."""
+    wanted = RANGES_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if n_rows is not None:
+        fewest_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS_PER_RANGE)))
+        wanted = max(min(wanted, n_rows / fewest_rows), n_rows / MAX_ROWS_PER_RANGE, 1)
+    return 2 ** math.ceil(math.log2(min(wanted, MAX_RANGES)))
 
 
-def _halvings(spark: SparkSession, n_rows: int = 0) -> int:
-    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    wanted = max(MIN_RANGES, RANGES_PER_PARTITION * partitions, n_rows / ROWS_PER_RANGE)
-    return math.ceil(math.log2(min(wanted, MAX_RANGES)))
+def _partition(columns: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(map(quoted, columns))}" if columns else ""
 
 
-def _sorted_sample(keys: DataFrame, n_rows: int, size: int) -> list[str]:
-    """About ``size`` random sort keys and never over twice as many, in order, as JSON."""
-    drawn = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).limit(2 * size)
-    in_order = drawn.coalesce(1).sortWithinPartitions("_key")
-    return [key for (key,) in in_order.select(F.to_json("_key")).collect()]
+def _cuts(keys: DataFrame, n_rows: int, ranges: int) -> list[str]:
+    """The ``ranges - 1`` sort keys, as JSON, that cut a random sample evenly. Only they are collected."""
+    if ranges == 1:
+        return []
+    size = min(SAMPLES_PER_RANGE * ranges, n_rows)
+    drawn = keys.sample(size / n_rows, seed=0).limit(2 * size)
+    parts = drawn.selectExpr("_key", f"ntile({ranges}) OVER (ORDER BY _key) AS part")
+    firsts = parts.groupBy("part").agg(F.to_json(F.min("_key"))).where("part > 1")
+    cuts = [key for _, key in sorted(firsts.collect())]
+    # A sample with fewer keys than ranges leaves the last ranges empty.
+    return cuts + cuts[-1:] * (ranges - 1 - len(cuts))

@@ -9,6 +9,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ from riskweave.functions.names import quoted
 log = logging.getLogger(__name__)
 
 _scratch_roots: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +44,30 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only while this application runs."""
+    """An unused path for data that lasts as long as the current ``scratch_scope``, or the application."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder of this application's own, which goes away when the application ends."""
     parent = shared_folder(spark)
     if parent not in _scratch_roots:
         _scratch_roots[parent] = filesystem.make_transient_folder(spark, parent, "riskweave-scratch")
-    return f"{_scratch_roots[parent]}/{uuid.uuid4().hex}"
+    return _scratch_roots[parent]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, on leaving, every scratch table made inside.
+
+    A result that must outlive the scope goes to a ``scratch_path`` taken before entering it.
+    """
+    with filesystem.staging_folder(spark, application_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def store(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -59,7 +82,7 @@ def store(frame: DataFrame, path: str, partition_by: str | None = None) -> DataF
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a ``scratch_path``, for a plan that reads it several times."""
     path = path or scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return _scan(frame, path)
 
 

@@ -15,6 +15,8 @@ def spark():
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Even the small tables of the tests are then ranked across several ranges.
+            "spark.riskweave.minRowsPerRange": "2",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

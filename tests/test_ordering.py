@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskweave import workspace
 from riskweave.operators import sampling
-from riskweave.operators.ordering import MIN_RANGES, RANGE, order_at_random, order_by
+from riskweave.operators.ordering import MIN_ROWS_SETTING, RANGE, order_at_random, order_by, range_count
 
 ROWS = 60_000
 VALUES = {
@@ -31,7 +31,23 @@ def test_running_totals_are_exact_and_balanced(spark, value, descending):
         f"w_through = {plain} AND w_before = w_through - w AND w_total = sum(w) OVER (PARTITION BY g) AS ok"
     )
     assert checked.where("ok").count() == ROWS
-    assert ordered.rows.groupBy(RANGE).count().agg(F.max("count")).first()[0] < 2 * ROWS / MIN_RANGES
+    largest = ordered.rows.groupBy(RANGE).count().agg(F.max("count")).first()[0]
+    assert largest < 2 * ROWS / range_count(spark, ROWS) < ROWS / 10
+
+
+def test_only_the_cuts_of_a_small_table_are_collected_however_many_partitions(spark, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", "4000")
+    setting(MIN_ROWS_SETTING, "1024")
+    rows = spark.range(8000)
+    collect, collected = type(rows).collect, []
+
+    def counting_collect(frame):
+        collected.extend(result := collect(frame))
+        return result
+
+    monkeypatch.setattr(type(rows), "collect", counting_collect)
+    assert order_by(rows, [], "id").rows.select(RANGE).distinct().count() == 8
+    assert len(collected) == 7
 
 
 def test_a_selection_returns_exactly_the_wanted_rows(spark):

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 import pytest
 
 from riskweave import filesystem, workspace
-from riskweave.operators.joins import collect_at_most
+from riskweave.operators.joins import broadcast_if_small, collect_at_most
 from riskweave.session import run_together
 
 
@@ -50,3 +50,21 @@ def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert run_together(spark, spark.range(9).count, spark.range(2).count) == [9, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(9).count, lambda: 1 / 0)
+
+
+def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
+    before, result_path = workspace.materialize(spark.range(2)), workspace.scratch_path(spark)
+    with workspace.scratch_scope(spark):
+        inner = workspace.materialize(spark.range(3))
+        (threaded,) = run_together(spark, lambda: workspace.materialize(spark.range(4)))
+        result = workspace.materialize(inner.union(threaded), result_path)
+    assert not any(filesystem.exists(spark, path) for path in inner.inputFiles() + threaded.inputFiles())
+    assert (before.count(), result.count()) == (2, 7)
+
+
+@pytest.mark.parametrize("payload", ["repeat('x', 10000)", "array_repeat('header', 1000)"])
+@pytest.mark.parametrize(("n_rows", "broadcast"), [(0, True), (100, True), (3000, False)])
+def test_a_lookup_is_broadcast_by_its_decoded_size(spark, payload, n_rows, broadcast):
+    lookup = broadcast_if_small(spark.range(n_rows).selectExpr("id", f"{payload} AS payload"))
+    plan = spark.range(10**9).join(lookup, "id")._jdf.queryExecution().executedPlan().toString()
+    assert ("Broadcast" in plan) == broadcast
