@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.names import quoted
 from riskweave.operators.joins import broadcast_if_small, join_groups, local_table
+from riskweave.session import SHUFFLE_PARTITIONS
 
 # The caller's columns travel inside this struct, where no name of theirs can clash with ours.
 ROW = "row"
@@ -84,3 +85,19 @@ def drop_losers(keyed: DataFrame, verdicts: DataFrame) -> DataFrame:
         firsts = join_groups(keyed, repeated, identity, "left_semi").groupBy(*identity)
         single = single.unionByName(firsts.agg(F.min_by(ROW, F.to_json(ROW)).alias(ROW)))
     return single.select(f"{ROW}.*")
+
+
+def with_group_totals(rows: DataFrame, keys: list[str], spread_by: str, **totals: tuple[str, str]) -> DataFrame:
+    """``rows`` with aggregates of their group, like a window but without gathering any group.
+
+    Each total is a function (``min``, ``max`` or ``sum``) and the SQL that it aggregates. Groups
+    are salted by ``spread_by``, and each part that exists meets its own copy of the totals.
+    """
+    n_salts = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    parts = salted.groupBy(*keys, "salt").agg(
+        *(F.expr(f"{function}({sql}) AS {name}") for name, (function, sql) in totals.items())
+    )
+    whole = Window.partitionBy(*keys)
+    combined = {name: F.expr(f"{function}({name})").over(whole) for name, (function, _) in totals.items()}
+    return salted.join(parts.withColumns(combined), [*keys, "salt"]).drop("salt")

@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import workspace
-from riskweave.llm import exact_dedup, frames, packing, sharding, token_files
+from riskweave.llm import (
+    exact_dedup,
+    frames,
+    jaccard_join,
+    licenses,
+    packing,
+    pii,
+    quality,
+    segmentation,
+    sharding,
+    token_files,
+    toxicity,
+)
 from riskweave.llm.tokenizing import vocabulary_path
 
+log = logging.getLogger(__name__)
+
+TOXICITY_THRESHOLD = 0.3
+SURROGATE_KEY_SETTING = "spark.riskweave.surrogateSecret"
+PUBLIC_SURROGATE_KEY = "riskweave"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_FILE_VOCABULARY, TOKEN_FILE_END_ID = "word_bpe_49k.json", 1
 SEQUENCE_VOCABULARY, SEQUENCE_END_ID = "byte_bpe_50k.json", 0
 SEQUENCE_LENGTH = 2048
@@ -19,6 +39,60 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for judging a model, never for training it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Train on those of ``docs`` that the table ``labels`` marks, except the held-out ones."""
+    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
+    return toxicity.fit_toxicity(toxicity.sample_labelled(docs, labels, "toxic"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, the verdict, and whether its label was held out."""
+    docs = read_documents(spark, data_dir)
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int")
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share three quarters of their five-word shingles."""
+    return jaccard_join.find_near_copies(read_documents(spark, data_dir))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Four different SentencePiece segmentations of every document, with their inclusion scores."""
+    model = vocabulary_path(PIECE_MODEL, tokenizer_dir)
+    return segmentation.sample_segmentations(read_documents(spark, data_dir), model)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    return licenses.scan_licenses(read_documents(spark, data_dir))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can test a guess against the surrogates", SURROGATE_KEY_SETTING)
+    return key or PUBLIC_SURROGATE_KEY
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data and secrets, and where they stand."""
+    report = pii.pseudonymise(read_documents(spark, data_dir), surrogate_key(spark)).report
+    return report.withColumn("n_replaced", F.size("spans"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base counts, its distances from its language's norms, and whether it stays."""
+    docs = read_documents(spark, data_dir)
+    return quality.judge_quality(docs, quality.fit_references(docs))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, and whether it is the one that stays."""
     return exact_dedup.find_exact_copies(read_documents(spark, data_dir))
