@@ -26,6 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +34,12 @@ from riskweave import workspace
 from riskweave.llm import arrays, frames, tasks
 from riskweave.llm.string_kernel import KernelMachine
 from riskweave.llm.words import Characters, Memo, Words, strings
+from riskweave.operators.joins import broadcast_if_small
 
 # Characters that stand for letters inside a disguised word, and those letters.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 MIN_SPACED_LETTERS = 4
 SENTENCE_END = r"[.!?]+\s|\n"
-# A longer sentence is split into runs of this many words for training.
-WORDS_PER_SENTENCE = 40
 SENTENCES_PER_TEXT = 5
 # A cue much weaker than its text's best is explained by that one, like a rare word in copies of a toxic text.
 MIN_SHARE_OF_BEST = 0.35
@@ -106,9 +106,12 @@ def fit_toxicity(
         )
         (last_key,) = texts.select("key").orderBy("key").limit(max_rows).agg(F.max("key")).first()
         texts = texts.where(F.col("key") <= F.lit(last_key))
-        schema = "key long, toxic boolean, sentences array<array<string>>"
-        split = workspace.materialize(tasks.map_chunks(texts, _split_sentences, schema))
-        machine = _fit_machine(_toxic_sentences(split), _harmless_words(split), n_landmarks, cost)
+        tallies = tasks.map_chunks(texts, _tally_cues, "cue string, n_toxic long, n_texts long")
+        cues = workspace.materialize(tallies.groupBy("cue").sum().toDF(*tallies.columns))
+        harmless = cues.where("endswith(cue, '>') AND n_texts > n_toxic").selectExpr(
+            "left(cue, length(cue) - 1) AS word", "n_texts - n_toxic AS count"
+        )
+        machine = _fit_machine(_toxic_sentences(texts, cues), harmless, n_landmarks, cost)
 
         describe = partial(_describe, machine=machine)
         rows = tasks.map_batches(texts, describe, "key long, toxic boolean, evidence array<double>").collect()
@@ -125,47 +128,62 @@ def plain_spelling(word: str) -> str:
     if word.isalpha():
         return word
     core = _OUTER_PUNCTUATION.sub("", word)
-    # Numbers and codes are not words in disguise.
-    mostly_letters = 2 * sum(map(str.isalpha, core)) >= len(core)
-    return _NON_LETTERS.sub("", core.translate(LOOKALIKES) if mostly_letters else core)
+    # A number is not a word in disguise.
+    has_letters = sum(map(str.isalpha, core)) >= 2
+    return _NON_LETTERS.sub("", core.translate(LOOKALIKES) if has_letters else core)
+
+
+def _training_spelling(word: str) -> str:
+    return plain_spelling(word) if len(word) <= MAX_TRAINING_WORD_LENGTH else ""
+
+
+def _cues(words: pa.Array) -> pa.Array:
+    """All the words with a mark at their end, followed by all their stems of each length."""
+    stems = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
+    return pa.concat_arrays([pc.binary_join_element_wise(words, ">", ""), *stems])
 
 
-def _split_sentences(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    def sentences(text: str) -> Iterator[list[str]]:
-        for sentence in re.split(SENTENCE_END, text):
-            words = [w for w in map(plain_spelling, sentence.split()) if 0 < len(w) <= MAX_TRAINING_WORD_LENGTH]
-            yield from (words[first : first + WORDS_PER_SENTENCE] for first in range(0, len(words), WORDS_PER_SENTENCE))
+def _tally_cues(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """How many of the texts have each cue, and how many of the toxic ones."""
+    words = Characters.of(strings(chunk["text"])).words()
+    spellings = pa.array(map(_training_spelling, words.vocabulary), pa.string())
+    cues = _cues(spellings).dictionary_encode()
+    real = pc.binary_length(spellings).to_numpy()[words.codes] > 0
+    by_word = cues.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, len(spellings)).astype(np.int64)
+    found = np.sort(by_word[:, words.codes[real]] * len(chunk) + words.owners[real], axis=None)
+    cue, text = np.divmod(found[arrays.run_starts(found)], len(chunk))
+    is_toxic, n_cues = chunk["toxic"].to_numpy(zero_copy_only=False), len(cues.dictionary)
+    counts = {"n_toxic": np.bincount(cue[is_toxic[text]], None, n_cues), "n_texts": np.bincount(cue, None, n_cues)}
+    return pa.record_batch({"cue": cues.dictionary, **counts}).filter(counts["n_texts"] > 0)
 
-    split = pa.array([list(sentences(text)) for text in strings(chunk["text"])], pa.list_(pa.list_(pa.string())))
-    return chunk.select(["key", "toxic"]).append_column("sentences", split)
 
+def _sentence_cues(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    rows = [
+        (key, number, word)
+        for key, text in zip(chunk["key"].to_pylist(), strings(chunk["text"]))
+        for number, sentence in enumerate(re.split(SENTENCE_END, text))
+        for word in set(map(_training_spelling, sentence.split()))
+    ]
+    words = pa.array(rows, pa.struct({"key": pa.int64(), "sentence": pa.int64(), "word": pa.string()}))
+    repeated = pa.RecordBatch.from_struct_array(pa.concat_arrays([words] * (len(STEM_LENGTHS) + 1)))
+    return repeated.append_column("cue", _cues(words.field("word")))
 
-def _toxic_sentences(split: DataFrame) -> DataFrame:
+
+def _toxic_sentences(texts: DataFrame, cues: DataFrame) -> DataFrame:
     """The few sentences that best explain each toxic text's label, each with its offending ``word``.
 
     A word is as suspicious as the strongest of its cues, which are the word itself and its stems.
     A cue's strength is the log likelihood ratio of its share of toxic texts against the overall one.
     """
-    cues = f"array(concat(word, '>'), {', '.join(f'left(word, {length})' for length in STEM_LENGTHS)})"
-    n_toxic, n_texts = split.agg(F.count_if("toxic"), F.count("*")).first()
-    base_rate = (n_toxic + 0.5) / (n_texts + 1)
-    strength = f"a * ln(a / n / {base_rate}) + (n - a) * ln(greatest(n - a, 1) / n / {1 - base_rate})"
-    telling = workspace.materialize(
-        split.selectExpr("toxic", "array_distinct(flatten(sentences)) AS words")
-        .selectExpr("toxic", f"explode(array_distinct(flatten(transform(words, word -> {cues})))) AS cue")
-        .groupBy("cue")
-        .agg(F.count_if("toxic").alias("a"), F.count("*").alias("n"))
-        .where(f"a / n >= {(1 + base_rate) / 2}")
-        .selectExpr("cue", f"{strength} AS strength")
-    )
+    n_toxic, n_texts = texts.agg(F.count_if("toxic"), F.count("*")).first()
+    overall, share = (n_toxic + 0.5) / (n_texts + 1), F.col("n_toxic") / F.col("n_texts")
+    divergence = share * F.ln(share / overall) + F.zeroifnull((1 - share) * F.ln((1 - share) / (1 - overall)))
+    telling = cues.where(share >= (1 + overall) / 2).select("cue", (F.col("n_texts") * divergence).alias("strength"))
     # Among so many cues, chance alone reaches a strength of about the logarithm of their number.
     (bar,) = telling.selectExpr("least(ln(count(*)) + 2, 0.7 * max(strength))").first()
     return (
-        split.where("toxic")
-        .selectExpr("key", "posexplode(sentences) AS (sentence, words)")
-        .selectExpr("key", "sentence", "explode(words) AS word")
-        .selectExpr("*", f"explode({cues}) AS cue")
-        .join(telling.where(F.col("strength") >= F.lit(bar)), "cue")
+        tasks.map_chunks(texts.where("toxic"), _sentence_cues, "key long, sentence long, word string, cue string")
+        .join(broadcast_if_small(telling.where(F.col("strength") >= F.lit(bar))), "cue")
         .groupBy("key", "sentence")
         .agg(F.max(F.struct("strength", "word")).alias("best"))
         .selectExpr(
@@ -179,12 +197,6 @@ def _toxic_sentences(split: DataFrame) -> DataFrame:
     )
 
 
-def _harmless_words(split: DataFrame) -> DataFrame:
-    """Every word of the clean sentences, and the ``count`` of texts that have it."""
-    words = split.where("NOT toxic").selectExpr("explode(array_distinct(flatten(sentences))) AS word")
-    return workspace.materialize(words.groupBy("word").count())
-
-
 def _fit_machine(toxic_sentences: DataFrame, harmless_words: DataFrame, n_landmarks: int, cost: float) -> KernelMachine:
     """Fit against the commonest harmless words, and again with those that the first fit gets most wrong."""
 
