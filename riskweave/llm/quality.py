@@ -61,7 +61,7 @@ class Reference:
 class Limits:
     """The largest distances, from 0 to 1, and the lengths from which each is judged."""
 
-    char_distance: float = 0.2
+    char_distance: float = 0.25
     word_distance: float = 0.3
     min_chars: int = 200
     min_words: int = MIN_WORDS
