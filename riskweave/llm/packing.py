@@ -38,7 +38,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     vocabulary = tokenizing.broadcast_vocabulary(docs.sparkSession, tokenizer_path)
     cut = partial(_cut, vocabulary=vocabulary, capacity=capacity, end_id=end_id)
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return tasks.map_chunks(frames.texts_of(docs), cut, schema)
+    return tasks.map_chunks(frames.texts_of(docs), cut, schema, tokenizing.CHUNK_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int, small_share: float = 0.25, n_groups: int = 512) -> DataFrame:

@@ -44,19 +44,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
-def map_chunks(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to runs of rows whose ``text`` adds up to about ``CHUNK_BYTES``."""
+def map_chunks(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, n_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Apply ``function`` to runs of rows whose ``text`` adds up to about ``n_bytes``."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for chunk in chunks(batch["text"]):
+            for chunk in chunks(batch["text"], n_bytes):
                 yield function(batch[chunk])
 
     return map_batches(rows, run, schema)
 
 
-def chunks(texts: pa.Array) -> list[slice]:
-    """Non-empty runs of whole texts, of about ``CHUNK_BYTES`` each."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Non-empty runs of whole texts, of about ``n_bytes`` each."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
     bounds = [*np.flatnonzero(np.diff(filled, prepend=-1)).tolist(), len(texts)]
     return [slice(first, end) for first, end in zip(bounds, bounds[1:])]

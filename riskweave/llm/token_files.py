@@ -75,6 +75,7 @@ def write_token_files(
         order_by(texts, [], "doc_id").rows,
         partial(_compress, vocabulary=vocabulary, dictionary=dictionary, id_type=id_type, end_id=end_id),
         f"{RANGE} int, doc_id long, n_tokens long, frame binary",
+        tokenizing.CHUNK_BYTES,
     )
     in_order = compressed.repartition(RANGE).sortWithinPartitions(RANGE, "doc_id", "frame")
 

@@ -7,26 +7,31 @@ In DataFrames, a run of ids is one binary value of little-endian unsigned 32-bit
 from __future__ import annotations
 
 import os
-import struct
+import string
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from riskweave.llm import arrays
-from riskweave.llm.words import Memo
 
 TOKEN_ID = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
 # A call to the library costs more than a word does, so words go in together, with a marker after each.
 WORDS_PER_CALL = 256
-MARKER = b" \x7f"
+MARKER = b" Zimbabwe"
+MAX_REMEMBERED_BYTES = 40 << 20
+# Each chunk looks through all remembered words, so chunks are larger than usual.
+CHUNK_BYTES = 4 << 20
 # A vocabulary is used word by word only if that gives the same ids as this awkward text has whole.
-PROBE = " It's  a\ttest , isn't  it \n\n 'll 12 345 ΣΑΣ é ́x 東京 　 ... ?! of the end  "
+PROBE = " It's  a\ttest , isn't  it \n\n 'll 12 345 ΣΑΣ é ́x 東京 　 ... ?! of the.\nEnd, a-b_c (x) end  "
+# A stretch may begin with these. An apostrophe may belong to the word before it.
+SEPARATORS = " \n" + string.punctuation.replace("'", "")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -45,8 +50,9 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Byte-level vocabularies never join a space to the visible character before it. Texts are
-    therefore cut at such spaces, and the library encodes each distinct stretch only once.
+    Byte-level vocabularies never join a space to the visible character before it, nor punctuation
+    to the letter before it. Texts are therefore cut at such places, and the library encodes each
+    distinct stretch only once.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -55,11 +61,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of = Memo(self._encode_new)
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._may_begin = bytes(chr(byte) in SEPARATORS and chr(byte) not in added for byte in range(256))
         self._marker = self._encode_whole(MARKER)
         self._by_word = "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and len(self._marker) > 0
         self._by_word &= np.array_equal(self.encode(pa.array([PROBE]))[0], self._encode_whole(PROBE.encode()))
-        self._ids_of = Memo(self._encode_new)
+        self._known, self._known_ids = self._known[:0], self._known_ids[:0]
 
     @property
     def n_ids(self) -> int:
@@ -71,20 +79,34 @@ class Encoder:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            is_cut[_spaces_after_visible_characters(content)] = True
+            is_cut[_word_ends(content, self._may_begin)] = True
         cuts = np.flatnonzero(is_cut)
         stretches = arrays.to_binary(content, cuts).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(self._ids_of(distinct), pa.large_binary()).take(stretches.indices)
+        encoded = self._ids_of(stretches.dictionary).take(stretches.indices)
         ids, stretch_bounds = arrays.from_binary(encoded, TOKEN_ID)
         bounds = stretch_bounds[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Look the stretches up among those remembered, and encode and remember the others."""
+        found = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        new_ids = pa.array(self._encode_new(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = self._known_ids.take(places)
+        if self._known.nbytes + self._known_ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._known, self._known_ids = distinct, ids
+        return ids
+
     def _encode_new(self, stretches: list[bytes]) -> list[bytes]:
         # Only a stretch that was cut off at both ends encodes the same beside any other.
-        inner = [s for s in stretches if s[:1] == b" " and not s.decode(errors="replace")[-1].isspace()]
+        inner = [s for s in stretches if self._may_begin[s[0]] and not s.decode(errors="replace")[-1].isspace()]
         encoded = {}
         for first in range(0, len(inner) if self._by_word else 0, WORDS_PER_CALL):
             some = inner[first : first + WORDS_PER_CALL]
@@ -107,9 +129,11 @@ def encoder_for(vocabulary: bytes) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _spaces_after_visible_characters(utf8: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(utf8 == ord(" "))
-    one_back, two_back, three_back = (utf8.take(spaces - back, mode="clip") for back in (1, 2, 3))
+def _word_ends(utf8: np.ndarray, may_begin: bytes) -> np.ndarray:
+    """The places of spaces after a visible character, and of punctuation after an ASCII letter."""
+    places = np.flatnonzero(np.frombuffer(utf8.tobytes().translate(may_begin), bool))
+    one_back, two_back, three_back = (utf8.take(places - back, mode="clip") for back in (1, 2, 3))
     # Beyond ASCII, white space has two bytes that begin with C2, or three that begin with E1 to E3.
-    may_follow_space = (one_back <= ord(" ")) | (two_back == 0xC2) | ((three_back >= 0xE1) & (three_back <= 0xE3))
-    return spaces[~may_follow_space]
+    after_visible = (one_back > ord(" ")) & (two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
+    after_letter = ((one_back | 0x20) >= ord("a")) & ((one_back | 0x20) <= ord("z"))
+    return places[after_letter | (after_visible & (utf8[places] == ord(" ")))]

@@ -14,7 +14,7 @@ from riskweave.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
 WORD_BPE = "word_bpe_49k.json"
-AWKWARD = [*"  \t\n\r'sa1.Σé\x7f\x1c\x85 ́  ’　東", "'ll", "<|endoftext|>", "İ"]
+AWKWARD = [*"  \t\n\r'sa1.Σé\x7f\x1c\x85 ́  ’　東", "'ll", "<|endoftext|>", "İ", "|", " Zimbabwe"]
 
 
 @cache
