@@ -23,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,7 +160,7 @@ class _Measures:
         self.texts = strings(chunk["text"])
         characters = Characters.of(self.texts)
         self.words = characters.words()
-        self.terms = [word.lower().strip(SENTENCE_PUNCTUATION) for word in self.words.vocabulary]
+        self.terms = pc.utf8_trim(pc.utf8_lower(pa.array(self.words.vocabulary, pa.string())), SENTENCE_PUNCTUATION)
         self.class_counts = self.histograms(
             arrays.owners_of(characters.bounds), characters.classes(character_class), len(CHARACTER_CLASSES)
         )
@@ -172,9 +173,9 @@ class _Measures:
         return np.bincount(owners * n_bins + bins, minlength=len(self.texts) * n_bins).reshape(-1, n_bins)
 
     def word_counts(self, reference: Reference) -> np.ndarray:
-        places = {word: place for place, word in enumerate(reference.common_words)}
-        bins = np.array([places.get(term, len(places)) for term in self.terms], np.intp)
-        return self.histograms(self.words.owners, bins[self.words.codes], len(places) + 1)
+        n_common = len(reference.common_words)
+        bins = pc.index_in(self.terms, pa.array(reference.common_words, pa.string())).fill_null(n_common)
+        return self.histograms(self.words.owners, bins.to_numpy()[self.words.codes], n_common + 1)
 
 
 def _is_repeated(words: Words) -> np.ndarray:
@@ -202,7 +203,7 @@ def _tally(chunk: pa.RecordBatch) -> pa.RecordBatch:
     counts, n_classes = measures.class_counts[passed], len(CHARACTER_CLASSES)
     per_mille = np.rint(1000 * counts / counts.sum(axis=1, keepdims=True)).astype(np.int64)
 
-    terms = pa.array([term * (len(term) <= MAX_COMMON_WORD_LENGTH) for term in measures.terms], pa.string())
+    terms = pc.if_else(pc.greater(pc.utf8_length(measures.terms), MAX_COMMON_WORD_LENGTH), "", measures.terms)
     terms, words = terms.dictionary_encode(), measures.words
     keys = lang_codes[words.owners] << 32 | terms.indices.to_numpy()[words.codes]
     keys, occurrences = np.unique(keys[~measures.base_failed[words.owners]], return_counts=True)

@@ -2,42 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-import riskweave
-from riskweave import filesystem, workspace
+from riskweave.executors import ship_library
 
 # Work arrays take some tens of bytes per character, so texts are handled this many bytes at a time.
 CHUNK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that it need not be installed on them."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, archive = Path(riskweave.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
-        for module in package.rglob("*.py"):
-            files.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{workspace.application_folder(spark)}/riskweave-{uuid.uuid4().hex}.zip"
-    filesystem.publish_bytes(spark, path, archive.getvalue())
-    context.addPyFile(filesystem.qualified(spark, path))
-    _supplied_applications.add(context.applicationId)
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     ship_library(rows.sparkSession)
