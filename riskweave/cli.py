@@ -35,6 +35,7 @@ FOLDER_HELP = {
     "data": "folder of the loan tables",
     "scores": "Parquet table or CSV file with scorecard, sk_id_curr and p",
     "scorer": "folder of the saved scorer",
+    "saved-run": "output folder of an earlier run",
     "calibrators": "folder of the saved calibrators",
     "deliveries": "folder with one subfolder of CSV files per feed",
     "output": "output folder",
@@ -74,6 +75,16 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     models.score_new_applicants(spark, args.scorer, args.data, args.output)
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write how much each feature raises or lowers every new applicant's score."""
+    models.explain_new_applicants(spark, args.scorer, args.data, args.output)
+
+
+def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score later applicants with the fold models and the calibrator of an earlier run."""
+    runs.score_with_saved_run(spark, args.saved_run, args.processed, args.output, args.raw)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write every evaluation report for existing scores."""
     app_train, app_test = read_tables(spark, args.data, APPLICATIONS).values()
@@ -101,6 +112,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return deliveries.load_csv_feeds(spark, args.deliveries, args.output)
 
 
+def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn the CSV files of the eight loan tables into typed Parquet tables."""
+    return deliveries.load_loan_tables(spark, args.processed, args.output, args.raw)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskweave")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -111,7 +127,7 @@ def build_parser() -> argparse.ArgumentParser:
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, help=FOLDER_HELP[folder])
         if command in (run, holdout, train):
-            options.add_argument("--quick", action="store_true", help="grow at most 20 small trees")
+            options.add_argument("--quick", action="store_true", help="take larger steps with smaller trees")
         if command in (features, train):
             options.add_argument("--feature-set", choices=FEATURE_SETS, default="v3")
         return options
@@ -123,11 +139,14 @@ def build_parser() -> argparse.ArgumentParser:
     add(features, "data", "output")
     add(train, "data", "scorer")
     add(score, "scorer", "data", "output")
+    add(explain, "scorer", "data", "output")
+    add(rescore, "saved-run", "processed", "raw", "output")
     add(report, "scores", "data", "output")
     add(calibrate, "scores", "calibrators", "output")
     add(validate, "output")
     add(audit, "data")
     add(load, "deliveries", "output")
+    add(convert, "processed", "raw", "output")
     return parser
 
 

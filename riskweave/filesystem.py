@@ -54,11 +54,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes away when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -82,10 +77,15 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Make ``draft`` the output at ``path``. What was there before is kept under ``REPLACED``."""
+    retire(spark, path)
+    _move(spark, draft, path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Keep the output at ``path``, if there is one, under ``REPLACED`` instead."""
     parent, name = posixpath.split(path)
     if exists(spark, path):
         _move(spark, path, posixpath.join(parent, REPLACED, uuid.uuid4().hex, name))
-    _move(spark, draft, path)
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """SQL expressions that split delivered CSV lines and convert their fields.
 
-Commas separate, double quotes enclose, doubled quotes escape, and no field spans lines. The
-patterns use possessive quantifiers, so that long fields neither backtrack nor exhaust the stack.
+Commas separate. A double quote encloses only from the start of a field, and is plain text elsewhere;
+doubled quotes inside an enclosure stand for one. The patterns use possessive quantifiers, so that
+long fields neither backtrack nor exhaust the stack.
 """
 
 from __future__ import annotations
@@ -19,19 +20,32 @@ TOOL_MISSING_TOKENS = ("-NaN", "-nan", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "
 # One bit per inferable type, narrowest first.
 TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
-_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|(?!"))([^,]*+)'
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def is_closed(line: str) -> str:
+    """Whether the line ends outside quotes."""
+    return rf"{line} RLIKE r'\A(?:{_FIELD},)*+{_FIELD}\z'"
+
+
 def split_fields(line: str) -> str:
     """The array of a line's unquoted fields; empty for an empty line, null if a quote is never closed."""
-    quotes = f"""length({line}) - length(replace({line}, '"'))"""
-    unquoted = """IF(f LIKE '"%"', replace(substring(f, 2, length(f) - 2), '""', '"'), f)"""
-    enclosed = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), f -> {unquoted})"
+    enclosed, plain = (f"regexp_extract_all({line} || ',', r'{_FIELD},', {group})" for group in (1, 2))
+    fields = f"""zip_with({enclosed}, {plain}, (inside, after) -> replace(inside, '""', '"') || after)"""
     return (
         f"""CASE WHEN {line} = '' THEN array() WHEN NOT contains({line}, '"') THEN split({line}, ',')"""
-        f" WHEN ({quotes}) % 2 = 0 THEN {enclosed} END"
+        f" WHEN {is_closed(line)} THEN {fields} END"
+    )
+
+
+def count_fields(line: str) -> str:
+    """The number of fields of a non-empty line, without splitting it; null if a quote is never closed."""
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return (
+        f"""CASE WHEN NOT contains({line}, '"') THEN {commas} + 1"""
+        f" WHEN {is_closed(line)} THEN regexp_count({line} || ',', r'{_FIELD},') END"
     )
 
 

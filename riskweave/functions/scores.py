@@ -47,23 +47,43 @@ def probability_bin(bins: int = ECE_BINS) -> Column:
     return F.expr(f"IF(p >= 0 AND p <= 1, int(least({exact}, {bins - 1})), NULL)")
 
 
+def accuracy_terms(bins: int = ECE_BINS) -> dict[str, str]:
+    """What each row adds to the sums behind the accuracy metrics. Rows also need ``p_bin``."""
+    clipped = f"least(greatest(p, {LOG_LOSS_CLIP!r}D), {1 - LOG_LOSS_CLIP!r}D)"
+    return {
+        "_pos": "pos",
+        "_neg": "neg",
+        "_outside": "IF(p_bin IS NULL, pos + neg, 0)",
+        "_score": "(pos + neg) * p",
+        "_squared_error": "IF(pos > 0, pos * (1 - p) * (1 - p), 0) + IF(neg > 0, neg * p * p, 0)",
+        "_log_likelihood": f"pos * ln({clipped}) + neg * ln(1 - {clipped})",
+        **{f"_gap_{index}": f"IF(p_bin = {index}, pos - (pos + neg) * p, 0D)" for index in range(bins)},
+    }
+
+
 def accuracy_aggregates(bins: int = ECE_BINS) -> list[Column]:
     """Metrics that need no ordering. Rows also need ``p_bin`` from ``probability_bin``."""
-    n = "sum(pos + neg)"
-    clipped = f"least(greatest(p, {LOG_LOSS_CLIP!r}D), {1 - LOG_LOSS_CLIP!r}D)"
-    bin_gaps = " + ".join(
-        f"abs(sum(IF(p_bin = {index}, pos - (pos + neg) * p, 0D)))" for index in range(bins)
-    )
+    return _accuracy({name: f"sum({sql})" for name, sql in accuracy_terms(bins).items()})
+
+
+def accuracy_of_sums(bins: int = ECE_BINS) -> list[Column]:
+    """The same metrics, of a row that holds the sums of the ``accuracy_terms``."""
+    return _accuracy({name: name for name in accuracy_terms(bins)})
+
+
+def _accuracy(sums: dict[str, str]) -> list[Column]:
+    n = f"({sums['_pos']} + {sums['_neg']})"
+    gaps = " + ".join(f"abs({total})" for name, total in sums.items() if name.startswith("_gap_"))
     return _named(
         n=n,
-        n_pos="sum(pos)",
-        n_neg="sum(neg)",
-        n_outside="sum(IF(p_bin IS NULL, pos + neg, 0))",
-        target_rate=f"sum(pos) / {n}",
-        mean_pred=f"sum((pos + neg) * p) / {n}",
-        brier=f"sum(IF(pos > 0, pos * (1 - p) * (1 - p), 0) + IF(neg > 0, neg * p * p, 0)) / {n}",
-        logloss=f"-sum(pos * ln({clipped}) + neg * ln(1 - {clipped})) / {n}",
-        ece=f"({bin_gaps}) / {n}",
+        n_pos=sums["_pos"],
+        n_neg=sums["_neg"],
+        n_outside=sums["_outside"],
+        target_rate=f"{sums['_pos']} / {n}",
+        mean_pred=f"{sums['_score']} / {n}",
+        brier=f"{sums['_squared_error']} / {n}",
+        logloss=f"-{sums['_log_likelihood']} / {n}",
+        ece=f"({gaps}) / {n}",
     )
 
 

@@ -1,40 +1,55 @@
-"""Boosted-tree default models on MLlib, with missing values and early stopping on AUC."""
+"""Boosted-tree default models, with missing values, penalties and early stopping on AUC.
+
+Every row carries its margin so far, and training goes on from there in blocks of trees. MLlib finds
+a block's splits, by regression on the Newton step that each row asks for. One aggregation by leaf
+then sets each tree's penalised values, and only the new trees are validated. No tree is grown or
+evaluated twice.
+"""
 
 from __future__ import annotations
 
-import json
 import math
-import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
-import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import filesystem, workspace
+from riskweave.executors import ship_library
+from riskweave.modeling.binning import Bins, to_arrow, to_numpy
+from riskweave.modeling.forest import NODE_SCHEMA, Forest, Node
 from riskweave.operators.joins import collect_at_most, local_table
 from riskweave.operators.matrix import FEATURES, Matrix
-from riskweave.operators.metrics import evaluate
 from riskweave.operators.sampling import SEED
 from riskweave.schema import APPLICANT, TARGET
 
-# MLlib has no missing values. This lies below every single-precision number, so a tree can always
-# split the missing rows off.
-MISSING = -1e40
-
 _CARD = "model_card.json"
-# The intercept is fitted on log odds within this limit, counted in this many steps per unit.
-_LOG_ODDS_LIMIT = 20
-_LOG_ODDS_STEPS = 500
+# The splits of a block are found at the margins of its start, so its rates add up to no more than this.
+_RATE_PER_BLOCK = 2.0
+_MAX_TREES_PER_BLOCK = 50
+# MLlib looks for cut points among the square of this many rows, so that it sees even a rare bin.
+_MIN_MLLIB_BINS = 128
+# Derivatives are summed as whole multiples of this, so that the order of the sum changes nothing.
+_QUANTUM = 2.0**-36
+_LEAST_PROBABILITY = 1e-9
+_SLICES_PER_UNIT = 4096
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. They grow level by level, to the depth that gives ``leaves`` leaves."""
+    """How trees are grown. They grow level by level, to the depth that gives ``leaves`` leaves.
+
+    Bin edges come from at most ``bin_sample_rows`` fitting rows; the trees see all of them.
+    Training takes one partition for every ``partition_bytes`` of its rows, on any cluster.
+    """
 
     learning_rate: float = 0.03
     leaves: int = 64
@@ -42,9 +57,13 @@ class BoostingSettings:
     row_sample: float = 0.8
     column_sample: float = 0.8
     bins: int = 255
+    l1: float = 0.0
+    l2: float = 0.0
     max_rounds: int = 12_000
     patience: int = 200
     seed: int = SEED
+    bin_sample_rows: int = 50_000
+    partition_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
         if self.leaves < 2 or self.max_rounds < 1 or self.patience < 1:
@@ -53,166 +72,152 @@ class BoostingSettings:
 
 # The defaults: many small steps.
 THOROUGH = BoostingSettings()
-THOROUGH_WEIGHTED = BoostingSettings(learning_rate=0.02, row_sample=1.0, patience=300)
-# A few large steps. Every tree level is a pass over the data, and this takes at most 60 of them.
-QUICK = BoostingSettings(learning_rate=0.4, leaves=8, bins=32, max_rounds=20, patience=10)
-# Balanced classes make the gradients about four times as steep, so the steps are shorter.
-QUICK_WEIGHTED = replace(QUICK, learning_rate=0.12, row_sample=1.0)
-
-
-def to_vectors(packed: DataFrame) -> DataFrame:
-    """A packed matrix with its features as an MLlib vector."""
-    filled = F.expr(f"transform({FEATURES}, cell -> coalesce(DOUBLE(cell), {MISSING!r}D))")
-    return packed.withColumn(FEATURES, array_to_vector(filled))
-
-
-def training_rows(matrix: Matrix, assignment: DataFrame) -> DataFrame:
-    """The vectors of the applicants in a stored ``assignment``, with its columns, checkpointed.
-
-    Their layout depends only on the data, so the same data gives the same model on any cluster.
-    Every partition ships a full set of histograms per tree level, so the number of partitions
-    grows with the square root of the cells, until each holds as many as fit well in a task.
-    """
-    cells = assignment.count() * len(matrix.names)
-    if not cells:
-        raise ValueError("a model needs labelled applicants and at least one feature")
-    partitions = max(2, math.ceil(math.sqrt(cells / 1e6)), math.ceil(cells / 1e8))
-    labelled = matrix.where(F.col(TARGET).isNotNull()).packed().select(APPLICANT, FEATURES)
-    assignment, labelled = (side.repartition(partitions, APPLICANT) for side in (assignment, labelled))
-    rows = assignment.join(labelled.hint("merge"), APPLICANT).sortWithinPartitions(APPLICANT)
-    return workspace.checkpoint(to_vectors(rows))
+THOROUGH_WEIGHTED = BoostingSettings(learning_rate=0.02, row_sample=1.0, l1=0.1, l2=0.1, patience=300)
+# Larger steps with smaller trees and less patience. Only patience ends these runs too.
+_HURRY = {"learning_rate": 0.2, "leaves": 8, "bins": 32, "patience": 10, "partition_bytes": 32 << 20}
+QUICK = replace(THOROUGH, **_HURRY)
+QUICK_WEIGHTED = replace(THOROUGH_WEIGHTED, **_HURRY)
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     """The trees up to the best validation AUC, with the AUC after each tree that was tried.
 
-    ``intercept`` is added to the trees' log odds.
+    ``base`` is the log odds before the first tree.
     """
 
-    trees: GBTClassificationModel
-    intercept: float
+    nodes: Sequence[Node]
+    base: float
     features: Sequence[str]
     settings: BoostingSettings
     valid_aucs: Sequence[float]
 
     @property
     def n_trees(self) -> int:
-        return self.trees.getNumTrees
+        return self.nodes[-1].tree
 
     @property
     def valid_auc(self) -> float | None:
-        """None if the validation rows lacked a class, in which case all trees were kept."""
+        """None if the validation rows lacked a class, in which case one block of trees was kept."""
         return max(self.valid_aucs, default=None)
 
+    @property
+    def mean_log_odds(self) -> float:
+        """The mean over the fitting rows, from which ``with_contributions`` leads to a row's own."""
+        return self.base + self._forest.mean_log_odds
+
     def score(self, matrix: Matrix) -> DataFrame:
         """The matrix's keys and ``p``, the probability of default. Features bind by name."""
-        return self.score_vectors(to_vectors(matrix.select(self.features).packed())).drop(FEATURES)
+        return self.with_score(matrix.select(self.features).packed()).drop(FEATURES)
 
-    def score_vectors(self, vectors: DataFrame, name: str = "p") -> DataFrame:
-        probability = F.expr(f"1 / (1 + exp(-{name} - ({self.intercept!r}D)))")
-        return _with_log_odds(self.trees, vectors, name).withColumn(name, probability)
+    def with_score(self, packed: DataFrame, name: str = "p") -> DataFrame:
+        """Add the probability of default to rows whose packed features are the model's."""
+        forest, width = self._shared_forest(packed.sparkSession), len(self.features)
+
+        def log_odds(features: pa.Array) -> pa.Array:
+            return pa.array(forest.value.log_odds(to_numpy(features, width)))
+
+        return packed.withColumn(name, 1 / (1 + F.exp(-self.base - F.arrow_udf(log_odds, "double")(FEATURES))))
+
+    def with_contributions(self, packed: DataFrame, name: str = "contributions") -> DataFrame:
+        """Add the array of every feature's contribution to the row's log odds."""
+        forest, width = self._shared_forest(packed.sparkSession), len(self.features)
+
+        def contributions(features: pa.Array) -> pa.Array:
+            return to_arrow(forest.value.contributions(to_numpy(features, width)))
+
+        return packed.withColumn(name, F.arrow_udf(contributions, "array<double>")(FEATURES))
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        return local_table(spark, self.nodes, NODE_SCHEMA)
 
     def split_counts(self, spark: SparkSession) -> DataFrame:
         """Every feature's ``importance``, the number of splits on it, and its ``position`` by that."""
-        splits = Counter(map(int, re.findall(r"If \(feature (\d+)", self.trees.toDebugString)))
-        ranked = sorted((-splits[index], name) for index, name in enumerate(self.features))
-        rows = [
-            (position, name, -negated, splits.total())
-            for position, (negated, name) in enumerate(ranked, start=1)
-        ]
-        schema = "position int, feature string, importance bigint, total_splits bigint"
-        return local_table(spark, rows, schema)
+        splits = Counter(node.feature for node in self.nodes if node.feature is not None)
+        ranked = sorted(self.features, key=lambda name: (-splits[name], name))
+        rows = [(position, name, splits[name], splits.total()) for position, name in enumerate(ranked, start=1)]
+        return local_table(spark, rows, "position int, feature string, importance bigint, total_splits bigint")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write an ordinary MLlib model, and beside it the intercept, features and settings as JSON."""
+        """Write the node table as Parquet, and beside it the base, features and settings as JSON."""
         card = {
-            "intercept": self.intercept,
+            "base": self.base,
             "features": list(self.features),
             "settings": asdict(self.settings),
             "valid_aucs": list(self.valid_aucs),
         }
         with filesystem.publishing(spark, path) as draft:
-            self.trees.save(draft)
+            self.node_table(spark).coalesce(1).write.parquet(f"{draft}/nodes")
             filesystem.publish_json(spark, f"{draft}/{_CARD}", card)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         card = filesystem.read_json(spark, f"{path}/{_CARD}")
-        card["settings"] = BoostingSettings(**card["settings"])
-        return cls(GBTClassificationModel.load(path), **card)
-
+        settings = card["settings"] = BoostingSettings(**card["settings"])
+        table = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
+        rows = collect_at_most(table, 2 * settings.leaves * settings.max_rounds, "nodes")
+        if not rows:
+            raise ValueError(f"the model at {path} has no trees")
+        return cls(sorted(Node(*row) for row in rows), **card)
 
-def fit_boosted(
-    train: DataFrame,
-    validation: DataFrame,
-    features: Sequence[str],
-    settings: BoostingSettings = THOROUGH,
-    weight: str | None = None,
-) -> BoostedModel:
-    """Fit on ``train`` until ``patience`` trees have not raised the exact AUC on ``validation``."""
-    estimator = GBTClassifier(
-        labelCol=TARGET,
-        stepSize=settings.learning_rate,
-        maxDepth=int(math.log2(settings.leaves)),
-        minInstancesPerNode=settings.min_rows_per_leaf,
-        subsamplingRate=settings.row_sample,
-        featureSubsetStrategy=str(float(settings.column_sample)),
-        maxBins=settings.bins,
-        seed=settings.seed,
-    )
-    if weight:
-        estimator.setWeightCol(weight)
-    trees, aucs = _grow_until_no_gain(estimator, train, validation, settings)
-    return BoostedModel(trees, _intercept(trees, train, weight), features, settings, aucs)
+    @cached_property
+    def _forest(self) -> Forest:
+        return Forest(self.nodes, self.features)
 
+    def _shared_forest(self, spark: SparkSession) -> Broadcast[Forest]:
+        """The settings bound its size: under two nodes for each leaf of each round."""
+        ship_library(spark)
+        return spark.sparkContext.broadcast(self._forest)
 
-def _grow_until_no_gain(
-    estimator: GBTClassifier, train: DataFrame, validation: DataFrame, settings: BoostingSettings
-) -> tuple[GBTClassificationModel, list[float]]:
-    """The trees to keep, and the validation AUCs up to the stop.
 
-    MLlib can neither stop on AUC nor continue a model. So it grows a budget of trees, and the
-    budget is doubled until the stopping rule is met within it. The trees are the same each time,
-    and the repeated work is less than the last fit.
-    """
-    budget = settings.patience
-    while True:
-        budget = min(2 * budget, settings.max_rounds)
-        grown = estimator.setMaxIter(budget).fit(train)
-        aucs = auc_by_tree(grown, validation)
-        if not aucs:
-            return grown, []
-        best, last = stopping_point(aucs, settings.patience)
-        if last - best >= settings.patience or budget == settings.max_rounds:
-            return _first_trees(train.sparkSession, grown, best), aucs[:last]
+def partition_count(n_rows: int, n_features: int, settings: BoostingSettings) -> int:
+    """A row costs a double for each feature, and about 200 bytes besides."""
+    return max(1, math.ceil(n_rows * (8 * n_features + 200) / settings.partition_bytes))
 
 
-def _with_log_odds(trees: GBTClassificationModel, vectors: DataFrame, name: str) -> DataFrame:
-    log_odds = 2 * vector_to_array("rawPrediction")[1]
-    return trees.transform(vectors).select(*vectors.columns, log_odds.alias(name))
+def training_rows(matrix: Matrix, assignment: DataFrame, settings: BoostingSettings) -> DataFrame:
+    """The packed features of the applicants in a stored ``assignment``, with its columns, checkpointed.
 
+    Their layout depends only on the data and the settings, so these give the same model on any cluster.
+    """
+    n_rows = assignment.count()
+    if not n_rows or not matrix.names:
+        raise ValueError("a model needs labelled applicants and at least one feature")
+    partitions = partition_count(n_rows, len(matrix.names), settings)
+    labelled = matrix.where(F.col(TARGET).isNotNull()).packed().select(APPLICANT, FEATURES)
+    rows = assignment.join(labelled.hint("merge"), APPLICANT)
+    return workspace.checkpoint(rows.repartition(partitions, APPLICANT).sortWithinPartitions(APPLICANT))
 
-def _intercept(trees: GBTClassificationModel, train: DataFrame, weight: str | None) -> float:
-    """The shift of the log odds at which the mean score equals the default rate of ``train``.
 
-    MLlib starts from even odds rather than from that rate, so a model that stops early would
-    otherwise overstate a rare event.
-    """
-    clamped = f"least(greatest(log_odds, {-_LOG_ODDS_LIMIT}), {_LOG_ODDS_LIMIT})"
-    histogram = (
-        _with_log_odds(trees, train, "log_odds")
-        .groupBy(F.expr(f"rint({clamped} * {_LOG_ODDS_STEPS}) / {_LOG_ODDS_STEPS}"))
-        .agg(F.expr(f"sum({weight or 1})"), F.expr(f"sum({weight or 1} * {TARGET})"))
-    )
-    bins = collect_at_most(histogram, 2 * _LOG_ODDS_LIMIT * _LOG_ODDS_STEPS + 1, "bins of log odds")
-    log_odds, weights, defaults = np.array(sorted(bins), float).T
-    low, high = -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT
-    while high - low > 1e-9:
-        shift = (low + high) / 2
-        too_high = np.sum(weights / (1 + np.exp(-log_odds - shift))) > defaults.sum()
-        low, high = (low, shift) if too_high else (shift, high)
-    return (low + high) / 2
+def fit_boosted(
+    rows: DataFrame,
+    held_out: Column,
+    features: Sequence[str],
+    settings: BoostingSettings = THOROUGH,
+    weight: Column | float = 1.0,
+) -> BoostedModel:
+    """Fit on ``training_rows`` until ``patience`` trees have not raised the exact AUC of those held out."""
+    rows = rows.select(APPLICANT, TARGET, held_out.alias("held_out"), F.lit(weight).alias("weight"), FEATURES)
+    base, bins = _starting_point(rows.where("NOT held_out"), len(features), settings)
+    state = workspace.checkpoint(bins.transform(rows.drop(APPLICANT), "bins").withColumn("margin", F.lit(base)))
+    per_block = min(math.ceil(_RATE_PER_BLOCK / settings.learning_rate), settings.patience, _MAX_TREES_PER_BLOCK)
+
+    trees: list[list[Node]] = []
+    aucs: list[float] = []
+    while True:
+        grown, state = _grow_block(state, len(trees), min(per_block, settings.max_rounds - len(trees)), settings)
+        margins = ["margin"]
+        for index, tree in enumerate(grown.trees):
+            splits = list(_splits(tree._java_obj.rootNode(), Node(len(trees) + 1, 1), bins, features))
+            trees.append(_with_values(splits, _leaf_sums(state, index, margins[-1]), settings))
+            values = ", ".join(f"{node.leaf_value!r}D" for node in trees[-1] if node.feature is None)
+            margins.append(f"margin_{index}")
+            state = state.selectExpr("*", f"{margins[-2]} + array({values})[leaves[{index}]] AS {margins[-1]}")
+        aucs += _validation_aucs(state, margins[1:])
+        best, last = stopping_point(aucs, settings.patience) if aucs else (len(trees), 0)
+        if not aucs or last - best >= settings.patience or len(trees) == settings.max_rounds:
+            return BoostedModel([node for tree in trees[:best] for node in tree], base, features, settings, aucs[:last])
+        state = state.selectExpr(TARGET, "held_out", "weight", "bins", f"{margins[-1]} AS margin")
 
 
 def stopping_point(aucs: Sequence[float], patience: int) -> tuple[int, int]:
@@ -226,34 +231,125 @@ def stopping_point(aucs: Sequence[float], patience: int) -> tuple[int, int]:
     return best, len(aucs)
 
 
-def auc_by_tree(model: GBTClassificationModel, validation: DataFrame) -> list[float]:
-    """The exact AUC of the first 1, 2, ... trees; empty unless both classes occur.
+def _exact_sum(term: str) -> Column:
+    return F.expr(f"double(sum(CAST(bigint(rint(({term}) / {_QUANTUM!r}D)) AS DECIMAL(20)))) * {_QUANTUM!r}D")
+
+
+def _starting_point(fitting: DataFrame, width: int, settings: BoostingSettings) -> tuple[float, Bins]:
+    """The log odds of the weighted default rate, and the bins."""
+    n_rows, total, defaults = fitting.agg(F.count("*"), _exact_sum("weight"), _exact_sum(f"weight * {TARGET}")).first()
+    if not n_rows:
+        raise ValueError("a model needs labelled applicants that are not held out")
+    rate = min(max(defaults / total, _LEAST_PROBABILITY), 1 - _LEAST_PROBABILITY)
+    if n_rows > settings.bin_sample_rows:
+        draw = F.pmod(F.xxhash64(APPLICANT), F.lit(n_rows))
+        fitting = fitting.where(draw < settings.bin_sample_rows).orderBy(draw, APPLICANT).limit(settings.bin_sample_rows)
+    sample = fitting.select(FEATURES).toArrow()[FEATURES].combine_chunks()
+    return math.log(rate / (1 - rate)), Bins.fit(to_numpy(sample, width), settings.bins)
+
 
-    Each row passes through the trees once, and its margins are the running sum of its leaves.
+def _grow_block(
+    state: DataFrame, n_grown: int, n_trees: int, settings: BoostingSettings
+) -> tuple[GBTRegressionModel, DataFrame]:
+    """The next trees' splits, and the rows with their ``leaves`` in those trees, checkpointed.
+
+    Least squares on the Newton steps, weighted by curvature, has the log loss's second-order gain.
+    """
+    estimator = GBTRegressor(
+        featuresCol="vector",
+        labelCol="step",
+        weightCol="curvature",
+        leafCol="leaves",
+        predictionCol="",
+        maxIter=n_trees,
+        stepSize=settings.learning_rate,
+        maxDepth=int(math.log2(settings.leaves)),
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        subsamplingRate=settings.row_sample,
+        featureSubsetStrategy=str(float(settings.column_sample)),
+        maxBins=max(settings.bins + 2, _MIN_MLLIB_BINS),
+        seed=settings.seed + n_grown,
+    )
+    vectors = state.withColumn("vector", array_to_vector("bins")).persist()
+    try:
+        fitting = vectors.where("NOT held_out").selectExpr(
+            "vector",
+            "1 / (1 + exp(-margin)) AS q",
+            f"greatest(q * (1 - q), {_LEAST_PROBABILITY}D) AS variance",
+            f"({TARGET} - q) / variance AS step",
+            "weight * variance AS curvature",
+        )
+        grown = estimator.fit(fitting)
+        leaves = vector_to_array("leaves").cast("array<int>").alias("leaves")
+        return grown, workspace.checkpoint(grown.transform(vectors).select(*state.columns, leaves))
+    finally:
+        vectors.unpersist()
+
+
+def _splits(grown: JavaObject, at: Node, bins: Bins, features: Sequence[str]) -> Iterator[Node]:
+    """An MLlib subtree in preorder, which is also how MLlib numbers leaves. PySpark doesn't wrap nodes."""
+    if grown.getClass().getSimpleName() == "LeafNode":
+        yield at
+        return
+    split = grown.split()
+    column, last_left_bin = split.featureIndex(), int(split.threshold())
+    left = list(_splits(grown.leftChild(), at._replace(node=at.node + 1), bins, features))
+    right = at._replace(node=at.node + 1 + len(left))
+    threshold = float(bins.upper_edges[column][last_left_bin - 1])
+    yield at._replace(feature=features[column], threshold=threshold, left_node=at.node + 1, right_node=right.node)
+    yield from left
+    yield from _splits(grown.rightChild(), right, bins, features)
+
+
+def _leaf_sums(state: DataFrame, index: int, margin: str) -> dict[int, tuple[int, float, float]]:
+    """The count, gradient and curvature of the fitting rows in each leaf of the block's tree ``index``."""
+    rows = state.where("NOT held_out").selectExpr("*", f"1 / (1 + exp(-{margin})) AS q")
+    sums = rows.groupBy(F.col("leaves")[index]).agg(
+        F.count("*"), _exact_sum(f"weight * (q - {TARGET})"), _exact_sum("weight * q * (1 - q)")
+    )
+    return {row[0]: tuple(row[1:]) for row in sums.collect()}
+
+
+def _with_values(
+    splits: list[Node], leaf_sums: dict[int, tuple[int, float, float]], settings: BoostingSettings
+) -> list[Node]:
+    """Give every node its sums, and every leaf its Newton step under the L1 and L2 penalties."""
+    nodes = {}
+    for number, leaf in enumerate(node for node in splits if node.feature is None):
+        n_rows, grad, hess = leaf_sums.get(number, (0, 0.0, 0.0))
+        pull = math.copysign(max(abs(grad) - settings.l1, 0), grad)
+        value = -settings.learning_rate * pull / (hess + settings.l2) if hess + settings.l2 else 0.0
+        nodes[leaf.node] = leaf._replace(n_rows=n_rows, grad=grad, hess=hess, leaf_value=value)
+    for node in reversed(splits):
+        if node.feature is not None:
+            left, right = nodes[node.left_node], nodes[node.right_node]
+            sums = {name: getattr(left, name) + getattr(right, name) for name in ("n_rows", "grad", "hess")}
+            nodes[node.node] = node._replace(**sums)
+    return sorted(nodes.values())
+
+
+def _validation_aucs(state: DataFrame, margins: Sequence[str]) -> list[float]:
+    """The exact AUC of each margin among the held-out rows; empty unless both classes occur.
+
+    Log odds have a known scale, so narrow slices of it serve as the ranges in which they are sorted.
+    Correctly ranked pairs are counted within each slice, and then between the slices.
     """
-    descriptions = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for weight, description in zip(model.treeWeights, descriptions, strict=True)
-    ]
-    step = f"from_json('{json.dumps(leaf_values)}', 'array<array<double>>')[tree][leaf]"
-    so_far = f"PARTITION BY {APPLICANT} ORDER BY tree ROWS UNBOUNDED PRECEDING"
-    margins = (
-        model.transform(validation, {model.leafCol: "leaves"})
-        .select(APPLICANT, TARGET, vector_to_array("leaves").cast("array<int>").alias("leaves"))
-        .repartition(APPLICANT)
-        .selectExpr(APPLICANT, TARGET, "posexplode_outer(leaves) AS (tree, leaf)")
-        .selectExpr("tree", TARGET, f"sum({step}) OVER ({so_far}) AS margin")
+
+    def beaten(partition: str, order: str) -> str:
+        return f"sum(neg) OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - neg AS beaten"
+
+    totals = (F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    aucs = (
+        state.where("held_out")
+        .selectExpr(f"double({TARGET}) AS pos", f"posexplode(array({', '.join(margins)})) AS (tree, score)")
+        .withColumn("neg", 1 - F.col("pos"))
+        .groupBy("tree", "score")
+        .agg(*totals, F.floor(F.col("score") * _SLICES_PER_UNIT).alias("slice"))
+        .selectExpr("*", beaten("tree, slice", "score"))
+        .groupBy("tree", "slice")
+        .agg(*totals, F.expr("sum(pos * (beaten + neg / 2)) AS within"))
+        .selectExpr("*", beaten("tree", "slice"))
+        .groupBy("tree")
+        .agg(F.expr("try_divide(sum(within + pos * beaten), sum(pos) * sum(neg))"))
     )
-    aucs = evaluate(margins, ["tree"], TARGET, "margin").select("tree", "auc").dropna()
-    return [auc for _, auc in sorted(collect_at_most(aucs, len(leaf_values), "trees"))]
-
-
-def _first_trees(spark: SparkSession, model: GBTClassificationModel, n: int) -> GBTClassificationModel:
-    """Uses MLlib's public constructor from trees and weights, which PySpark doesn't wrap."""
-    mllib = spark._jvm.org.apache.spark.ml
-    grown = model._java_obj.trees()
-    kept = [grown[index] for index in range(n)]
-    trees = model._new_java_array(kept, mllib.regression.DecisionTreeRegressionModel)
-    weights = model._new_java_array(model.treeWeights[:n], spark._jvm.double)
-    return GBTClassificationModel(mllib.classification.GBTClassificationModel(model.uid, trees, weights))
+    return [auc for _, auc in sorted(aucs.collect()) if auc is not None]

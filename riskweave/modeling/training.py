@@ -29,7 +29,7 @@ class Fit:
 
     def holdout_scores(self) -> DataFrame:
         """``sk_id_curr``, ``target`` and ``p`` of the applicants that were kept from the model."""
-        return self.model.score_vectors(self.rows.where("in_holdout")).select(APPLICANT, TARGET, "p")
+        return self.model.with_score(self.rows.where("in_holdout")).select(APPLICANT, TARGET, "p")
 
 
 def labels_of(matrix: Matrix) -> DataFrame:
@@ -57,9 +57,7 @@ def fit_weighted(
 
 
 def _fit(matrix: Matrix, assignment: DataFrame, settings: BoostingSettings, pos_weight: float = 1.0) -> Fit:
-    rows = boosting.training_rows(matrix, assignment)
+    rows = boosting.training_rows(matrix, assignment, settings)
     # Without negatives the balancing weight is 0, which would leave nothing to fit.
     weight = sampling.class_weight(TARGET, pos_weight or 1.0)
-    train = rows.where("NOT in_holdout").withColumn("weight", weight)
-    model = boosting.fit_boosted(train, rows.where("in_holdout"), matrix.names, settings, "weight")
-    return Fit(model, rows, pos_weight)
+    return Fit(boosting.fit_boosted(rows, F.col("in_holdout"), matrix.names, settings, weight), rows, pos_weight)

@@ -56,6 +56,12 @@ def accuracy_metrics(
     return binned.groupBy(*by).agg(*scores.accuracy_aggregates(bins))
 
 
+def accuracy_sums(weighted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sums behind ``accuracy_metrics``, which add up across batches."""
+    sums = (F.expr(f"sum({sql}) AS {name}") for name, sql in scores.accuracy_terms().items())
+    return weighted.withColumn("p_bin", scores.probability_bin()).groupBy(*by).agg(*sums)
+
+
 def curve_metrics(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The accuracy metrics plus ``auc``, ``gini``, ``pr_auc`` and ``ks`` of a ranking curve."""
     binned = curve.withColumn("p_bin", scores.probability_bin())

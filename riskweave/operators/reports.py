@@ -116,3 +116,18 @@ def group_quality(
         .where((F.col("n") >= min_rows) & F.col("auc").isNotNull())
         .select(*by, "n", "target_rate", "mean_pred", "auc", "pr_auc", "brier")
     )
+
+
+def decision_rates(
+    scored: DataFrame, cutoff: float, by: Sequence[str] = (), label: str = "y", score: str = "p"
+) -> DataFrame:
+    """How many rows a score of ``cutoff`` or more declines, and the rates of both kinds of error."""
+    declined, defaulted = F.col(score) >= cutoff, F.col(label) == 1
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("n"),
+        F.count_if(defaulted).alias("n_pos"),
+        F.count_if(declined).alias("n_declined"),
+        F.avg(declined.cast("int")).alias("decline_rate"),
+        F.avg(F.when(~defaulted, declined.cast("int"))).alias("false_decline_rate"),
+        F.avg(F.when(defaulted, (~declined).cast("int"))).alias("missed_default_rate"),
+    )

@@ -7,7 +7,7 @@ level that occurs, null included. Levels are verbatim: case, spaces and Unicode
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ MISSING_CODE = -1
 # How the missing level is spelled in feature names.
 MISSING_LEVEL = "nan"
 # Each of these levels becomes a column, and Spark cannot plan much wider tables.
-MAX_COLUMN_LEVELS = 10_000
+COLUMN_LEVELS_SETTING = "spark.riskweave.maxLevelColumns"
+DEFAULT_COLUMN_LEVELS = 10_000
 
 
 def fit_vocabulary(tables: Mapping[str, DataFrame], exclude: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +65,8 @@ def with_codes(vocabulary: DataFrame) -> DataFrame:
 def collect_levels(vocabulary: DataFrame) -> Mapping[str, Levels]:
     """The levels by table, for operators that turn each level into a column."""
     what = "category levels to turn into columns; drop or ordinal-encode free-text columns"
-    return group_levels(collect_at_most(vocabulary, MAX_COLUMN_LEVELS, what))
+    limit = int(vocabulary.sparkSession.conf.get(COLUMN_LEVELS_SETTING, str(DEFAULT_COLUMN_LEVELS)))
+    return group_levels(collect_at_most(vocabulary, limit, f"{what}, or raise {COLUMN_LEVELS_SETTING}"))
 
 
 def group_levels(entries: Iterable[Row]) -> Mapping[str, Levels]:

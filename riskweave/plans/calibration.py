@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from riskweave import reporting, workspace
 from riskweave.functions import credit
-from riskweave.functions.names import text_array
 from riskweave.functions.scores import is_probability
 from riskweave.modeling.calibration import CALIBRATORS, Calibrators, ChosenCalibrators
 from riskweave.modeling.isotonic import IsotonicMaps, fit_isotonic
 from riskweave.modeling.platt import fit_platt, platt_score
 from riskweave.operators import metrics
-from riskweave.operators.joins import collect_at_most
+from riskweave.operators.joins import broadcast_if_small
 from riskweave.plans.scorecards import (
     labelled_scores,
     read_labelled,
@@ -22,13 +21,13 @@ from riskweave.plans.scorecards import (
 )
 from riskweave.reporting import BY
 from riskweave.schema import APPLICANT, SCORECARD
+from riskweave.session import SHUFFLE_PARTITIONS
 from riskweave.sources import outputs
 
 # The backtest fits on scores before this day and checks on the others.
 BACKTEST_CUTOFF = "2023-07-01"
 # A calibration error below this is rounding noise, and is reported as 0.
 ECE_NOISE = 1e-9
-MAX_SCORE_FILES = 10_000
 
 
 def calibrate_isotonic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,9 +133,11 @@ def sink_scores_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write a score file per scorecard with a line for every new applicant, and read them back."""
     folder = workspace.output_folder(spark, output_dir, "sink_scores_csv")
     scores, app_test = read_scores_and(spark, data_dir, "app_test")
-    scorecards = collect_at_most(scores.select(SCORECARD).distinct(), MAX_SCORE_FILES, "scorecards")
-    every_scorecard = f"explode({text_array(name for (name,) in scorecards)}) AS {SCORECARD}"
-    lines = app_test.selectExpr(every_scorecard, APPLICANT)
+    # Every block of applicants meets its own copy of the scorecards' names.
+    n_blocks = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    names = scores.select(SCORECARD).distinct().selectExpr("*", f"explode(sequence(0L, {n_blocks - 1})) AS block")
+    blocks = app_test.selectExpr(APPLICANT, f"pmod(xxhash64({APPLICANT}), {n_blocks}) AS block")
+    lines = blocks.join(broadcast_if_small(names), "block")
     usable = scores.where(is_probability())
-    outputs.write_scores(lines.join(usable, [SCORECARD, APPLICANT], "left"), folder)
-    return outputs.read_scores(spark, folder)
+    published = outputs.write_scores(lines.join(usable, [SCORECARD, APPLICANT], "left"), folder)
+    return outputs.read_scores(spark, published)

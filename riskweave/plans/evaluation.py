@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskweave import features, reporting, workspace
 from riskweave.functions import credit
 from riskweave.functions.scores import calendar_month
-from riskweave.operators import approximate, distribution, metrics, reports
+from riskweave.operators import approximate, comparison, distribution, metrics, reports
 from riskweave.plans import scorecards
 from riskweave.plans.scorecards import read_labelled, read_labelled_and_new, read_scores_and
 from riskweave.reporting import ATTRIBUTES, BY
@@ -16,6 +16,9 @@ from riskweave.schema import APPLICANT, SCORECARD, SPLIT, TARGET
 from riskweave.sources import outputs
 from riskweave.sources.tables import read_tables
 
+# Applicants with at least this probability of default are declined.
+DECLINE_CUTOFF = 0.2
+
 
 def join_scores_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled score with gender, age and age band: the rows behind the group reports."""
@@ -92,9 +95,8 @@ def sink_metrics_json(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = workspace.output_folder(spark, output_dir, "sink_metrics_json")
     labelled, new = read_labelled_and_new(spark, data_dir)
     records = reporting.metrics_records(metrics.evaluate(labelled, BY), new, "ks", "gini")
-    outputs.write_records(records, folder, reporting.METRICS)
-    schema = records.drop(SCORECARD).schema.toDDL()
-    return outputs.read_output(spark, folder, reporting.METRICS, schema, "json")
+    published = outputs.write_records(records, folder, reporting.METRICS)
+    return outputs.read_output(spark, published, records.drop(SCORECARD).schema.toDDL(), "json")
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +116,8 @@ def sink_report_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     scores, app_train = read_scores_and(spark, data_dir, "app_train")
     table = reports.capture_table(scorecards.labelled_scores(scores, app_train), APPLICANT, BY)
     every_scorecard = scores.select(SCORECARD).distinct()
-    outputs.write_table(table, every_scorecard, folder, reporting.RISK_CAPTURE, ["top_pct"])
-    return outputs.read_output(spark, folder, reporting.RISK_CAPTURE, table.drop(SCORECARD).schema.toDDL())
+    published = outputs.write_table(table, every_scorecard, folder, reporting.RISK_CAPTURE, ["top_pct"])
+    return outputs.read_output(spark, published, table.drop(SCORECARD).schema.toDDL())
 
 
 def late_payer_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +174,28 @@ def group_report_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.group_quality(read_labelled(spark, data_dir, "branch_code"), [*BY, "branch_code"])
 
 
+def approval_rates_by_group(spark: SparkSession, data_dir: str, cutoff: float = DECLINE_CUTOFF) -> DataFrame:
+    """Whom each scorecard would decline at ``cutoff``, and how often wrongly, by gender and by age band."""
+    gender = F.when(credit.in_gender_cohort(), F.col("code_gender"))
+    groups = F.create_map(F.lit("gender"), gender, F.lit("age_band"), credit.age_band(credit.age_in_years()))
+    grouped = (
+        read_labelled(spark, data_dir, *ATTRIBUTES)
+        .select("*", F.explode(groups).alias("attribute", "group_value"))
+        .where("attribute = 'age_band' OR group_value IS NOT NULL")
+    )
+    return reports.decision_rates(grouped, cutoff, [*BY, "attribute", "group_value"])
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far new applicants' scores have moved from each scorecard's training deciles."""
+    return comparison.drift_table(*read_labelled_and_new(spark, data_dir), BY)
+
+
+def scorecard_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one scorecard really ranks better than another, on the applicants that both have scored."""
+    return comparison.paired_aucs(read_labelled(spark, data_dir), APPLICANT, SCORECARD)
+
+
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC, average precision and KS within fixed error bounds, without ordering the scores."""
     return approximate.ranking_metrics(read_labelled(spark, data_dir), BY)

@@ -136,3 +136,52 @@ GENDER_REPORT = _group_report("code_gender", "code_gender IN ('F', 'M')")
 AGE_REPORT = _group_report("age_band")
 
 BRANCH_REPORT = _group_report("branch_code")
+
+DECISION_RATES = f"""
+    SELECT scorecard, attribute, group_value, count(*) AS n, sum(y)::BIGINT AS n_pos,
+           sum(declined)::BIGINT AS n_declined, avg(declined) AS decline_rate,
+           avg(declined) FILTER (y = 0) AS false_decline_rate,
+           avg(1 - declined) FILTER (y = 1) AS missed_default_rate
+    FROM (SELECT *, (p >= 2e-1)::INT AS declined
+          FROM (SELECT scorecard, y, p, 'gender' AS attribute, code_gender AS group_value FROM ({GENDER_COHORT})
+                UNION ALL SELECT scorecard, y, p, 'age_band', age_band FROM {sql.LABELLED_SCORES}))
+    GROUP BY ALL"""
+
+SCORE_DRIFT = f"""
+    WITH bins AS (
+        SELECT scorecard, bin, p_max, n AS n_train, lag(p_max, 1, -1) OVER rising AS above,
+               IF(lead(bin) OVER rising IS NULL, 1, p_max) AS up_to
+        FROM ({RELIABILITY_TABLE}) WINDOW rising AS (PARTITION BY scorecard ORDER BY bin)),
+    shares AS (
+        SELECT *, n_train / sum(n_train) OVER (PARTITION BY scorecard) AS train_share,
+               n_test / nullif(sum(n_test) OVER (PARTITION BY scorecard), 0) AS test_share
+        FROM (SELECT bins.scorecard, bin, p_max, n_train, count(p) AS n_test
+              FROM bins LEFT JOIN {sql.NEW_SCORES} arrived
+                ON arrived.scorecard = bins.scorecard AND p > above AND p <= up_to
+              GROUP BY ALL))
+    SELECT * EXCLUDE (a, b), (b - a) * ln(b / a) AS psi_part, sum(psi_part) OVER (PARTITION BY scorecard) AS psi
+    FROM (SELECT *, greatest(train_share, 1e-6) AS a, greatest(test_share, 1e-6) AS b
+          FROM shares WHERE test_share IS NOT NULL)"""
+
+
+def _placement(score: str) -> str:
+    """A row's midrank among all, less that within its class, counts the other class below it."""
+    everyone, own_class = "scorecard_a, scorecard_b", "scorecard_a, scorecard_b, y"
+    overall, within = (
+        f"(rank() OVER (PARTITION BY {by} ORDER BY {score}) + count(*) OVER (PARTITION BY {by}, {score}) / 2)"
+        for by in (everyone, own_class)
+    )
+    others = f"count(*) OVER (PARTITION BY {everyone}) - count(*) OVER (PARTITION BY {own_class})"
+    return f"abs(1 - y - ({overall} - {within}) / nullif({others}, 0))"
+
+
+PAIRED_AUCS = f"""
+    WITH pairs AS (
+        SELECT one.scorecard AS scorecard_a, other.scorecard AS scorecard_b, one.y, one.p AS p_a, other.p AS p_b
+        FROM {sql.LABELLED_SCORES} one JOIN {sql.LABELLED_SCORES} other USING (sk_id_curr)
+        WHERE one.scorecard < other.scorecard)
+    SELECT scorecard_a, scorecard_b, count(*) AS n, sum(y)::BIGINT AS n_pos,
+           avg(a) FILTER (y = 1) AS auc_a, avg(b) FILTER (y = 1) AS auc_b, auc_a - auc_b AS auc_diff,
+           sqrt(var_samp(a - b) FILTER (y = 1) / n_pos + var_samp(a - b) FILTER (y = 0) / (n - n_pos)) AS std_error
+    FROM (SELECT *, {_placement("p_a")} AS a, {_placement("p_b")} AS b FROM pairs)
+    GROUP BY scorecard_a, scorecard_b"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskweave import workspace
 from riskweave.functions import credit
+from riskweave.modeling.calibration import CALIBRATORS
 from riskweave.operators import distribution, metrics, reports
 from riskweave.schema import APPLICANT, SCORECARD, SPLIT
 from riskweave.session import run_together
@@ -89,13 +90,17 @@ def metrics_records(quality: DataFrame, new: DataFrame, *more: str | Column) ->
 
 
 def write_score_files(calibrated: DataFrame, root: str) -> None:
-    """Write the raw scores, and the calibrated ones under the name of their ``calibrator``."""
-    name = F.concat(F.lit(CALIBRATED_PREFIX), "calibrator")
-    run_together(
-        calibrated.sparkSession,
+    """Write the raw scores, and the calibrated ones under the name of their ``calibrator``.
+
+    These also replace an earlier file named after another calibrator.
+    """
+    spark, name = calibrated.sparkSession, F.concat(F.lit(CALIBRATED_PREFIX), "calibrator")
+    _, published = run_together(
+        spark,
         lambda: outputs.write_scores(calibrated, root),
         lambda: outputs.write_scores(calibrated, root, name, "p_calibrated"),
     )
+    outputs.retire_alternatives(spark, published, [CALIBRATED_PREFIX + other for other in CALIBRATORS])
 
 
 def write_reports(

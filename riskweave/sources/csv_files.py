@@ -4,9 +4,9 @@ Spark's CSV source binds all files to one header by position, knows one spelling
 repairs broken quotes silently. So files are read as text, split in generated code, and joined to
 their own header. Large files are still read in splits, and no file is gathered in one task.
 
-A file's *feed* is the name of the folder it lies in. A file whose first line is empty or has an
-unclosed quote has no header, and is ignored. So is one whose name starts with ``_`` or ``.``, which
-is how a sender marks a file that is still being written.
+A file's *feed* is the name of the folder it lies in, and its header is its first non-empty line. If
+that has an unclosed quote, all the file's non-empty lines are rejected. A file whose name starts with
+``_`` or ``.`` is not read, which is how a sender marks one that is still being written.
 """
 
 from __future__ import annotations
@@ -24,14 +24,20 @@ from riskweave.functions.csv_text import DELIVERIES, Dialect
 from riskweave.functions.names import Field, text_literal
 from riskweave.operators.joins import broadcast_if_small, collect_at_most
 
-MAX_CATALOG_COLUMNS = 100_000
+CATALOG_COLUMNS_SETTING = "spark.riskweave.maxCatalogColumns"
+DEFAULT_CATALOG_COLUMNS = 100_000
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """The lines of all files under ``path``, each with its file and the start of its split."""
+def read_lines(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], line_end: str | None = "\n"
+) -> DataFrame:
+    """The lines of all files under ``path``, each with its file and the start of its split.
+
+    Without a ``line_end``, a lone carriage return ends a line too.
+    """
     return (
         reader.option("recursiveFileLookup", "true")
-        .text(path, lineSep="\n")
+        .text(path, lineSep=line_end)
         .selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
@@ -45,65 +51,73 @@ def _path_part(position: int) -> str:
 
 
 class CsvFiles:
-    """A set of files, split into fields once and stored for the passes that follow."""
+    """A set of files. Only their headers are stored; each result reads the lines and splits what it needs."""
 
     def __init__(self, lines: DataFrame, dialect: Dialect = DELIVERIES):
-        self._dialect = dialect
-        # Within a split the generated id follows the file's order, and storing it makes it stable.
-        # A line without quotes can be put together again, so only the others keep their text.
-        self._lines = workspace.materialize(
-            lines.selectExpr(
-                "path",
-                "split_start",
-                "monotonically_increasing_id() AS line_id",
-                f"{csv_text.split_fields('line_text')} AS fields",
-                """IF(contains(line_text, '"'), line_text, NULL) AS quoted_text""",
-            )
+        self._dialect, self._lines = dialect, lines
+        # Within a split, the generated id follows the file's order.
+        placed = lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id().alias("id")))
+        firsts = placed.groupBy("path").agg(
+            F.expr("min(IF(line_text = '', NULL, struct(place, line_text))) AS first"), F.min("place").alias("top")
         )
-        first_splits = self._lines.where("split_start = 0")
-        first_lines = first_splits.groupBy("path").agg(F.min("line_id").alias("line_id")).drop("path")
         self.headers = broadcast_if_small(
-            self._lines.join(broadcast_if_small(first_lines), "line_id")
-            .where("size(fields) > 0")
-            .selectExpr(
+            firsts.where("first IS NOT NULL").selectExpr(
                 "path",
                 f"{_path_part(-2)} AS feed",
                 f"{_path_part(-1)} AS file_name",
-                "line_id AS header_id",
-                "fields AS header",
+                "monotonically_increasing_id() AS header_id",
+                "first.line_text AS header_text",
+                f"{csv_text.split_fields('first.line_text')} AS header",
+                "first.place.id - top.id AS n_lines_above",
             )
         )
+        # A line that repeats the header is data. All such lines are taken out, and all but one put back.
+        equals = lines.join(self.headers, "path").where("line_text = header_text AND header IS NOT NULL")
+        repeats = equals.groupBy("path", "line_text").count().where("count > 1")
+        self._repeats = workspace.materialize(repeats.selectExpr("path", "explode(array_repeat(line_text, int(count) - 1))"))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | list[str], dialect: Dialect = DELIVERIES) -> CsvFiles:
         return cls(read_lines(spark.read, path), dialect)
 
     def _classified(self, headers: DataFrame) -> DataFrame:
-        status = (
-            "CASE WHEN line_id = header_id THEN 'header' WHEN size(fields) = 0 THEN 'empty'"
-            " WHEN fields IS NULL OR size(fields) > size(header) THEN 'rejected'"
-            " ELSE 'accepted' END"
+        """Every line but the headers, with its ``status``, and its ``fields`` if they are asked for."""
+        others = self._lines.select("path", "line_text").join(headers, "path")
+        repeats = self._repeats.toDF("path", "line_text").join(headers, "path")
+        return (
+            others.where("line_text != header_text OR header IS NULL")
+            .union(repeats)
+            .selectExpr(
+                "*",
+                f"CASE WHEN line_text = '' THEN 'empty' WHEN {csv_text.count_fields('line_text')}"
+                " <= array_size(header) THEN 'accepted' ELSE 'rejected' END AS status",
+                f"{csv_text.split_fields('line_text')} AS fields",
+            )
         )
-        return self._lines.join(headers, "path").withColumn("status", F.expr(status))
 
     def rejected(self) -> DataFrame:
-        """The lines with an unclosed quote or with more fields than their header."""
-        reason = "IF(fields IS NULL, 'unclosed quote', 'too many fields') AS reason"
+        """The lines with an unclosed quote, with more fields than their header, or without a usable header."""
+        reason = (
+            "CASE WHEN header IS NULL THEN 'unclosed quote in the header'"
+            " WHEN fields IS NULL THEN 'unclosed quote' ELSE 'too many fields' END AS reason"
+        )
         lines = self._classified(self.headers).where("status = 'rejected'")
-        text = "coalesce(quoted_text, array_join(fields, ',')) AS line_text"
-        return lines.selectExpr("feed", "file_name", reason, text)
+        return lines.selectExpr("feed", "file_name", reason, "line_text")
 
     def ledger(self) -> DataFrame:
         """Per file, how many lines were accepted, rejected or empty, and how many values missing."""
         n_present = f"size(filter(fields, field -> {self._dialect.is_present('field')}))"
-        return (
+        counts = (
             self._classified(self.headers)
-            .groupBy("feed", "file_name")
+            .groupBy("header_id")
             .agg(
-                *(F.expr(f"count_if(status = '{s}') AS n_{s}") for s in ("accepted", "rejected", "empty")),
+                *(F.expr(f"count_if(status = '{s}') AS n_{s}") for s in ("accepted", "rejected")),
+                F.expr("count_if(status = 'empty') - max(n_lines_above) AS n_empty"),
                 F.expr(f"sum(IF(status = 'accepted', size(header) - {n_present}, 0)) AS n_missing_fields"),
             )
         )
+        files = self.headers.select("header_id", "feed", "file_name")
+        return files.join(counts, "header_id", "left").drop("header_id").fillna(0)
 
     def columns(self) -> DataFrame:
         """Every feed's column names, each with the earliest ``position`` it has in a header."""
@@ -135,7 +149,8 @@ class CsvFiles:
         return (
             self.columns()
             .join(values, ["feed", "column_name"], "left")
-            .join(feeds, "feed")
+            .join(feeds, "feed", "left")
+            .fillna(0, ["n_rows", "n_rejected"])
             .selectExpr(
                 "feed",
                 "column_name",
@@ -174,7 +189,8 @@ class CsvFiles:
 
 def types_by_feed(catalog: DataFrame) -> dict[str, dict[str, str]]:
     """The ``data_type`` of every column in a catalog, by feed and in header order."""
-    entries = collect_at_most(catalog, MAX_CATALOG_COLUMNS, "columns in the CSV headers")
+    limit = int(catalog.sparkSession.conf.get(CATALOG_COLUMNS_SETTING, str(DEFAULT_CATALOG_COLUMNS)))
+    entries = collect_at_most(catalog, limit, f"columns in the CSV headers; see {CATALOG_COLUMNS_SETTING}")
     types = defaultdict(dict)
     for entry in sorted(entries, key=lambda entry: (entry.position, entry.column_name)):
         types[entry.feed][entry.column_name] = entry.data_type

@@ -1,34 +1,63 @@
-"""A Parquet table that takes batches of upserts, each exactly once.
+"""A Parquet table that takes batches of upserts, each exactly once, and looks keys up.
 
-A batch writes only its changed rows, into a new folder, and then publishes a small version file
-that lists the folders in use. Readers follow the newest version file and take each key's latest
-row, so a stop before publishing leaves the previous table intact. Every few batches the folders
-are folded into one. There may be one writer at a time, and old folders are never removed.
+Rows are spread over ranges of a hash of one column, and a range is split when it outgrows a limit.
+A lookup reads only the ranges of its keys, and a batch writes only to the ranges that it touches,
+so their cost follows their own size and not the table's.
+
+A batch adds its rows to a range as a new part, or rewrites the range if that has too many parts or
+rows. It then publishes a small version file that lists the parts in use. Readers follow the newest
+version file and take each key's latest row, so a stop before publishing leaves the previous table
+intact. There may be one writer at a time, and superseded parts are never removed.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskweave import filesystem
-from riskweave.operators.joins import broadcast_if_small, local_table, union_all
+from riskweave import filesystem, workspace
+from riskweave.operators.distribution import count_edges_reached
+from riskweave.operators.joins import broadcast_if_small, local_table
 
-MAX_FOLDERS = 8
+MAX_PARTS = 8
+ROWS_PER_RANGE_SETTING = "spark.riskweave.rowsPerKeyRange"
+DEFAULT_ROWS_PER_RANGE = 1_000_000
 
 _VERSION_FILE = re.compile(r"\d+(?:-batch-(-?\d+))?\.json")
+_HASH_END = 2**62
+
+
+class _Range(NamedTuple):
+    """The hashes from ``start`` up to ``end``. ``n_rows`` includes superseded rows."""
+
+    start: int
+    end: int
+    n_rows: int = 0
+    folders: Sequence[str] = ()
 
 
 class KeyedTable:
-    """The table at ``path``, with one row per ``keys``. ``schema`` creates it if it is absent."""
+    """The table at ``path``, with one row per ``keys``. ``schema`` creates it if it is absent.
+
+    ``locator`` is the column that decides a row's range, by default the first key. It must never
+    change for a key.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        locator: str | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -36,52 +65,89 @@ class KeyedTable:
         if not self._version_files():
             if schema is None:
                 raise FileNotFoundError(f"no keyed table at {path}")
-            self._publish("", {"schema": schema.jsonValue(), "folders": []})
+            self._layout = {"schema": schema.jsonValue(), "locator": locator or keys[0]}
+            self._publish(0, "", [_Range(0, _HASH_END)])
+        self._layout = self._current()
+
+    @classmethod
+    def of(cls, rows: DataFrame, path: str, key: str) -> KeyedTable:
+        """Store a fixed table for lookups by ``key``, unless an earlier start has done so."""
+        table = cls(rows.sparkSession, path, [key], rows.schema)
+        table.upsert(rows, batch=0)
+        return table
 
     def applied_batches(self) -> set[int]:
         batches = (_VERSION_FILE.fullmatch(name)[1] for name in self._version_files())
         return {int(batch) for batch in batches if batch is not None}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching``.
-
-        ``matching`` is applied before versions are compared, so its columns must be keys or never
-        change for a key.
-        """
-        return self._latest_rows(self._current(), matching)
+        """The current rows, or only those whose locator is in that column of ``matching``."""
+        ranges = self._ranges()
+        if matching is None:
+            return self._latest(self._scan(ranges), ranges).drop("_version")
+        wanted = broadcast_if_small(matching.select(self._layout["locator"]).distinct())
+        if len(ranges) > 1:
+            touched = self._counts(wanted, ranges)
+            ranges = [part for part in ranges if part.start in touched]
+        return self._latest(self._scan(ranges).join(wanted, wanted.columns, "left_semi"), ranges).drop("_version")
 
     def upsert(self, rows: DataFrame, batch: int) -> bool:
         """Insert or replace ``rows``, one per key. Returns False if ``batch`` was applied before."""
         if batch in self.applied_batches():
             return False
-        version = self._current()
-        version["folders"].append(self._write(rows))
-        if len(version["folders"]) > MAX_FOLDERS:
-            version["folders"] = [self._write(self._latest_rows(version))]
-        self._publish(f"-batch-{batch}", version)
+        version, folder = len(self._version_files()), uuid.uuid4().hex
+        with workspace.scratch_scope(self._spark):
+            arrived = workspace.materialize(rows.withColumn("_version", F.lit(version)))
+            ranges, rewritten = self._rearranged(counts := self._counts(arrived, self._ranges()))
+            if any(part.folders for part in rewritten):
+                arrived = workspace.materialize(self._newest(arrived.unionByName(self._scan(rewritten))))
+            if rewritten:
+                counts = self._counts(arrived, ranges)
+            placed = self._located(arrived, ranges).repartition("_start")
+            placed.write.partitionBy("_start").parquet(f"{self._path}/data/{folder}")
+        for index, part in enumerate(ranges):
+            if part.start in counts:
+                ranges[index] = part._replace(n_rows=part.n_rows + counts[part.start], folders=[*part.folders, folder])
+        self._publish(version, f"-batch-{batch}", ranges)
         return True
 
-    def _latest_rows(self, version: dict, matching: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(version["schema"])
-        if not version["folders"]:
-            return local_table(self._spark, [], schema)
-        rows = union_all(
-            self._spark.read.schema(schema)
-            .parquet(f"{self._path}/data/{folder}")
-            .withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(version["folders"]))
-        )
-        if matching is not None:
-            rows = rows.join(broadcast_if_small(matching.distinct()), matching.columns, "left_semi")
-        if len(version["folders"]) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy("_age")
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*schema.names)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self._path}/data/{folder}")
-        return folder
+    def _rearranged(self, arriving: dict[int, int]) -> tuple[list[_Range], list[_Range]]:
+        """The ranges for the next version, and the present ones whose rows must be written anew."""
+        limit = int(self._spark.conf.get(ROWS_PER_RANGE_SETTING, str(DEFAULT_ROWS_PER_RANGE)))
+        ranges, rewritten = [], []
+        for part in self._ranges():
+            n_rows = part.n_rows + arriving.get(part.start, 0)
+            if part.start not in arriving or (n_rows <= limit and len(part.folders) < MAX_PARTS):
+                ranges.append(part)
+                continue
+            pieces = math.ceil(2 * n_rows / limit) if n_rows > limit else 1
+            cuts = sorted({part.start + (part.end - part.start) * piece // pieces for piece in range(pieces + 1)})
+            ranges += map(_Range, cuts, cuts[1:])
+            rewritten.append(part)
+        return ranges, rewritten
+
+    def _located(self, rows: DataFrame, ranges: Sequence[_Range]) -> DataFrame:
+        """Add the ``_start`` of each row's range. Hashing text keeps it the same for any integer type."""
+        starts = f"from_json('{json.dumps([part.start for part in ranges])}', 'array<bigint>')"
+        hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(F.col(self._layout["locator"]).cast("string")), 2))
+        numbered = count_edges_reached(hashed, "_hash", lambda at: f"get({starts}, {at})", len(ranges) - 1, "_start")
+        return numbered.withColumn("_start", F.expr(f"{starts}[_start]")).drop("_hash")
+
+    def _counts(self, rows: DataFrame, ranges: Sequence[_Range]) -> dict[int, int]:
+        return dict(self._located(rows, ranges).groupBy("_start").count().collect())
+
+    def _scan(self, ranges: Sequence[_Range]) -> DataFrame:
+        schema = StructType.fromJson(self._layout["schema"]).add("_version", "integer")
+        paths = [f"{self._path}/data/{folder}/_start={part.start}" for part in ranges for folder in part.folders]
+        return self._spark.read.schema(schema).parquet(*paths) if paths else local_table(self._spark, [], schema)
+
+    def _latest(self, rows: DataFrame, ranges: Sequence[_Range]) -> DataFrame:
+        ordered = rows.select(*StructType.fromJson(self._layout["schema"]).names, "_version")
+        return self._newest(ordered) if any(len(part.folders) > 1 for part in ranges) else ordered
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
+        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
     def _version_files(self) -> list[str]:
         children = filesystem.child_names(self._spark, f"{self._path}/versions")
@@ -90,6 +156,9 @@ class KeyedTable:
     def _current(self) -> dict:
         return filesystem.read_json(self._spark, f"{self._path}/versions/{self._version_files()[-1]}")
 
-    def _publish(self, suffix: str, version: dict) -> None:
-        name = f"{len(self._version_files()):010d}{suffix}.json"
-        filesystem.publish_json(self._spark, f"{self._path}/versions/{name}", version)
+    def _ranges(self) -> list[_Range]:
+        return [_Range(*part) for part in self._current()["ranges"]]
+
+    def _publish(self, version: int, suffix: str, ranges: Sequence[_Range]) -> None:
+        path = f"{self._path}/versions/{version:010d}{suffix}.json"
+        filesystem.publish_json(self._spark, path, {**self._layout, "ranges": ranges})

@@ -11,7 +11,7 @@ from riskweave.functions import names
 from riskweave.functions.csv_text import EXPORTS
 from riskweave.functions.names import Field, quoted
 from riskweave.session import map_together
-from riskweave.sources.csv_files import CsvFiles, types_by_feed
+from riskweave.sources.csv_tables import CsvTable
 
 Tables = Mapping[str, DataFrame]
 
@@ -28,26 +28,43 @@ DELIVERED_NAMES = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``NAME.parquet``, ``NAME.csv`` or the delivered file; each may be a file or a folder."""
-    candidates = (f"{name}.parquet", f"{name}.csv", DELIVERED_NAMES.get(name, f"{name}.csv"))
+def find_table(
+    spark: SparkSession, data_dir: str, name: str, raw_dir: str | None = None, csv_only: bool = False
+) -> str:
+    """The path of ``NAME.parquet``, ``NAME.csv`` or the delivered file; each may be a file or a folder.
+
+    The four raw histories are looked for in ``raw_dir`` if it is given.
+    """
+    folder = raw_dir if raw_dir and name in schema.RAW_TABLES else data_dir
+    csv_names = (f"{name}.csv", DELIVERED_NAMES.get(name, f"{name}.csv"))
+    candidates = csv_names if csv_only else (f"{name}.parquet", *csv_names)
     for candidate in candidates:
-        path = f"{folder}/{candidate}"
-        if filesystem.exists(spark, path):
-            return _read_path(spark, path, name)
+        if filesystem.exists(spark, f"{folder}/{candidate}"):
+            return f"{folder}/{candidate}"
     raise FileNotFoundError(f"{folder} has none of {', '.join(dict.fromkeys(candidates))}")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, raw_dir: str | None = None) -> DataFrame:
+    return _read_path(spark, find_table(spark, data_dir, name, raw_dir), name)
+
+
 def read_tables(
     spark: SparkSession, data_dir: str, wanted: Iterable[str], raw_dir: str | None = None
 ) -> Tables:
-    """Read several tables by name. The four raw histories come from ``raw_dir`` if it is given."""
+    return map_together(spark, lambda name: read_table(spark, data_dir, name, raw_dir), wanted)
+
+
+def fingerprints(
+    spark: SparkSession, data_dir: str, wanted: Iterable[str], raw_dir: str | None = None
+) -> dict[str, str]:
+    """For each table, a digest of its files' paths, sizes and times of change. No file is opened."""
 
-    def read(name: str) -> DataFrame:
-        folder = raw_dir if raw_dir and name in schema.RAW_TABLES else data_dir
-        return read_table(spark, folder, name)
+    def fingerprint(name: str) -> str:
+        path = find_table(spark, data_dir, name, raw_dir)
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
-    return map_together(spark, read, wanted)
+    return map_together(spark, fingerprint, wanted)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
@@ -65,13 +82,7 @@ def _read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Infer the types and make the names safe. Known columns keep their kind despite junk values."""
-    files = CsvFiles.read(spark, path, EXPORTS)
-    malformed = files.rejected().first()
-    if malformed:
-        raise ValueError(f"{malformed.file_name} has a malformed line ({malformed.reason})")
-    feeds = list(types_by_feed(files.catalog()).values())
-    if len(feeds) != 1:
-        raise ValueError(f"{path} must be a headed CSV file or one folder of such files")
+    files = CsvTable(spark, path, EXPORTS)
     numbers = (*schema.IDS, *schema.BEHAVIOUR_COLUMNS.get(name, ()))
 
     def corrected(column: str, inferred: str) -> str:
@@ -81,8 +92,8 @@ def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
             return "bigint" if column.lower() in schema.IDS else "double"
         return inferred
 
-    types = {column: corrected(column, inferred) for column, inferred in feeds[0].items()}
-    table = files.table(types).drop("path", "file_name")
+    types = {column: corrected(column, inferred) for column, inferred in files.types.items()}
+    table = files.read(types)
     lower = names.unique_names(names.safe_name(column).lower() for column in types)
     fields = [
         Field(new, f"try_cast({quoted(old)} AS BIGINT)" if new in schema.IDS else quoted(old), new)

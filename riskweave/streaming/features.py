@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import features, workspace
-from riskweave.operators.joins import broadcast_if_small
 from riskweave.operators.rollup import STATISTICS, recent_rollup, roll_up
 from riskweave.schema import ACCOUNT, APPLICANT, MONTH
 from riskweave.sources.keyed_table import KeyedTable
@@ -47,23 +46,24 @@ def stream_bureau_delinquency(spark: SparkSession, data_dir: str, output_dir: st
 
     A new month can lower an account's rate, and a running maximum could not follow it down. So
     only accounts are streaming state; the applicants whose accounts changed are recomputed from
-    the stored accounts.
+    the stored accounts. The accounts' owners are stored for lookups at the first start.
     """
     folder = workspace.output_folder(spark, output_dir, "stream_bureau_delinquency")
-    owners = read_table(spark, data_dir, "bureau").select(ACCOUNT, APPLICANT)
+    bureau = read_table(spark, data_dir, "bureau").select(ACCOUNT, APPLICANT)
+    owners = KeyedTable.of(bureau, f"{folder}/owners", ACCOUNT)
     reports = features.with_delinquency(stream_table(spark, data_dir, "bureau_balance"))
     flags = reports.select(ACCOUNT, "bb_delinq_flag")
     rates = roll_up(flags, ACCOUNT, "bb2").select(ACCOUNT, _RATE, _MONTHS)
 
-    accounts = KeyedTable(spark, f"{folder}/accounts", [ACCOUNT], owners.join(rates, ACCOUNT).schema)
+    accounts = KeyedTable(spark, f"{folder}/accounts", [ACCOUNT], bureau.join(rates, ACCOUNT).schema, APPLICANT)
     schema = _applicant_delinquency(accounts.read()).schema
     applicants = KeyedTable(spark, f"{folder}/table", [APPLICANT], schema)
 
     def update(changed_rates: DataFrame, batch: int) -> None:
-        changed = workspace.materialize(owners.join(broadcast_if_small(changed_rates), ACCOUNT))
+        arrived = workspace.materialize(changed_rates)
+        changed = workspace.materialize(owners.read(matching=arrived).join(arrived, ACCOUNT))
         accounts.upsert(changed, batch)
-        affected = accounts.read(matching=changed.select(APPLICANT))
-        applicants.upsert(_applicant_delinquency(affected), batch)
+        applicants.upsert(_applicant_delinquency(accounts.read(matching=changed)), batch)
 
     drain(rates, folder, update, mode="update")
     return applicants.read()

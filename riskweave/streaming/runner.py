@@ -39,11 +39,16 @@ def drain(
     """Process everything that has arrived, then stop.
 
     After a crash the last batch is delivered again with the same number, so ``on_batch`` must be
-    idempotent.
+    idempotent. The scratch tables that it makes are released after each batch.
     """
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with workspace.scratch_scope(stream.sparkSession):
+            on_batch(rows, batch)
+
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(on_batch)
+        .foreachBatch(process)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -1,11 +1,14 @@
 """The learner and the cross-validation run, on small generated matrices with a known signal."""
 
+import math
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 
 from riskweave.functions.names import unchanged
-from riskweave.modeling import boosting, training
+from riskweave.modeling import boosting, explanation, training
 from riskweave.modeling.boosting import BoostedModel, BoostingSettings
 from riskweave.modeling.cross_validation import CrossValidation
 from riskweave.operators.matrix import Matrix
@@ -61,25 +64,102 @@ def test_the_model_learns_from_missingness_and_survives_saving(spark, tmp_path):
     assert sorted(loaded.score(reordered).collect()) == sorted(fit.model.score(matrix).collect())
 
     splits = loaded.split_counts(spark).collect()
-    inner_nodes = (loaded.trees.totalNumNodes - loaded.n_trees) // 2
+    inner_nodes = (len(loaded.nodes) - loaded.n_trees) // 2
     assert sum(row.importance for row in splits) == splits[0].total_splits == inner_nodes
 
 
-def test_early_stopping_ends_long_before_the_limit_with_the_same_trees(spark):
-    matrix = planted(spark, default_rate="signal * signal")
+def test_patience_ends_the_search_and_no_tree_is_grown_or_validated_twice(spark, monkeypatch):
+    matrix, grown, validated = planted(spark, default_rate="signal * signal"), [], []
+    grow, validate = GBTRegressor.fit, boosting._validation_aucs
+    monkeypatch.setattr(GBTRegressor, "fit", lambda own, rows: grown.append(own.getMaxIter()) or grow(own, rows))
+    monkeypatch.setattr(boosting, "_validation_aucs", lambda rows, new: validated.extend(new) or validate(rows, new))
     patient = replace(SMALL, leaves=2, max_rounds=12_000)
     stopped = training.fit_validated(matrix, patient).model
     assert 2 * patient.patience < len(stopped.valid_aucs) == stopped.n_trees + patient.patience < 40
-    in_one_go = replace(patient, max_rounds=len(stopped.valid_aucs), patience=100)
-    assert training.fit_validated(matrix, in_one_go).model.valid_aucs == stopped.valid_aucs
+    assert len(stopped.valid_aucs) <= sum(grown) == len(validated) < len(stopped.valid_aucs) + patient.patience
 
+    cut_short = replace(patient, max_rounds=3)
+    assert training.fit_validated(matrix, cut_short).model.valid_aucs == stopped.valid_aucs[:3]
 
-def test_even_a_single_tree_scores_at_the_default_rate(spark):
-    fit = training.fit_validated(planted(spark, default_rate="0.04 * signal"), replace(SMALL, max_rounds=1))
-    fitted = fit.model.score_vectors(fit.rows.where("NOT in_holdout")).select("target", "p").toPandas()
+
+def test_a_model_starts_at_the_default_rate(spark):
+    one_step = replace(SMALL, learning_rate=boosting.THOROUGH.learning_rate, max_rounds=1)
+    fit = training.fit_validated(planted(spark, default_rate="0.04 * signal"), one_step)
+    fitted = fit.model.with_score(fit.rows.where("NOT in_holdout")).select("target", "p").toPandas()
+    assert 1 / (1 + math.exp(-fit.model.base)) == pytest.approx(fitted.target.mean())
     assert fitted.p.mean() == pytest.approx(fitted.target.mean(), rel=0.002)
 
 
+def path_of(tree, features, row):
+    """The nodes that a row passes, from the root."""
+    path = [tree[0]]
+    while (node := path[-1]).feature is not None:
+        value = row.features[features.index(node.feature)]
+        path.append(tree[(node.left_node if value is None or value <= node.threshold else node.right_node) - 1])
+    return path
+
+
+def test_node_sums_leaf_values_and_reasons_equal_their_definitions(spark):
+    matrix, settings = planted(spark, "IF(blank IS NULL, 0.3, 0.1) * signal"), replace(SMALL, l1=0.1, l2=0.1, patience=3)
+    fit = training.fit_weighted(matrix, replace(settings, learning_rate=1.0, max_rounds=8))
+    model, rows = fit.model, fit.rows.where("NOT in_holdout").collect()
+    y = np.array([row.target for row in rows])
+    weight, margin = np.where(y, fit.pos_weight, 1), np.full(len(rows), model.base)
+    credits = {(row.sk_id_curr, name): 0.0 for row in rows for name in model.features}
+    for number in range(1, model.n_trees + 1):
+        tree = [node for node in model.nodes if node.tree == number]
+        paths, q = [path_of(tree, model.features, row) for row in rows], 1 / (1 + np.exp(-margin))
+        added, means = np.array([path[-1].leaf_value for path in paths]), {}
+        for node in tree:
+            there = np.array([node in path for path in paths])
+            grad, hess = weight[there] @ (q - y)[there], weight[there] @ (q * (1 - q))[there]
+            assert (node.n_rows, node.grad, node.hess) == pytest.approx((there.sum(), grad, hess), abs=1e-6)
+            if node.feature is None:
+                assert node.leaf_value == pytest.approx(-np.sign(grad) * max(abs(grad) - 0.1, 0) / (hess + 0.1))
+            means[node] = added[there].mean()
+        for row, path in zip(rows, paths):
+            for parent, child in zip(path, path[1:]):
+                credits[row.sk_id_curr, parent.feature] += means[child] - means[parent]
+        margin += added
+
+    reasons = explanation.reasons(model, matrix).toPandas().set_index(["sk_id_curr", "feature"])
+    assert reasons.contribution[list(credits)].to_dict() == pytest.approx(credits)
+    assert list(reasons.base.unique()) == pytest.approx([margin.mean()])
+    by_applicant = reasons.sort_values("position").groupby("sk_id_curr")
+    assert by_applicant.contribution.is_monotonic_decreasing.all()
+    log_odds = by_applicant.contribution.sum() + margin.mean()
+    assert list(1 / (1 + np.exp(-log_odds))) == pytest.approx(list(by_applicant.p.first()))
+
+
+def test_larger_penalties_shrink_the_leaves(spark):
+    def leaves(**penalties):
+        model = training.fit_validated(planted(spark), replace(SMALL, max_rounds=1, **penalties)).model
+        return np.abs([node.leaf_value for node in model.nodes if node.feature is None])
+
+    free = leaves()
+    assert (leaves(l1=5) < free).all() and (leaves(l2=50) < free).all()
+
+
+@pytest.mark.parametrize("one_in", [100, 1000])
+def test_rare_gaps_are_split_off_exactly_also_after_saving(spark, tmp_path, one_in):
+    table = spark.range(40_000).selectExpr(
+        "id AS sk_id_curr", f"IF(id % {one_in} = 0, NULL, id) AS x", f"int(id % {one_in} = 0) AS target"
+    )
+    matrix = Matrix.of(table, ["sk_id_curr", "target"], unchanged(["x"]))
+    stump = replace(SMALL, leaves=2, max_rounds=1, min_rows_per_leaf=5)
+    training.fit_validated(matrix, stump).model.save(spark, f"{tmp_path}/model")
+    scores = sorted(BoostedModel.load(spark, f"{tmp_path}/model").score(matrix).select("p", "target").distinct().collect())
+    assert [row.target for row in scores] == [0, 1] and scores[0].p < scores[1].p
+
+
+def test_training_partitions_grow_in_proportion_to_the_data(spark):
+    small, large = (boosting.partition_count(rows, 474, boosting.THOROUGH) for rows in (10**7, 10**9))
+    assert large == pytest.approx(100 * small, rel=0.01)
+    matrix = planted(spark)
+    rows = boosting.training_rows(matrix, training.labels_of(matrix), replace(SMALL, partition_bytes=100_000))
+    assert rows.rdd.getNumPartitions() == 7
+
+
 def test_class_weights_come_from_the_fitted_rows_and_raise_the_scores(spark):
     fit = training.fit_weighted(planted(spark, default_rate="0.1"), SMALL)
     fitted = fit.rows.where("NOT in_holdout").select("target").toPandas().target

@@ -5,10 +5,12 @@ import random
 
 import pytest
 
+from riskweave import workspace
 from riskweave.functions import csv_text
 from riskweave.functions.names import labels
 from riskweave.plans import deliveries
 from riskweave.sources.csv_files import CsvFiles
+from riskweave.sources.csv_tables import CsvTable
 from riskweave.sources.tables import read_table
 
 # Made up for the tests, with deliberately corrupted lines.
@@ -23,9 +25,9 @@ FILES = {
         "+4",
     ],
     "loans/b.csv": ["note,id,ID", "back\\slash,9223372036854775807,99999999999999999999", '"NA",None,1'],
-    "loans/headless.csv": ["", "1,2"],
+    "loans/headless.csv": ["", '"id,cut of', "1,2"],
     "loans/only_header.csv": ["id,late"],
-    "other/c.csv": ["id", "1", "id", " "],
+    "other/c.csv": ["", "", "id", "1", "id", " "],
 }
 
 
@@ -49,6 +51,22 @@ def test_splitting_inverts_a_standard_csv_writer(spark):
     assert [fields for (fields,) in lines.selectExpr(csv_text.split_fields("line")).collect()] == records
 
 
+def standard_fields(line):
+    """What Python's csv module reads in a line; None if a quoted field would go on in the next one."""
+    records = list(csv.reader([line, "next line"]))
+    return records[0] if len(records) == 2 else None
+
+
+def test_quotes_anywhere_are_read_as_the_standard_reader_does(spark):
+    rng = random.Random(4)
+    lines = ['1,5" disk,3" tape,7,9', '2,5" disk,Active,7,9']
+    lines += ["".join(rng.choices('a ,,""', k=rng.randint(1, 12))) for _ in range(3000)]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = rows.selectExpr(csv_text.split_fields("line"), csv_text.count_fields("line")).collect()
+    assert got == [(fields, fields and len(fields)) for fields in map(standard_fields, lines)]
+    assert got[0][0] == ["1", '5" disk', '3" tape', "7", "9"]
+
+
 @pytest.mark.parametrize(
     "data_type, expected",
     [
@@ -68,13 +86,13 @@ def test_only_plain_numbers_convert(spark, data_type, expected):
 def test_feeds_become_typed_tables_with_bad_lines_set_aside(spark, tmp_path, ending):
     root, output = write_files(tmp_path / "in", FILES, ending), f"{tmp_path}/out"
     assert sorted(deliveries.load_csv_feeds(spark, root, output).collect()) == [
-        ("loans", "ID", "double", 5, 3, 2),
-        ("loans", "amount", "double", 5, 4, 2),
-        ("loans", "empty", "double", 5, 5, 2),
-        ("loans", "id", "bigint", 5, 1, 2),
-        ("loans", "late", "double", 5, 5, 2),
-        ("loans", "note", "string", 5, 3, 2),
-        ("loans", "ok", "boolean", 5, 4, 2),
+        ("loans", "ID", "double", 5, 3, 4),
+        ("loans", "amount", "double", 5, 4, 4),
+        ("loans", "empty", "double", 5, 5, 4),
+        ("loans", "id", "bigint", 5, 1, 4),
+        ("loans", "late", "double", 5, 5, 4),
+        ("loans", "note", "string", 5, 3, 4),
+        ("loans", "ok", "boolean", 5, 4, 4),
         ("other", "id", "string", 3, 0, 0),
     ]
     loans = spark.read.parquet(f"{output}/tables/loans")
@@ -88,6 +106,8 @@ def test_feeds_become_typed_tables_with_bad_lines_set_aside(spark, tmp_path, end
     assert sorted(spark.read.parquet(f"{output}/rejected").collect()) == [
         ("loans", "a 1+1.csv", "too many fields", "3,1,a,false,0,,surplus"),
         ("loans", "a 1+1.csv", "unclosed quote", '2,inf,"cut of'),
+        ("loans", "headless.csv", "unclosed quote in the header", '"id,cut of'),
+        ("loans", "headless.csv", "unclosed quote in the header", "1,2"),
     ]
 
 
@@ -128,3 +148,43 @@ def test_an_absent_table_or_key_fails(spark, tmp_path):
         read_table(spark, str(tmp_path), "app_train")
     with pytest.raises(FileNotFoundError, match="bureau_cleaned.csv"):
         read_table(spark, str(tmp_path), "bureau")
+
+
+def test_unwanted_columns_never_reach_scratch(spark, tmp_path, monkeypatch):
+    stored, materialize = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    root = write_files(tmp_path / "in", {"pos/p.csv": ["note,sk_dpd", '"long remark, quoted",1', "long remark,2"]})
+    assert deliveries.read_csv_columns(spark, f"{root}/pos", f"{tmp_path}/out").count() == 2
+    assert stored and not any("long remark" in str(table.collect()) for table in stored)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_table_is_read_like_the_standard_reader_reads_its_parts(spark, tmp_path, setting, ending):
+    setting("spark.sql.files.maxPartitionBytes", "512")
+    notes = ['5" disk', '"a,""b""\nc"', '"\n\n9,no record,x,y\n"', '"\n"', " #pad\\ ", "NA", '""""']
+    files = {
+        "plain.csv": ["id,note", *(f'{number},3" tape' for number in range(200)), "7"],
+        "blank first.csv": ["", "note,id,more", *(f"{note},{n},1.5" for n in range(40) for note in notes), "", "x"],
+        "empty.csv": [],
+    }
+    table = CsvTable(spark, write_files(tmp_path, files, ending), csv_text.DELIVERIES)
+    assert table.types == {"note": "string", "id": "bigint", "more": "double"}
+    records = [row for lines in files.values() for row in csv.DictReader(io.StringIO("\n".join(lines).lstrip()))]
+    expected = [[None if row.get(name) == "NA" else row.get(name) for name in table.types] for row in records]
+    got = [[None if value is None else str(value) for value in row] for row in table.read().collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize(
+    "lines, fault",
+    [
+        (["id,note", '1,"a\nb"', '2,"never closed', "3,c"], "a quote that never closes"),
+        (["id,note", '1,"a\nb","opened again', '3,""'], "a quote that never closes"),
+        (['id,"note', "1,a"], "a quote that never closes"),
+        (["id,note", '1,"a\nb",surplus'], "a malformed line"),
+    ],
+)
+def test_a_deliberately_corrupted_part_fails_by_name(spark, tmp_path, lines, fault):
+    root = write_files(tmp_path, {"good.csv": ["id,note", "1,a"], "bad.csv": lines})
+    with pytest.raises(ValueError, match=f"bad.csv has {fault}"):
+        CsvTable(spark, root, csv_text.DELIVERIES)

@@ -1,6 +1,7 @@
 import math
 import re
 
+import pandas as pd
 import pytest
 
 from riskweave.features import KEYS, V3
@@ -81,6 +82,19 @@ def test_model_matrices_hold_every_number_of_their_feature_set(spark, odd_dir, t
         assert matrix[safe[feature]].dropna().to_dict() == pytest.approx(expected.to_dict()), feature
     assert spark.read.parquet(f"{tmp_path}/labels").columns == list(KEYS[1:])
 
+    sides = {split: pd.read_parquet(f"{odd_dir}/app_{split}.parquet").set_index("sk_id_curr") for split in ("train", "test")}
+    assert dict(spark.read.parquet(f"{tmp_path}/labels").collect()) == sides["train"].target.to_dict()
+    everyone = pd.concat(sides).loc[matrix.index]
+    layout = [row.raw_name for row in sorted(spark.read.parquet(f"{tmp_path}/feature_names").collect())]
+    for column in ("code_gender", "contract_type", "education", "occupation", "branch_code"):
+        if job is feature_tables.model_matrix_v3:
+            codes = {level: code for code, level in enumerate(sorted(sides["train"][column].dropna().unique()))}
+            assert list(matrix[column]) == [codes.get(level, -1) for level in everyone[column]]
+        else:
+            levels = [*sorted(everyone[column].dropna().unique()), None]
+            indicators = matrix.loc[:, [name.startswith(f"{column}_") for name in layout]]
+            assert indicators.values.tolist() == [[own == level for level in levels] for own in everyone[column]]
+
 
 def test_behaviour_features_need_every_listed_column(spark, data_dir):
     tables = dict(read_tables(spark, data_dir, V3.tables))

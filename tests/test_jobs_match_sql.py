@@ -76,6 +76,9 @@ SQL_BY_JOB = {
     evaluation.group_report_gender: evaluation_sql.GENDER_REPORT,
     evaluation.group_report_age: evaluation_sql.AGE_REPORT,
     evaluation.group_report_branch: evaluation_sql.BRANCH_REPORT,
+    evaluation.score_drift: evaluation_sql.SCORE_DRIFT,
+    evaluation.approval_rates_by_group: evaluation_sql.DECISION_RATES,
+    evaluation.scorecard_comparison: evaluation_sql.PAIRED_AUCS,
     evaluation.evaluation_report_run: evaluation_sql.HEADLINE_FIGURES,
     calibration.calibrate_isotonic: calibration_sql.ISOTONIC_SCORES,
     calibration.calibrate_platt: calibration_sql.PLATT_SCORES,

@@ -1,6 +1,6 @@
 import pytest
 
-from riskweave import filesystem
+from riskweave import filesystem, workspace
 from riskweave.plans import deliveries, rollups_sql
 from riskweave.sources import keyed_table
 from riskweave.sources.keyed_table import KeyedTable
@@ -14,7 +14,7 @@ def test_the_latest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
     table = KeyedTable(spark, str(tmp_path), ["k"], rows().schema)
     assert table.read().collect() == []
     expected = {}
-    for batch in range(keyed_table.MAX_FOLDERS + 2):
+    for batch in range(keyed_table.MAX_PARTS + 2):
         changes = {batch % 3: batch, 100 + batch: None}
         assert table.upsert(rows(*changes.items()).coalesce(1), batch)
         expected |= changes
@@ -25,6 +25,27 @@ def test_the_latest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
     assert reopened.read(matching=rows((0, 0), (0, 1)).select("k")).collect() == [(0, expected[0])]
 
 
+def test_a_batch_of_one_key_reads_and_compacts_only_its_range(spark, tmp_path, setting):
+    setting(keyed_table.ROWS_PER_RANGE_SETTING, "200")
+    table = KeyedTable.of(spark.range(1000).selectExpr("id AS k", "0 AS v"), str(tmp_path), "k")
+    before, scratch = set(table.read().inputFiles()), workspace.application_folder(spark)
+    one_key = spark.range(1).selectExpr("7 AS k")
+    (own_file,) = before.intersection(table.read(matching=one_key).inputFiles())
+    assert len(before) == 10
+
+    scratch_before = filesystem.child_names(spark, scratch)
+    for batch in range(1, keyed_table.MAX_PARTS + 1):
+        table.upsert(one_key.selectExpr("bigint(k) AS k", f"{batch} AS v"), batch)
+    assert filesystem.child_names(spark, scratch) == scratch_before
+    after = set(table.read().inputFiles())
+    assert before - after == {own_file} and len(after) == 10
+    assert dict(table.read().collect()) == {**dict.fromkeys(range(1000), 0), 7: keyed_table.MAX_PARTS}
+
+    table.upsert(spark.range(900, 3000).selectExpr("id AS k", "-1 AS v"), 99)
+    assert len(table.read().inputFiles()) > 20
+    assert dict(table.read().groupBy("v").count().collect()) == {0: 899, keyed_table.MAX_PARTS: 1, -1: 2100}
+
+
 def test_opening_an_absent_table_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path), ["k"])

@@ -1,6 +1,7 @@
 """What the jobs leave on disk, read back without Spark."""
 
 import json
+import shutil
 
 import pandas as pd
 import pytest
@@ -96,9 +97,32 @@ def test_writing_again_replaces_only_that_output(spark, tmp_path):
     schema = "scorecard string, sk_id_curr bigint, p double"
     kept, replacement = ("b/%", 2**62 + 1, 0.1 + 0.2), ("a", 3, 5e-324)
     (tmp_path / "notes.txt").write_text("not ours")
-    outputs.write_scores(spark.createDataFrame([("a", 1, 0.5), kept], schema), str(tmp_path))
+    both = outputs.write_scores(spark.createDataFrame([("a", 1, 0.5), kept], schema), str(tmp_path))
     outputs.write_scores(spark.createDataFrame([replacement], schema), str(tmp_path))
-    assert sorted(outputs.read_scores(spark, str(tmp_path)).collect()) == [replacement, kept]
+    assert sorted(outputs.read_scores(spark, both).collect()) == [replacement, kept]
     assert (tmp_path / "notes.txt").exists()
     (earlier,) = tmp_path.glob("scorecard=a/_replaced/*/output=submission/*.csv")
     assert earlier.read_text() == "SK_ID_CURR,TARGET\n1,0.5\n"
+
+
+@pytest.mark.parametrize("job", [calibration.sink_scores_csv, evaluation.sink_metrics_json, evaluation.sink_report_csv])
+def test_a_rerun_does_not_return_a_withdrawn_scorecard(spark, data_dir, tmp_path, job):
+    def scorecards(folder):
+        return {row.scorecard for row in job(spark, folder, f"{tmp_path}/out").collect()}
+
+    for name in ("app_train", "app_test"):
+        shutil.copyfile(f"{data_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    scores = spark.read.parquet(f"{data_dir}/scorecard_scores.parquet")
+    scores.where("scorecard != 'pilot'").write.parquet(f"{tmp_path}/scorecard_scores.parquet")
+    assert scorecards(data_dir) - scorecards(str(tmp_path)) == {"pilot"}
+
+
+def test_a_changed_winner_leaves_one_current_calibrated_file(spark, tmp_path):
+    schema = "scorecard string, sk_id_curr bigint, p double, p_calibrated double, calibrator string"
+    for winner in ("isotonic", "platt"):
+        rows = [("a", 1, 0.5, 0.4, winner), ("b", 1, 0.5, 0.4, "isotonic")]
+        reporting.write_score_files(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/output=*calibrated*")) == [
+        "scorecard=a/output=submission_calibrated_platt",
+        "scorecard=b/output=submission_calibrated_isotonic",
+    ]

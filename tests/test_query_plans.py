@@ -6,10 +6,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from riskweave import features
+from riskweave.functions.csv_text import EXPORTS
+from riskweave.modeling import explanation, training
 from riskweave.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from riskweave.operators.rollup import recent_rollup
 from riskweave.plans import applications, calibration, evaluation, histories, rollups
+from riskweave.sources.csv_files import CsvFiles
+from riskweave.sources.csv_tables import CsvTable
+from riskweave.sources.keyed_table import KeyedTable
 from riskweave.sources.tables import read_table, read_tables
+from tests.test_boosting import SMALL, planted
+from tests.test_csv import write_files
 
 
 @pytest.fixture(autouse=True)
@@ -96,3 +103,22 @@ def test_no_step_sorts_a_whole_group_or_pairs_all_rows(spark, data_dir, monkeypa
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", steps)
     # A window runs either inside one range, or over the totals of the ranges.
     assert all("_range" in window for window in re.findall(r"windowspecdefinition\((.*?)specified", steps))
+
+
+def test_scoring_and_explaining_shuffle_nothing_and_run_on_batches(spark):
+    matrix = planted(spark).materialize()
+    model = training.fit_validated(matrix, SMALL).model
+    for result in (model.score(matrix), explanation.reasons(model, matrix)):
+        assert shuffles(result) == [] and "BatchEvalPython" not in plan_of(result)
+
+
+def test_csv_rows_are_converted_where_they_are_read(spark, tmp_path):
+    root = write_files(tmp_path, {"feed/a.csv": ["id,note,amount", "1,x,2.5"]})
+    assert shuffles(CsvFiles.read(spark, root).table({"id": "bigint"})) == []
+    plan = plan_of(CsvTable(spark, root, EXPORTS).read().select("amount"))
+    assert "ReadSchema: struct<_c2:string>" in plan and "RLIKE" not in plan and "Exchange" not in plan
+
+
+def test_a_streams_lookup_of_a_few_keys_shuffles_nothing(spark, tmp_path):
+    table = KeyedTable.of(spark.range(100), str(tmp_path), "id")
+    assert shuffles(table.read(matching=spark.range(3))) == []

@@ -82,6 +82,6 @@ def test_merged_totals_equal_the_totals_of_all_rows(spark):
 
 
 def test_a_free_text_column_fails_instead_of_losing_levels(spark):
-    history = spark.range(vocabulary.MAX_COLUMN_LEVELS + 1).selectExpr("1 AS k", "string(id) AS note")
+    history = spark.range(vocabulary.DEFAULT_COLUMN_LEVELS + 1).selectExpr("1 AS k", "string(id) AS note")
     with pytest.raises(ValueError, match="category levels"):
         roll_up(history, "k", "h")

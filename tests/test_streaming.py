@@ -10,11 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskweave import filesystem
-from riskweave.plans import models, rollups_sql
+from riskweave import filesystem, workspace
+from riskweave.plans import models, quick, rollups_sql
 from riskweave.schema import PROCESSED_TABLES
 from riskweave.streaming import features, features_sql, ingest, scores, scores_sql
-from riskweave.streaming.runner import FILES_PER_BATCH_SETTING
+from riskweave.streaming.runner import FILES_PER_BATCH_SETTING, drain, stream_table
 from tests.compare import assert_matches_sql
 from tests.test_csv import FILES, write_files
 
@@ -116,7 +116,7 @@ def test_streamed_applications_score_as_in_a_batch_run(spark, data_dir, tmp_path
     arrivals = Arrivals(data_dir, tmp_path / "data", "app_test")
 
     def run():
-        return scores.stream_application_scoring(spark, arrivals.data_dir, f"{tmp_path}/out")
+        return quick.stream_application_scoring(spark, arrivals.data_dir, f"{tmp_path}/out")
 
     arrivals.deliver(0)
     run()
@@ -145,13 +145,26 @@ def test_every_csv_file_is_taken_in_exactly_once(spark, tmp_path, monkeypatch):
     assert sorted(run().collect()) == [
         ("loans", "a 1+1.csv", 3, 2, 1, 11),
         ("loans", "b.csv", 2, 0, 0, 2),
+        ("loans", "headless.csv", 0, 2, 0, 0),
         ("loans", "only_header.csv", 0, 0, 0, 0),
         ("other", "c.csv", 3, 0, 0, 0),
     ]
-    assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/rejected").count() == 4
     loans = spark.read.option("mergeSchema", "true").parquet(f"{tmp_path}/out/tables/loans")
     assert sorted(loans.dropna(subset="note").select("id", "note").collect()) == [
         (" 1 ", 'x, "y"'),
         ("9223372036854775807", "back\\slash"),
     ]
     assert loans.count() == 5
+
+
+def test_scratch_data_does_not_grow_with_the_batches(spark, tmp_path):
+    spark.range(0, 20, 1, 20).write.parquet(f"{tmp_path}/numbers.parquet")
+    sizes = []
+
+    def use_scratch(rows, batch):
+        workspace.materialize(rows)
+        sizes.append(len(filesystem.child_names(spark, workspace.application_folder(spark))))
+
+    drain(stream_table(spark, str(tmp_path), "numbers"), f"{tmp_path}/out", use_scratch)
+    assert len(sizes) == 20 and len(set(sizes)) == 1
