@@ -180,19 +180,17 @@ class _Join:
         partitions = int(self.sets.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         n_buckets = max(BUCKETS_PER_PARTITION * partitions, (n_shingles or 0) // SHINGLES_PER_BUCKET)
         pack = partial(shingles.pack_postings, n=self._n, n_buckets=n_buckets)
-        unique = (
-            tasks.map_batches(self._texts.select("text"), pack, "bucket long, marks binary, owners binary")
+        credits = "sharers binary, counts binary"
+        shared = (
+            tasks.map_batches(self._texts.select("text"), pack, f"bucket long, marks binary, owners binary, {credits}")
             .groupBy("bucket")
-            .applyInArrow(shingles.count_unique, "owner long, n_unique long")
-            .groupBy("owner")
-            .agg(F.sum("n_unique").alias("n_unique"))
+            .applyInArrow(lambda postings: shingles.count_shared(postings, n_buckets), f"bucket long, {credits}")
+            .groupBy("bucket")
+            .applyInArrow(shingles.total_credits, "owner long, n_shared long")
         )
         owned = self.distinct_sets.selectExpr("*", "bigint(conv(hex(substr(digest, 1, 7)), 16, 10)) AS owner")
-        # Should two sets have the same owner, its count says nothing about either.
-        alone = F.count("*").over(Window.partitionBy("owner")) == 1
-        n_unique = F.coalesce(F.when(alone, F.col("n_unique")), F.lit(0))
-        counted = owned.join(unique, "owner", "left").withColumn("n_unique", n_unique)
-        return counted.where(F.col("size") - F.col("n_unique") >= self._least_overlap()).select("digest", "first")
+        linkable = owned.join(shared.hint("merge"), "owner").where(F.col("n_shared") >= self._least_overlap())
+        return linkable.select("digest", "size", "first")
 
     def _spelled_out(self) -> DataFrame:
         """The sorted array and the bitmap of each node, from its first document's text."""

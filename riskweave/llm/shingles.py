@@ -16,7 +16,7 @@ from riskweave.llm import arrays, tasks
 BITS_PER_SHINGLE = 4
 # The owner of a shingle that is already known to occur in several different sets.
 SEVERAL = 0
-POSTINGS_PER_FLUSH = 2_000_000
+POSTINGS_PER_FLUSH = 1_000_000
 
 
 def shingle_set(text: bytes, n: int) -> np.ndarray:
@@ -61,27 +61,34 @@ def spell_out_sets(chunk: pa.RecordBatch, n: int) -> pa.RecordBatch:
 def pack_postings(batches: tasks.Batches, n: int, n_buckets: int) -> tasks.Batches:
     """Deal all shingles into buckets, as arrays of 32-bit marks and of the sets that own them.
 
-    A shingle leaves a flush only once, however many documents have it. Two shingles with the same
-    mark merely look shared, which costs some work later but never a link.
+    A shingle leaves a flush only once, however many documents have it; its owners there are
+    credited at once, in ``sharers`` and ``counts``. Two shingles with the same mark merely look
+    shared, which costs some work later but never a link.
     """
     waiting: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk in tasks.chunks(batch["text"]):
             waiting.update((_owner(shingles), shingles) for shingles in _sets(batch["text"][chunk], n))
             if sum(map(len, waiting.values())) >= POSTINGS_PER_FLUSH:
-                yield _flush(waiting, n_buckets)
+                yield from _flush(waiting, n_buckets)
                 waiting = {}
     if waiting:
-        yield _flush(waiting, n_buckets)
+        yield from _flush(waiting, n_buckets)
 
 
-def count_unique(postings: pa.Table) -> pa.Table:
-    """For each owner, how many marks of this bucket no other set has."""
-    marks, _ = arrays.from_binary(postings["marks"].combine_chunks(), np.uint32)
-    owners, _ = arrays.from_binary(postings["owners"].combine_chunks(), np.int64)
-    _, owners = _sole_owners(marks, owners)
-    owners, counts = np.unique(owners[owners != SEVERAL], return_counts=True)
-    return pa.table({"owner": owners, "n_unique": counts})
+def count_shared(postings: pa.Table, n_buckets: int) -> pa.Table:
+    """For each owner in a bucket, how many of its marks another set has too; copies count again."""
+    marks, owners = _unpacked(postings["marks"], np.uint32), _unpacked(postings["owners"], np.int64)
+    order, starts, alone = _sole_owners(marks, owners)
+    sharers = owners[order[np.repeat(~alone, np.diff(starts, append=len(order)))]]
+    sharers = sharers[sharers != SEVERAL]
+    counts = np.append(np.ones(len(sharers), np.uint32), _unpacked(postings["counts"], np.uint32))
+    return pa.table(_credits(np.append(sharers, _unpacked(postings["sharers"], np.int64)), counts, n_buckets))
+
+
+def total_credits(credits: pa.Table) -> pa.Table:
+    owners, totals = _summed(_unpacked(credits["sharers"], np.int64), _unpacked(credits["counts"], np.uint32))
+    return pa.table({"owner": owners, "n_shared": totals})
 
 
 def bound_overlaps(cells: tasks.Batches, threshold: Fraction, partners: int | None) -> tasks.Batches:
@@ -116,25 +123,52 @@ def _owner(shingles: np.ndarray) -> int:
     return xxhash.xxh3_128_intdigest(shingles) >> 72
 
 
-def _sole_owners(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct value, and its owner or ``SEVERAL``."""
+def _sole_owners(values: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The order of the values, where each distinct one starts in it, and whether it has just one owner."""
     order = np.argsort(values)
     starts, owners = arrays.run_starts(values[order]), owners[order]
-    alone = np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
-    return order[starts], np.where(alone, owners[starts], SEVERAL)
+    return order, starts, np.minimum.reduceat(owners, starts) == np.maximum.reduceat(owners, starts)
 
 
-def _flush(sets: dict[int, np.ndarray], n_buckets: int) -> pa.RecordBatch:
+def _flush(sets: dict[int, np.ndarray], n_buckets: int) -> tasks.Batches:
     shingles = np.concatenate(list(sets.values()))
-    places, owners = _sole_owners(shingles, np.repeat(np.array(list(sets), np.int64), list(map(len, sets.values()))))
-    buckets = (shingles[places] % np.uint64(n_buckets)).astype(np.int64)
-    # Within a bucket the postings keep their order, so that runs of one owner compress well.
-    order = np.argsort(buckets * len(shingles) + places)
-    marks = (shingles[places[order]] >> np.uint64(32)).astype(np.uint32)
+    owners = np.repeat(np.array(list(sets), np.int64), list(map(len, sets.values())))
+    order, starts, alone = _sole_owners(shingles, owners)
+    is_shared = np.ones(len(shingles), bool)
+    is_shared[order[starts[alone]]] = False
+    # The postings keep their order, so that runs of one owner compress well.
+    places = np.sort(order[starts])
+    postings = _packed(
+        (shingles[places] % np.uint64(n_buckets)).astype(np.int64),
+        marks=(shingles[places] >> np.uint64(32)).astype(np.uint32),
+        owners=np.where(is_shared[places], SEVERAL, owners[places]),
+    )
+    for columns in (postings, _credits(owners[is_shared], np.ones(is_shared.sum(), np.uint32), n_buckets)):
+        nothing = pa.repeat(b"", len(columns["bucket"]))
+        yield pa.record_batch(dict.fromkeys(["bucket", "marks", "owners", "sharers", "counts"], nothing) | columns)
+
+
+def _summed(owners: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(owners)
+    starts = arrays.run_starts(owners[order])
+    return owners[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
+def _credits(owners: np.ndarray, counts: np.ndarray, n_buckets: int) -> dict[str, pa.Array]:
+    owners, totals = _summed(owners, counts)
+    return _packed(owners % n_buckets, sharers=owners, counts=np.minimum(totals, 2**32 - 1).astype(np.uint32))
+
+
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """One row for each bucket, with its values of each column as one binary value."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = arrays.run_starts(buckets[order])
-    bounds = np.append(starts, len(order))
-    packed = {"marks": arrays.to_binary(marks, bounds), "owners": arrays.to_binary(owners[order], bounds)}
-    return pa.record_batch({"bucket": buckets[order[starts]], **packed})
+    packed = {name: arrays.to_binary(values[order], np.append(starts, len(order))) for name, values in columns.items()}
+    return {"bucket": pa.array(buckets[order[starts]]), **packed}
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return arrays.from_binary(column.combine_chunks(), dtype)[0]
 
 
 def _bound_cell(members: pa.StructArray, threshold: Fraction, partners: int | None) -> tuple[np.ndarray, ...]:
