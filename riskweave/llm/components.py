@@ -10,25 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave import workspace
 from riskweave.llm import frames
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node but the smallest of each component, which is its ``root``.
 
-    ``edges`` has two integer columns. The result is itself such a table, so more edges can be added to it.
+    ``edges`` is a stored table of two integer columns. So is the result, to which more can thus be added.
     """
-    ends = edges.toDF("a", "b").where("a != b")
-    stars = workspace.materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
+    ends, n_edges = edges.toDF("a", "b").where("a != b"), edges.count()
+    stars = frames.store_rows(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct(), n_edges)
     while not _are_stars(stars):
-        both_ways = stars.union(stars.select("root", "node"))
+        both_ways = stars.selectExpr("stack(2, node, root, root, node) AS (node, root)")
         # Large star: a node's larger neighbours move to the smallest node of its neighbourhood.
         large = _with_smallest(both_ways).where("root > node")
-        large = workspace.materialize(large.selectExpr("root AS node", "least(node, smallest) AS root"))
+        large = frames.store_rows(large.selectExpr("root AS node", "least(node, smallest) AS root"), n_edges)
         # Small star: the node and its smaller neighbours move there too.
         small = _with_smallest(large).selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
-        stars = workspace.materialize(small.distinct())
+        stars = frames.store_rows(small.distinct(), n_edges)
     return stars
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweave import workspace
 from riskweave.functions.names import quoted
 from riskweave.operators.joins import broadcast_if_small, join_groups, local_table
 from riskweave.session import SHUFFLE_PARTITIONS
@@ -12,6 +13,7 @@ from riskweave.session import SHUFFLE_PARTITIONS
 # The caller's columns travel inside this struct, where no name of theirs can clash with ours.
 ROW = "row"
 DEFAULT_SUPPORT = 0.001
+ROWS_PER_TASK = 500_000
 
 
 def whole_row(docs: DataFrame) -> Column:
@@ -34,6 +36,12 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def store_rows(rows: DataFrame, at_most: int) -> DataFrame:
+    """Store a step that handles ``at_most`` rows, with no more tasks and files than these or the cores need."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return workspace.materialize(rows.coalesce(max(cores, at_most // ROWS_PER_TASK)))
+
+
 def heavy_hitters(rows: DataFrame, key: str, *aggregates: Column, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """The repeated keys that hold over ``support`` of the rows, with ``n_rows`` and ``aggregates``.
 

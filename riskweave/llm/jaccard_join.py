@@ -41,9 +41,10 @@ BUCKETS_PER_PARTITION = 2
 # A side of a cell has about this many sets, or fewer if their bitmaps are large.
 SETS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 4_000_000
-# Members of a tile first try this many of its sets, and then this many partners each.
+# Members of a tile first try its leader and this many other sets, and then verify this many partners each.
 FIRST_TRIES = 4
-TILE = ["leader", "band"]
+FIRST_PARTNERS = 16
+TILE, PAIR = ["leader", "band"], ["node", "partner"]
 # Each step ends in a stored table, after which its shuffle files are of no use.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -131,9 +132,12 @@ class _Join:
         )
         first = F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, text_hash)) AS first")
         self.distinct_sets = self.sets.where("size > 0").groupBy("digest", "size").agg(F.count("*").alias("n_rows"), first)
-        self.nodes = workspace.materialize(self._linkable_sets().withColumn("node", F.monotonically_increasing_id()))
-        self._arrays = workspace.materialize(self._spelled_out())
-        self._tiles = workspace.materialize(self._tiled(workspace.materialize(self._prefixes())))
+        numbered = self._linkable_sets().withColumn("node", F.monotonically_increasing_id())
+        self.nodes = frames.store_rows(numbered, self.sets.count())
+        # No later table has more than a few rows for each of these shingles.
+        self._store = partial(frames.store_rows, at_most=self.nodes.agg(F.sum("size")).first()[0] or 0)
+        self._arrays = self._store(self._spelled_out())
+        self._tiles = self._store(self._tiled(self._store(self._prefixes())))
 
     def components(self) -> DataFrame:
         """``(node, root)`` for the linked nodes.
@@ -152,22 +156,22 @@ class _Join:
                 "n_answering": F.lit(FIRST_TRIES),
             }
         )
-        roots = connected_components(self._verified(self._candidates(first_round, 1)).select("node", "partner"))
-        partners = FIRST_TRIES
+        roots = connected_components(self._verified(self._candidates(first_round, 1)).where("links").select(PAIR))
+        partners = FIRST_PARTNERS
         while True:
-            candidates = self._candidates(self._unsettled_tiles(roots), partners)
-            (most,) = candidates.agg(F.max("place")).first()
-            if most:
-                roots = connected_components(roots.union(self._verified(candidates).select("node", "partner")))
+            tested = self._verified(self._candidates(self._unsettled_tiles(roots), partners))
+            any_links, most = tested.agg(F.bool_or("links"), F.max("place")).first()
+            if any_links:
+                roots = connected_components(roots.union(tested.where("links").select(PAIR)))
             if most != partners:
                 return roots
-            partners *= 8
+            partners *= FIRST_PARTNERS
 
     def all_links(self) -> DataFrame:
         everyone = self._tiles.selectExpr(
             "*", "node AS component", "true AS asks", "true AS answers", "n_members AS n_asking", "n_members AS n_answering"
         )
-        return self._verified(self._candidates(everyone, None))
+        return self._verified(self._candidates(everyone, None)).where("links")
 
     def _least_overlap(self) -> Column:
         """The fewest shingles that a set must share with any partner."""
@@ -233,7 +237,7 @@ class _Join:
         )
         members = banded.join(leaders, ["shingle", "band"]).groupBy(*TILE, "node", "size").agg(F.max("room").alias("room"))
         block_size = F.greatest(F.lit(1), F.least(F.lit(SETS_PER_BLOCK), SHINGLES_PER_BLOCK / F.exp(F.col("band") * band_width)))
-        sized = workspace.materialize(members.withColumn("block_size", block_size))
+        sized = self._store(members.withColumn("block_size", block_size))
         return frames.with_group_totals(sized, TILE, "node", n_members=("sum", "1"))
 
     def _unsettled_tiles(self, roots: DataFrame) -> DataFrame:
@@ -246,7 +250,7 @@ class _Join:
             .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n_components"))
             .where("n_components > 1")
         )
-        return members.join(largest, TILE).selectExpr(
+        return members.join(broadcast_if_small(self._store(largest)), TILE).selectExpr(
             "*",
             "component != largest.component AS asks",
             "true AS answers",
@@ -276,21 +280,25 @@ class _Join:
         bound = partial(shingles.bound_overlaps, threshold=self._threshold, partners=partners)
         pairs = tasks.map_batches(cells.select("members"), bound, "node long, partner long, bound double")
         if partners is None:
-            return pairs
+            return pairs.withColumn("place", F.lit(0))
         place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("bound"), "partner"))
         distinct = pairs.repartition("node").groupBy("node", "partner").agg(F.min("bound").alias("bound"))
-        return workspace.materialize(distinct.withColumn("place", place).where(F.col("place") <= partners))
+        return distinct.withColumn("place", place).where(F.col("place") <= partners)
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that do link. The pairs are still narrow when a popular set joins them."""
+        """The stored overlap of each pair, and whether it ``links``.
+
+        The pairs are still narrow when a popular partner joins them, so that its part can be split.
+        """
         arrays = self._arrays.select("node", "shingles")
-        pairs = candidates.groupBy(F.least("node", "partner"), F.greatest("node", "partner")).agg(
-            F.min("node").alias("node"), F.max("partner").alias("partner")
+        pairs = candidates.groupBy(F.least(*PAIR), F.greatest(*PAIR)).agg(
+            F.min("node").alias("node"), F.max("partner").alias("partner"), F.max("place").alias("place")
         )
         with_arrays = pairs.join(arrays.toDF("partner", "partner_shingles"), "partner").join(arrays, "node")
         overlaps = tasks.map_batches(
-            with_arrays.select("node", "partner", "shingles", "partner_shingles"),
+            with_arrays.select(*PAIR, "place", "shingles", "partner_shingles"),
             shingles.intersect,
-            "node long, partner long, n_common long, n_either long",
+            "node long, partner long, place int, n_common long, n_either long",
         )
-        return overlaps.where(f"n_common * {self._threshold.denominator} >= n_either * {self._threshold.numerator}")
+        links = F.col("n_common") * self._threshold.denominator >= F.col("n_either") * self._threshold.numerator
+        return self._store(overlaps.withColumn("links", links))

@@ -111,7 +111,7 @@ def intersect(pairs: tasks.Batches) -> tasks.Batches:
             overlaps[row] = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
             sizes[row] = len(first) + len(second)
         counts = {"n_common": overlaps, "n_either": sizes - overlaps}
-        yield pa.record_batch({"node": batch["node"], "partner": batch["partner"], **counts})
+        yield pa.record_batch({name: batch[name] for name in ("node", "partner", "place")} | counts)
 
 
 def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:

@@ -65,6 +65,7 @@ def test_groups_equal_those_of_all_pairs(spark, rows):
 def test_tiny_cells_few_partners_and_no_broadcast_lose_no_link(spark, rows, monkeypatch, setting):
     monkeypatch.setattr(jaccard_join, "SETS_PER_BLOCK", 7)
     monkeypatch.setattr(jaccard_join, "FIRST_TRIES", 1)
+    monkeypatch.setattr(jaccard_join, "FIRST_PARTNERS", 2)
     setting("spark.riskweave.broadcastLimitBytes", "0")
     docs = documents(spark, rows)
     left = jaccard_join.drop_near_copies(docs, threshold=0.8, n=3)
