@@ -13,12 +13,23 @@ from riskweave.executors import ship_library
 
 # Work arrays take some tens of bytes per character, so texts are handled this many bytes at a time.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply the library, and unless the session says otherwise, keep Arrow batches of texts small.
+
+    A batch is held several times over, in the worker and outside the executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskweave import workspace
-from riskweave.executors import ship_library
 from riskweave.llm import arrays, frames, tasks
 from riskweave.llm.string_kernel import KernelMachine
 from riskweave.llm.words import Characters, Memo, Words, strings
@@ -74,7 +73,7 @@ class ToxicityModel:
             for texts in batches:
                 yield pa.array(_logistic(_evidence(texts, margins) @ self.calibration))
 
-        ship_library(docs.sparkSession)
+        tasks.prepare_workers(docs.sparkSession)
         return F.arrow_udf(scores, "double")(frames.text_or_empty())
 
 

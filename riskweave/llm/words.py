@@ -86,7 +86,7 @@ def strings(texts: pa.Array) -> list[str]:
 class Memo:
     """Remembers a batch function's value for recent words. It forgets them all when it is full."""
 
-    CAPACITY_BYTES = 80 << 20
+    CAPACITY_BYTES = 48 << 20
     BYTES_PER_ENTRY = 150
 
     def __init__(self, compute: Callable[[list], Sequence]):
