@@ -131,7 +131,8 @@ class _Join:
             )
         )
         first = F.expr("min(struct(doc_id IS NULL AS nameless, doc_id, text_hash)) AS first")
-        self.distinct_sets = self.sets.where("size > 0").groupBy("digest", "size").agg(F.count("*").alias("n_rows"), first)
+        by_set = self.sets.where("size > 0").groupBy("digest", "size")
+        self.distinct_sets = by_set.agg(F.count("*").alias("n_rows"), first)
         numbered = self._linkable_sets().withColumn("node", F.monotonically_increasing_id())
         self.nodes = frames.store_rows(numbered, self.sets.count())
         # No later table has more than a few rows for each of these shingles.
@@ -168,9 +169,8 @@ class _Join:
             partners *= FIRST_PARTNERS
 
     def all_links(self) -> DataFrame:
-        everyone = self._tiles.selectExpr(
-            "*", "node AS component", "true AS asks", "true AS answers", "n_members AS n_asking", "n_members AS n_answering"
-        )
+        roles = ("true AS asks", "true AS answers", "n_members AS n_asking", "n_members AS n_answering")
+        everyone = self._tiles.selectExpr("*", "node AS component", *roles)
         return self._verified(self._candidates(everyone, None)).where("links")
 
     def _least_overlap(self) -> Column:
@@ -230,13 +230,13 @@ class _Join:
         banded = prefixes.selectExpr("*", "explode(array(0, 1)) AS guest").selectExpr(
             "*", f"floor(ln(size) / {band_width}D) - guest AS band"
         )
-        leaders = (
-            banded.groupBy("shingle", "band")
-            .agg(F.expr("min(struct(oddness, node)).node AS leader"), F.expr("count(*) > 1 AND min(guest) = 0 AS useful"))
-            .where("useful")
-        )
-        members = banded.join(leaders, ["shingle", "band"]).groupBy(*TILE, "node", "size").agg(F.max("room").alias("room"))
-        block_size = F.greatest(F.lit(1), F.least(F.lit(SETS_PER_BLOCK), SHINGLES_PER_BLOCK / F.exp(F.col("band") * band_width)))
+        leader = F.min(F.struct("oddness", "node"))["node"].alias("leader")
+        useful = F.expr("count(*) > 1 AND min(guest) = 0 AS useful")
+        leaders = banded.groupBy("shingle", "band").agg(leader, useful).where("useful")
+        led = banded.join(leaders, ["shingle", "band"])
+        members = led.groupBy(*TILE, "node", "size").agg(F.max("room").alias("room"))
+        fitting = SHINGLES_PER_BLOCK / F.exp(F.col("band") * band_width)
+        block_size = F.greatest(F.lit(1), F.least(F.lit(SETS_PER_BLOCK), fitting))
         sized = self._store(members.withColumn("block_size", block_size))
         return frames.with_group_totals(sized, TILE, "node", n_members=("sum", "1"))
 

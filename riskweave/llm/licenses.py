@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from riskweave.llm import arrays, frames, tasks
 from riskweave.llm.license_templates import CATEGORIES, TEMPLATES, Template
@@ -48,7 +49,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     """
     numbers: dict[str, int] = {}
     patterns = [_compile(template, numbers, min_coverage) for template in templates]
-    schema = "doc_id long, matches array<struct<license string, category string, coverage double, start long, end long>>"
+    schema = f"doc_id long, matches array<{from_arrow_type(_MATCH).simpleString()}>"
     scanned = tasks.map_chunks(frames.texts_of(docs), partial(_scan, patterns=patterns, numbers=numbers), schema)
     return scanned.select(
         "doc_id",

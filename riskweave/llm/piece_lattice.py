@@ -39,7 +39,8 @@ class Vocabulary:
             for piece in ids
             if not any(is_special(piece) for is_special in special)
         }
-        raw_bytes = {bytes.fromhex(processor.id_to_piece(piece)[3:5]): piece for piece in ids if processor.is_byte(piece)}
+        byte_pieces = filter(processor.is_byte, ids)
+        raw_bytes = {bytes.fromhex(processor.id_to_piece(piece)[3:5]): piece for piece in byte_pieces}
         surfaces = {piece: content for content, piece in (*ordinary.items(), *raw_bytes.items())}
         surfaces[processor.unk_id()] = processor.decode([processor.unk_id()]).encode()
         self.surfaces = pa.array([surfaces.get(piece, b"") for piece in ids], pa.large_binary())

@@ -55,7 +55,8 @@ def pseudonymise(docs: DataFrame, key: str, length_column: str | None = None) ->
     path = workspace.scratch_path(spark)
     # The tables that pair real values with surrogates are gone when the scope ends.
     with workspace.scratch_scope(spark):
-        numbered = docs.where(has_mention).select(frames.whole_row(docs), F.monotonically_increasing_id().alias("number"))
+        number = F.monotonically_increasing_id().alias("number")
+        numbered = docs.where(has_mention).select(frames.whole_row(docs), number)
         affected = workspace.materialize(numbered.withColumn("persons", _find(F.col(f"{ROW}.text"), PERSON)))
         mentions = workspace.materialize(_mentions(affected))
         entities = workspace.materialize(
@@ -104,15 +105,16 @@ def _mentions(affected: DataFrame) -> DataFrame:
         )
     )
     mention = F.col("mention")
+
+    def parts(kind: Column | str, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
     whole = {name: f"^(?:{kind.lead})({kind.value})\\z" for name, kind in KINDS.items()}
     parsed = F.coalesce(
-        *(
-            F.when(mention.rlike(pattern), F.struct(F.lit(name).alias("kind"), F.regexp_extract(mention, pattern, 1).alias("value")))
-            for name, pattern in whole.items()
-        ),
+        *(F.when(mention.rlike(own), parts(name, F.regexp_extract(mention, own, 1))) for name, own in whole.items()),
         # An identifier whose kind showed only in its surroundings is still replaced.
-        F.when(~mention.rlike(f"^{NAME_WORD}$"), F.struct(F.lit("secret").alias("kind"), mention.alias("value"))),
-        F.struct(F.col("role").alias("kind"), mention.alias("value")),
+        F.when(~mention.rlike(f"^{NAME_WORD}$"), parts("secret", mention)),
+        parts(F.col("role"), mention),
     )
     return (
         affected.select("number", F.posexplode(_cut(_find)).alias("place", "mention"))
@@ -136,7 +138,8 @@ def _choose_surrogates(entities: DataFrame, key: str) -> DataFrame:
     for draw in range(MAX_DRAWS):
         attempts = F.sequence(F.lit(first_attempt), F.lit(first_attempt + min(4**draw, 256) - 1))
         first_attempt += min(4**draw, 256)
-        candidates = workspace.materialize(waiting.withColumn("attempt", F.explode(attempts)).withColumn("surrogate", candidate))
+        drawn = waiting.withColumn("attempt", F.explode(attempts))
+        candidates = workspace.materialize(drawn.withColumn("surrogate", candidate))
         free = candidates.join(real, ["kind", "surrogate"], "left").where(
             f"surrogate != entity AND (is_real IS NULL OR attempt >= {ATTEMPTS_AVOIDING_REAL_VALUES})"
         )
@@ -158,9 +161,9 @@ def _new_texts(affected: DataFrame, replaced: DataFrame) -> DataFrame:
     edits = replaced.select("number", "place", "kind", lead.alias("lead"), shown.alias("shown"))
 
     # Every match with the text before it. The text after the last match comes with none.
-    parts = affected.select(
-        "number", F.posexplode(F.arrays_zip(_cut(_between).alias("gap"), _cut(_find).alias("match"))).alias("place", "part")
-    )
+    both = F.arrays_zip(_cut(_between).alias("gap"), _cut(_find).alias("match"))
+    parts = affected.select("number", F.posexplode(both).alias("place", "part"))
+    span = "IF(kind IS NULL, NULL, struct(end - length(shown) AS start, end, kind))"
     return (
         parts.join(edits, ["number", "place"], "left")
         .selectExpr("*", "concat(part.gap, coalesce(concat(lead, shown), part.match, '')) AS piece")
@@ -168,6 +171,6 @@ def _new_texts(affected: DataFrame, replaced: DataFrame) -> DataFrame:
         .groupBy("number")
         .agg(
             F.expr("array_join(sort_array(collect_list(struct(place, piece))).piece, '') AS text"),
-            F.expr("sort_array(collect_list(IF(kind IS NULL, NULL, struct(end - length(shown) AS start, end, kind)))) AS spans"),
+            F.expr(f"sort_array(collect_list({span})) AS spans"),
         )
     )

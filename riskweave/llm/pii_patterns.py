@@ -34,7 +34,10 @@ KINDS = {
         r"\d\d(?=[ A-Z]{0,6}\d{3})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)(?!\w)",
     ),
     "hex key": Kind("", r"(?=\d{0,31}[a-fA-F])(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,}+(?!\w)"),
-    "card": Kind("", rf"(?<!\d[.,])(?:\d{{14,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}"),
+    "card": Kind(
+        "",
+        rf"(?<!\d[.,])(?:\d{{14,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
+    ),
     "national id": Kind("", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}"),
     "ipv4": Kind("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"),
     "ipv6": Kind("", rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?![\w:])"),

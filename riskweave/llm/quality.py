@@ -80,7 +80,8 @@ def fit_references(
     spark = docs.sparkSession
     with workspace.scratch_scope(spark):
         texts = _with_language(docs).where("lang IS NOT NULL").withColumn("digest", F.xxhash64("text"))
-        frequent = frames.heavy_hitters(workspace.materialize(texts.select("digest")), "digest", support=BOILERPLATE_SHARE)
+        digests = workspace.materialize(texts.select("digest"))
+        frequent = frames.heavy_hitters(digests, "digest", support=BOILERPLATE_SHARE)
         ordinary = texts.join(F.broadcast(frequent.where(F.col("n_rows") > BOILERPLATE_COPIES)), "digest", "left_anti")
         schema = "lang string, class int, item string, n long"
         tallies = tasks.map_chunks(ordinary.select("lang", "text"), _tally, schema)
@@ -89,11 +90,13 @@ def fit_references(
         sizes = counts.where("class = 0").groupBy("lang").agg(F.sum("n").alias("n_documents"))
         largest = sizes.where(F.col("n_documents") >= min_documents).orderBy(F.desc("n_documents"), "lang")
         counts = counts.join(F.broadcast(largest.limit(max_languages)), "lang", "left_semi")
-        medians = counts.where("class IS NOT NULL").groupBy("lang", "class").agg(F.expr("percentile(int(item), 0.5, n)"))
+        by_class = counts.where("class IS NOT NULL").groupBy("lang", "class")
+        medians = by_class.agg(F.expr("percentile(int(item), 0.5, n)"))
         words = counts.where("class IS NULL")
         totals = dict(words.groupBy("lang").agg(F.sum("n")).collect())
         place = "row_number() OVER (PARTITION BY lang ORDER BY n DESC, item) AS place"
-        commonest = words.where("item != ''").selectExpr("lang", place, "item", "n").where(F.col("place") <= n_common_words)
+        ranked = words.where("item != ''").selectExpr("lang", place, "item", "n")
+        commonest = ranked.where(F.col("place") <= n_common_words)
 
         classes, common = defaultdict(list), defaultdict(dict)
         for lang, _, median in sorted(medians.collect()):
@@ -150,7 +153,8 @@ def character_class(character: str) -> int:
 
 def _with_language(docs: DataFrame) -> DataFrame:
     lang = F.col("lang") if "lang" in docs.columns else F.lit("all")
-    return docs.select(F.col("doc_id").cast("long"), lang.cast("string").alias("lang"), frames.text_or_empty().alias("text"))
+    columns = F.col("doc_id").cast("long"), lang.cast("string"), frames.text_or_empty()
+    return docs.select(*columns).toDF("doc_id", "lang", "text")
 
 
 class _Measures:
@@ -208,11 +212,12 @@ def _tally(chunk: pa.RecordBatch) -> pa.RecordBatch:
     keys = lang_codes[words.owners] << 32 | terms.indices.to_numpy()[words.codes]
     keys, occurrences = np.unique(keys[~measures.base_failed[words.owners]], return_counts=True)
     classes = pa.array(np.tile(np.arange(n_classes, dtype=np.int32), len(passed)))
+    shares = pa.array(per_mille.ravel()).cast(pa.string())
     return pa.record_batch(
         {
             "lang": langs.dictionary.take(np.append(np.repeat(lang_codes[passed], n_classes), keys >> 32)),
             "class": pa.concat_arrays([classes, pa.nulls(len(keys), pa.int32())]),
-            "item": pa.concat_arrays([pa.array(per_mille.ravel()).cast(pa.string()), terms.dictionary.take(keys % 2**32)]),
+            "item": pa.concat_arrays([shares, terms.dictionary.take(keys % 2**32)]),
             "n": np.append(np.ones(per_mille.size, np.int64), occurrences),
         }
     )

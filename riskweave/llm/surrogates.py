@@ -88,8 +88,8 @@ def _pick(alphabet: Column, seed: Column, place: Column) -> Column:
 
 def _by_script(text: Column, choices: dict[str, Column]) -> Column:
     """The choice for the script of ``text``. Latin stands in for scripts that have none."""
-    others = (F.when(text.rlike(rf"\p{{Is{script}}}"), choice) for script, choice in choices.items() if script != "Latin")
-    return F.coalesce(*others, choices["Latin"])
+    others = (script for script in choices if script != "Latin")
+    return F.coalesce(*(F.when(text.rlike(rf"\p{{Is{name}}}"), choices[name]) for name in others), choices["Latin"])
 
 
 def _letters(text: Column, vowels: Column) -> Column:

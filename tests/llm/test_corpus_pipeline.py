@@ -50,7 +50,8 @@ def test_only_personal_data_is_rewritten(stages):
 
 def test_every_kept_document_is_packed(stages):
     pieces = stages["packing"].collect()
-    assert in_order((row.doc_id,) for row in pieces if row.piece == 0) == in_order(row[:1] for row in texts(stages["pii"]))
+    firsts = [(row.doc_id,) for row in pieces if row.piece == 0]
+    assert in_order(firsts) == in_order(row[:1] for row in texts(stages["pii"]))
     assert all(row.offset + row.length <= 2048 and row.ids_crc32 == zlib.crc32(row.ids) for row in pieces)
 
 

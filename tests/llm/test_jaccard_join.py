@@ -48,7 +48,8 @@ def rows():
     """Copies on both sides of the threshold, a chain of copies, truncations and shared boilerplate."""
     draw, boilerplate = random.Random(1), prose("boilerplate", 60)
     texts = [edited(prose("popular", 120), draw.randrange(7), draw) for _ in range(150)]
-    texts += [edited(prose(family, 20 + 37 * family), draw.randrange(2 + family), draw) for family in range(12) for _ in range(5)]
+    for family in range(12):
+        texts += [edited(prose(family, 20 + 37 * family), draw.randrange(2 + family), draw) for _ in range(5)]
     texts += [f"{prose(number, number % 40)} {boilerplate}" for number in range(100, 180)]
     texts += [prose("truncated", length) for length in (4, 5, 6, 7, 8, 34, 44, 79, 104, 105, 138, 300)]
     texts.append(prose("chain", 200))

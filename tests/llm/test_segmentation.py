@@ -34,20 +34,21 @@ def all_segmentations(text):
             if head != [processor.unk_id()]:
                 yield from ((*head, *tail) for tail in cuts(rest[length:]))
 
-    weights = {ids: math.exp(ALPHA * vocabulary().log_probs[list(ids)].sum()) for ids in cuts(processor.normalize(text))}
+    log_probs = vocabulary().log_probs
+    weights = {ids: math.exp(ALPHA * log_probs[list(ids)].sum()) for ids in cuts(processor.normalize(text))}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
 def searched(text, k, n_seeds):
     """For each seed, the samples' ids, probabilities and inclusion probabilities."""
     lattice = Lattice(vocabulary(), [vocabulary().normalise(text)] * n_seeds, ALPHA)
-    return [
-        [
-            (tuple(lattice.piece[sample.edges].tolist()), math.exp(sample.log_rest[0]), math.exp(search.log_inclusion(sample)))
-            for sample in search.samples
-        ]
-        for search in segmentation.search_all(lattice, list(range(n_seeds)), k)
-    ]
+
+    def described(search, sample):
+        ids = tuple(lattice.piece[sample.edges].tolist())
+        return ids, math.exp(sample.log_rest[0]), math.exp(search.log_inclusion(sample))
+
+    searches = segmentation.search_all(lattice, list(range(n_seeds)), k)
+    return [[described(search, sample) for sample in search.samples] for search in searches]
 
 
 @pytest.mark.parametrize("text", ["the cat", "a  é\n", "\U0001f9ff東", "x"])

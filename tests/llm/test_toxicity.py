@@ -12,7 +12,7 @@ from riskweave.llm.string_kernel import DECAY, LENGTH, MAX_SKIPS
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_order, prose
 
 INSULTS = ("idiot", "stupid", "worthless")
-DISGUISES = ("IDIOT!!", "i.d.i.o.t", "1d10t", "i d i o t", "idioot", "stuxpid", "s-t-u-p-i-d", "worthlesss", "wortxhless")
+DISGUISES = "IDIOT!!,i.d.i.o.t,1d10t,i d i o t,idioot,stuxpid,s-t-u-p-i-d,worthlesss,wortxhless".split(",")
 
 
 def labelled_text(number):
