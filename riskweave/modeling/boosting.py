@@ -243,7 +243,8 @@ def _starting_point(fitting: DataFrame, width: int, settings: BoostingSettings)
     rate = min(max(defaults / total, _LEAST_PROBABILITY), 1 - _LEAST_PROBABILITY)
     if n_rows > settings.bin_sample_rows:
         draw = F.pmod(F.xxhash64(APPLICANT), F.lit(n_rows))
-        fitting = fitting.where(draw < settings.bin_sample_rows).orderBy(draw, APPLICANT).limit(settings.bin_sample_rows)
+        drawn = fitting.where(draw < settings.bin_sample_rows)
+        fitting = drawn.orderBy(draw, APPLICANT).limit(settings.bin_sample_rows)
     sample = fitting.select(FEATURES).toArrow()[FEATURES].combine_chunks()
     return math.log(rate / (1 - rate)), Bins.fit(to_numpy(sample, width), settings.bins)
 

@@ -54,7 +54,9 @@ def paired_aucs(scored: DataFrame, key: str, name: str) -> DataFrame:
     cells = workspace.materialize(
         first.join(second, key).where(F.col(pair[0]) < F.col(pair[1])).groupBy(*pair, "y", "p_a", "p_b").count()
     )
-    sides = cells.selectExpr(*pair, "stack(2, 'a', p_a, 'b', p_b) AS (side, p)", "y * count AS pos", "(1 - y) * count AS neg")
+    sides = cells.selectExpr(
+        *pair, "stack(2, 'a', p_a, 'b', p_b) AS (side, p)", "y * count AS pos", "(1 - y) * count AS neg"
+    )
     placements = broadcast_if_small(
         metrics.ranking_curve(metrics.pool_ties(sides, [*pair, "side"]), [*pair, "side"]).selectExpr(
             *pair,

@@ -74,7 +74,8 @@ class CsvFiles:
         # A line that repeats the header is data. All such lines are taken out, and all but one put back.
         equals = lines.join(self.headers, "path").where("line_text = header_text AND header IS NOT NULL")
         repeats = equals.groupBy("path", "line_text").count().where("count > 1")
-        self._repeats = workspace.materialize(repeats.selectExpr("path", "explode(array_repeat(line_text, int(count) - 1))"))
+        copies = repeats.selectExpr("path", "line_text", "explode(sequence(2, count))")
+        self._repeats = workspace.materialize(copies.select("path", "line_text"))
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | list[str], dialect: Dialect = DELIVERIES) -> CsvFiles:
@@ -83,7 +84,7 @@ class CsvFiles:
     def _classified(self, headers: DataFrame) -> DataFrame:
         """Every line but the headers, with its ``status``, and its ``fields`` if they are asked for."""
         others = self._lines.select("path", "line_text").join(headers, "path")
-        repeats = self._repeats.toDF("path", "line_text").join(headers, "path")
+        repeats = self._repeats.join(headers, "path")
         return (
             others.where("line_text != header_text OR header IS NULL")
             .union(repeats)

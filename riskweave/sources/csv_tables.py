@@ -31,7 +31,8 @@ class CsvTable:
         self._fields = {name: f"_field_{index}" for index, name in enumerate(columns)}
         self._text = union_all(self._parse(*layout, files) for layout, files in groups.items())
 
-        fits = (f"bit_and(IF({dialect.is_present(f)}, {dialect.fitting_types(f)}, NULL))" for f in self._fields.values())
+        fields = self._fields.values()
+        fits = (f"bit_and(IF({dialect.is_present(field)}, {dialect.fitting_types(field)}, NULL))" for field in fields)
         overlong, *types = self._text.selectExpr("any(_overlong)", *map(csv_text.narrowest_type, fits)).first()
         if overlong:
             raise _malformed(self._text.where("_overlong").select("_path", *self._fields.values()).first()[0])
@@ -39,8 +40,8 @@ class CsvTable:
 
     def read(self, types: Mapping[str, str] | None = None) -> DataFrame:
         """All rows, with the inferred types or with ``types``, in which a value that doesn't fit is null."""
-        fields = []
-        for column, (name, wanted) in zip(names.unique_names(n or "unnamed" for n in self.types), (types or self.types).items()):
+        fields, columns = [], names.unique_names(name or "unnamed" for name in self.types)
+        for column, (name, wanted) in zip(columns, (types or self.types).items()):
             field = self._fields[name]
             checked = f"CAST({self._dialect.convert(field, 'string')} AS {wanted})"
             sql = checked if wanted == self.types[name] else self._dialect.convert(field, wanted)

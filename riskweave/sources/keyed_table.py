@@ -129,7 +129,8 @@ class KeyedTable:
     def _located(self, rows: DataFrame, ranges: Sequence[_Range]) -> DataFrame:
         """Add the ``_start`` of each row's range. Hashing text keeps it the same for any integer type."""
         starts = f"from_json('{json.dumps([part.start for part in ranges])}', 'array<bigint>')"
-        hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(F.col(self._layout["locator"]).cast("string")), 2))
+        locator = F.col(self._layout["locator"]).cast("string")
+        hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(locator), 2))
         numbered = count_edges_reached(hashed, "_hash", lambda at: f"get({starts}, {at})", len(ranges) - 1, "_start")
         return numbered.withColumn("_start", F.expr(f"{starts}[_start]")).drop("_hash")
 

@@ -100,8 +100,8 @@ def path_of(tree, features, row):
 
 
 def test_node_sums_leaf_values_and_reasons_equal_their_definitions(spark):
-    matrix, settings = planted(spark, "IF(blank IS NULL, 0.3, 0.1) * signal"), replace(SMALL, l1=0.1, l2=0.1, patience=3)
-    fit = training.fit_weighted(matrix, replace(settings, learning_rate=1.0, max_rounds=8))
+    matrix = planted(spark, "IF(blank IS NULL, 0.3, 0.1) * signal")
+    fit = training.fit_weighted(matrix, replace(SMALL, learning_rate=1.0, l1=0.1, l2=0.1, patience=3, max_rounds=8))
     model, rows = fit.model, fit.rows.where("NOT in_holdout").collect()
     y = np.array([row.target for row in rows])
     weight, margin = np.where(y, fit.pos_weight, 1), np.full(len(rows), model.base)
@@ -148,7 +148,8 @@ def test_rare_gaps_are_split_off_exactly_also_after_saving(spark, tmp_path, one_
     matrix = Matrix.of(table, ["sk_id_curr", "target"], unchanged(["x"]))
     stump = replace(SMALL, leaves=2, max_rounds=1, min_rows_per_leaf=5)
     training.fit_validated(matrix, stump).model.save(spark, f"{tmp_path}/model")
-    scores = sorted(BoostedModel.load(spark, f"{tmp_path}/model").score(matrix).select("p", "target").distinct().collect())
+    loaded = BoostedModel.load(spark, f"{tmp_path}/model")
+    scores = sorted(loaded.score(matrix).select("p", "target").distinct().collect())
     assert [row.target for row in scores] == [0, 1] and scores[0].p < scores[1].p
 
 

@@ -82,7 +82,7 @@ def test_model_matrices_hold_every_number_of_their_feature_set(spark, odd_dir, t
         assert matrix[safe[feature]].dropna().to_dict() == pytest.approx(expected.to_dict()), feature
     assert spark.read.parquet(f"{tmp_path}/labels").columns == list(KEYS[1:])
 
-    sides = {split: pd.read_parquet(f"{odd_dir}/app_{split}.parquet").set_index("sk_id_curr") for split in ("train", "test")}
+    sides = {s: pd.read_parquet(f"{odd_dir}/app_{s}.parquet").set_index("sk_id_curr") for s in ("train", "test")}
     assert dict(spark.read.parquet(f"{tmp_path}/labels").collect()) == sides["train"].target.to_dict()
     everyone = pd.concat(sides).loc[matrix.index]
     layout = [row.raw_name for row in sorted(spark.read.parquet(f"{tmp_path}/feature_names").collect())]

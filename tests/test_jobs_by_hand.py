@@ -14,7 +14,10 @@ PAYMENTS = "sk_id_prev long, sk_id_curr long, amt_payment double"
 TABLES = {
     "app_train": (
         "sk_id_curr long, target int, code_gender string, days_birth long",
-        [(1, 0, "F", YOUNG), (2, 0, "F", YOUNG), (3, 1, "M", OLD), (4, 1, "f", OLD), (5, 0, "M", None), (6, 1, "M", None)],
+        [
+            *[(1, 0, "F", YOUNG), (2, 0, "F", YOUNG), (3, 1, "M", OLD)],
+            *[(4, 1, "f", OLD), (5, 0, "M", None), (6, 1, "M", None)],
+        ],
     ),
     "app_test": ("sk_id_curr long, days_birth long", [(7, YOUNG), (8, None)]),
     "bureau": (
