@@ -148,7 +148,7 @@ class _Join:
         their best partners, and this is repeated with more partners until nobody had more to try.
         """
         is_drawn = F.pmod(F.xxhash64("node", "leader"), F.col("n_members")) < FIRST_TRIES
-        first_round = self._tiles.withColumns(
+        openers = self._tiles.withColumns(
             {
                 "component": F.col("node"),
                 "asks": F.lit(True),
@@ -157,7 +157,7 @@ class _Join:
                 "n_answering": F.lit(FIRST_TRIES),
             }
         )
-        roots = connected_components(self._verified(self._candidates(first_round, 1)).where("links").select(PAIR))
+        roots = connected_components(self._verified(self._candidates(openers, 1)).where("links").select(PAIR))
         partners = FIRST_PARTNERS
         while True:
             tested = self._verified(self._candidates(self._unsettled_tiles(roots), partners))

@@ -34,9 +34,10 @@ ENTITY = ["kind", "entity"]
 
 @dataclass(frozen=True)
 class Pseudonymised:
-    """``docs`` has the input's rows and columns. ``report`` has one row for each of them too:
+    """Two views of the result, each with one row per input row.
 
-    ``doc_id``, the new ``text``, and ``spans``, the ``kind``, ``start`` and ``end`` of every surrogate in it.
+    ``docs`` has the input's columns. ``report`` has ``doc_id``, the new ``text``, and ``spans``: the
+    ``start``, ``end`` and ``kind`` of every surrogate in it.
     """
 
     docs: DataFrame
