@@ -26,7 +26,7 @@ class CsvTable:
 
     def __init__(self, spark: SparkSession, path: str, dialect: Dialect):
         self._spark, self._path, self._dialect = spark, path, dialect
-        groups = self._survey()
+        groups = self._inspect()
         columns = list(dict.fromkeys(name for header, _ in groups for name in header))
         self._fields = {name: f"_field_{index}" for index, name in enumerate(columns)}
         self._text = union_all(self._parse(*layout, files) for layout, files in groups.items())
@@ -48,7 +48,7 @@ class CsvTable:
             fields.append(Field(column, sql, name))
         return names.project(self._text, fields)
 
-    def _survey(self) -> dict[tuple[tuple[str, ...], bool], list[str]]:
+    def _inspect(self) -> dict[tuple[tuple[str, ...], bool], list[str]]:
         """The files, by their header and by whether a field spans lines."""
         lines = read_lines(self._spark.read, self._path, line_end=None).where("trim(line_text) != ''")
         lines = lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
