@@ -100,9 +100,9 @@ def fit_toxicity(
         texts = workspace.materialize(
             labelled.where(F.col("toxic").isNotNull())
             .select(frames.text_or_empty().alias("text"), F.col("toxic").cast("boolean"))
-            .repartition(spark.sparkContext.defaultParallelism, "text")
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("key"))
+            .repartition(spark.sparkContext.defaultParallelism)
         )
         (last_key,) = texts.select("key").orderBy("key").limit(max_rows).agg(F.max("key")).first()
         texts = texts.where(F.col("key") <= F.lit(last_key))
