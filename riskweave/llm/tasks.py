@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,10 @@ CHUNK_BYTES = 1 << 20
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 Batches = Iterator[pa.RecordBatch]
+State = TypeVar("State")
+
+# What this worker process keeps for the step whose tasks it ran last.
+_worker: dict[str, Any] = {}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -28,9 +34,30 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def begin_task(step: str) -> None:
+    """In a worker, let go of what an earlier step has kept."""
+    if _worker.get("step") != step:
+        _worker.clear()
+        _worker["step"] = step
+    pa.default_memory_pool().release_unused()
+
+
+def step_state(make: Callable[[], State]) -> State:
+    """In a worker, the one object, such as a cache, that the current step keeps from task to task."""
+    if "state" not in _worker:
+        _worker["state"] = make()
+    return _worker["state"]
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    step = uuid.uuid4().hex
+
+    def run(batches: Batches) -> Batches:
+        begin_task(step)
+        return function(batches)
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_chunks(

@@ -19,6 +19,7 @@ import math
 import random
 import re
 import unicodedata
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -68,7 +69,10 @@ class ToxicityModel:
         return docs.where(self._score(docs) < threshold)
 
     def _score(self, docs: DataFrame) -> Column:
+        step = uuid.uuid4().hex
+
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tasks.begin_task(step)
             margins = _remembering(self.machine)
             for texts in batches:
                 yield pa.array(_logistic(_evidence(texts, margins) @ self.calibration))
@@ -234,8 +238,10 @@ def _with_margins(batches: tasks.Batches, machine: KernelMachine) -> tasks.Batch
         yield batch.append_column("margin", pa.array(machine.margins(strings(batch["word"]))))
 
 
-def _remembering(machine: KernelMachine) -> Memo:
-    return Memo(lambda words: machine.margins(list(map(plain_spelling, words))).tolist())
+def _remembering(machine: KernelMachine) -> Callable[[Sequence[str]], list[float]]:
+    """The margins of words as they are written. The kernel sees each plain spelling once."""
+    memo = tasks.step_state(lambda: Memo(lambda words: machine.margins(words).tolist()))
+    return lambda words: memo(list(map(plain_spelling, words)))
 
 
 def _describe(batches: tasks.Batches, machine: KernelMachine) -> tasks.Batches:

@@ -7,7 +7,7 @@ per occurrence is an array operation.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -87,18 +87,18 @@ class Memo:
     """Remembers a batch function's value for recent words. It forgets them all when it is full."""
 
     CAPACITY_BYTES = 48 << 20
-    BYTES_PER_ENTRY = 150
+    BYTES_PER_ENTRY = 110
 
     def __init__(self, compute: Callable[[list], Sequence]):
         self._compute = compute
         self._known: dict = {}
         self._bytes = 0
 
-    def __call__(self, distinct: Sequence[Hashable]) -> list:
+    def __call__(self, words: Sequence[str]) -> list:
         if self._bytes > self.CAPACITY_BYTES:
             self._known, self._bytes = {}, 0
         known = self._known
-        if new := [word for word in distinct if word not in known]:
+        if new := list({word: None for word in words if word not in known}):
             known.update(zip(new, self._compute(new)))
-            self._bytes += self.BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return [known[word] for word in distinct]
+            self._bytes += self.BYTES_PER_ENTRY * len(new) + sum(map(len, new))
+        return [known[word] for word in words]
