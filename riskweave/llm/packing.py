@@ -89,7 +89,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _cut(chunk: pa.RecordBatch, vocabulary: Broadcast[bytes], capacity: int, end_id: int) -> pa.RecordBatch:
-    ids, bounds = tokenizing.encoder_for(vocabulary.value).encode(chunk["text"], end_id)
+    ids, bounds = tokenizing.encoder_for(vocabulary).encode(chunk["text"], end_id)
     n_tokens = np.diff(bounds)
     piece_bounds = arrays.bounds_of(-(-n_tokens // capacity))
     document = arrays.owners_of(piece_bounds)

@@ -160,7 +160,7 @@ def _header(dictionary: bytes) -> bytes:
 def _compress(
     chunk: pa.RecordBatch, vocabulary: Broadcast[bytes], dictionary: bytes, id_type: str, end_id: int
 ) -> pa.RecordBatch:
-    ids, bounds = tokenizing.encoder_for(vocabulary.value).encode(chunk["text"], end_id)
+    ids, bounds = tokenizing.encoder_for(vocabulary).encode(chunk["text"], end_id)
     compressor = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL, _loaded(dictionary), write_checksum=True, write_dict_id=False
     )

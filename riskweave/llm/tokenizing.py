@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import string
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from riskweave.llm import arrays
+from riskweave.llm import arrays, tasks
 
 TOKEN_ID = np.dtype("<u4")
 MAX_VOCABULARY_BYTES = 64 << 20
@@ -123,10 +122,9 @@ class Encoder:
         return np.array(result.ids, TOKEN_ID)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: bytes) -> Encoder:
-    """This process's encoder, which keeps its words from task to task."""
-    return Encoder(vocabulary)
+def encoder_for(vocabulary: Broadcast[bytes]) -> Encoder:
+    """In a worker, the step's encoder, which keeps its words from task to task."""
+    return tasks.step_state(lambda: Encoder(vocabulary.value))
 
 
 def _word_ends(utf8: np.ndarray, may_begin: bytes) -> np.ndarray:
