@@ -37,7 +37,6 @@ from riskweave.operators.joins import broadcast_if_small, join_groups
 from riskweave.session import SHUFFLE_PARTITIONS, settings_changed
 
 SHINGLES_PER_BUCKET = 1_000_000
-BUCKETS_PER_PARTITION = 2
 # A side of a cell has about this many sets, or fewer if their bitmaps are large.
 SETS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 4_000_000
@@ -182,13 +181,14 @@ class _Join:
         """The distinct sets that share enough of their shingles with the rest of the corpus."""
         (n_shingles,) = self.sets.agg(F.sum("size")).first()
         partitions = int(self.sets.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        n_buckets = max(BUCKETS_PER_PARTITION * partitions, (n_shingles or 0) // SHINGLES_PER_BUCKET)
+        n_buckets = partitions * math.ceil((n_shingles or 1) / SHINGLES_PER_BUCKET / partitions)
         pack = partial(shingles.pack_postings, n=self._n, n_buckets=n_buckets)
         credits = "sharers binary, counts binary"
         shared = (
-            tasks.map_batches(self._texts.select("text"), pack, f"bucket long, marks binary, owners binary, {credits}")
+            tasks.map_batches(self._texts.select("text"), pack, f"bucket int, marks binary, owners binary, {credits}")
+            .repartitionById(partitions, "bucket")
             .groupBy("bucket")
-            .applyInArrow(lambda postings: shingles.count_shared(postings, n_buckets), f"bucket long, {credits}")
+            .applyInArrow(lambda postings: shingles.count_shared(postings, n_buckets), f"bucket int, {credits}")
             .groupBy("bucket")
             .applyInArrow(shingles.total_credits, "owner long, n_shared long")
         )

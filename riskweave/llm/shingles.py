@@ -164,7 +164,7 @@ def _packed(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts = arrays.run_starts(buckets[order])
     packed = {name: arrays.to_binary(values[order], np.append(starts, len(order))) for name, values in columns.items()}
-    return {"bucket": pa.array(buckets[order[starts]]), **packed}
+    return {"bucket": pa.array(buckets[order[starts]], pa.int32()), **packed}
 
 
 def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
