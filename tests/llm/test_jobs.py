@@ -66,7 +66,8 @@ def test_packing_wastes_almost_nothing(spark, data_dir, texts):
 def test_shards(spark, data_dir, texts):
     rows = sorted(jobs.stratified_shards(spark, data_dir).collect())
     encoded = {doc_id: text.encode() for doc_id, text in texts.items()}
-    assert [row[:4] for row in rows] == [(key, len(text) + 1, zlib.crc32(text), "rows") for key, text in encoded.items()]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "rows") for doc_id, text in encoded.items()]
+    assert [row[:4] for row in rows] == expected
     sizes = Counter(row.shard for row in rows)
     assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 1
 
