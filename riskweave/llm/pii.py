@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from riskweave import workspace
 from riskweave.llm import frames, surrogates
 from riskweave.llm.frames import ROW
-from riskweave.llm.pii_patterns import FEMALE_TITLE, IDENTIFIER, KINDS, NAME_WORD, OTHER_TITLE, PERSON, WORD_START
+from riskweave.llm.pii_patterns import (
+    FEMALE_TITLE,
+    IDENTIFIER,
+    IDENTIFIER_CUE,
+    KINDS,
+    NAME_WORD,
+    OTHER_TITLE,
+    PERSON,
+    WORD_START,
+)
 from riskweave.llm.surrogates import GIVEN_NAME, SURNAME
 from riskweave.operators.joins import union_all
 
@@ -52,13 +61,14 @@ def pseudonymise(docs: DataFrame, key: str, length_column: str | None = None) ->
     has ``length_column``, a rewritten row gets its new number of characters there.
     """
     spark = docs.sparkSession
-    has_mention = frames.text_or_empty().rlike(f"{WORD_START}(?:{IDENTIFIER}|{PERSON})")
+    has_mention = has_personal_data(frames.text_or_empty())
     path = workspace.scratch_path(spark)
     # The tables that pair real values with surrogates are gone when the scope ends.
     with workspace.scratch_scope(spark):
         number = F.monotonically_increasing_id().alias("number")
         numbered = docs.where(has_mention).select(frames.whole_row(docs), number)
-        affected = workspace.materialize(numbered.withColumn("persons", _find(F.col(f"{ROW}.text"), PERSON)))
+        persons = F.regexp_extract_all(f"{ROW}.text", F.lit(PERSON), 0)
+        affected = workspace.materialize(numbered.withColumn("persons", persons))
         mentions = workspace.materialize(_mentions(affected))
         entities = workspace.materialize(
             mentions.where("kind IS NOT NULL")
@@ -78,6 +88,11 @@ def pseudonymise(docs: DataFrame, key: str, length_column: str | None = None) ->
     return Pseudonymised(everything.select(f"{ROW}.*"), everything.select(f"{ROW}.doc_id", f"{ROW}.text", "spans"))
 
 
+def has_personal_data(text: Column) -> Column:
+    """Whether ``pseudonymise`` would change the text. The full patterns run only where a cue calls for them."""
+    return (text.rlike(IDENTIFIER_CUE) & text.rlike(f"{WORD_START}{IDENTIFIER}")) | text.rlike(PERSON)
+
+
 def _find(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{WORD_START}(?:{pattern})"), 0)
 

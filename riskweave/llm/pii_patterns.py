@@ -6,12 +6,19 @@ from typing import NamedTuple
 
 
 class Kind(NamedTuple):
-    """A mention is a ``lead``, which is kept because it only tells the type, and the ``value``."""
+    """A mention is a ``lead``, which is kept because it only tells the type, and the ``value``.
+
+    Every text with a mention also holds the ``cue``, which is far cheaper to look for. It begins
+    with one of the ``_CUE_STARTS``, and for most numbers it is just three digits.
+    """
 
     lead: str
     value: str
+    cue: str = r"\d{3}"
 
 
+# Java tests listed characters with one table lookup, and ranges one by one.
+_CUE_STARTS = "[0123456789@=:+_ABJ-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _NUMBER_END = r"(?!\w|[.,-]\d)"
@@ -19,32 +26,43 @@ _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|(?:access|secr
 
 # Where two kinds match at the same place, the earlier one wins.
 KINDS = {
-    "email": Kind("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    "email": Kind("", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", "@"),
     "secret": Kind(
         rf"{_SECRET_NAME}[\"']?+[ \t]{{0,8}}+(?:=[ \t]{{0,8}}+[\"']?+|:[ \t]{{0,8}}+(?:[\"']|(?=\S{{0,64}}\d)))",
         r"(?=[^\s\"']{0,5}[A-Za-z0-9])[^\s\"',;]{5,}[^\s\"',;.]",
+        rf"[=:](?<={_SECRET_NAME}[\"']?[ \t]{{0,8}}.)",
     ),
     "credential": Kind(
         r"A[KS]IA(?=[A-Z0-9]{16})|gh[pousr]_|xox[abprs]-|[sr]k_(?:live|test)_|sk-(?=\w{20})|AIza|eyJ|Bearer ",
         r"[\w.+/=-]{15,}[\w=]",
+        r"A[KS]IA|AIza|Bearer |[_J-](?<=gh._|xox.-|[sr]k[_-]|eyJ)",
     ),
-    "private key": Kind(r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s{0,4}+", r"[A-Za-z0-9+/=\s]{32,}+"),
+    "private key": Kind(r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s{0,4}+", r"[A-Za-z0-9+/=\s]{32,}+", "BEGIN "),
     "iban": Kind(
         r"[A-Z]{2}",
         r"\d\d(?=[ A-Z]{0,6}\d{3})(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)(?!\w)",
     ),
-    "hex key": Kind("", r"(?=\d{0,31}[a-fA-F])(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,}+(?!\w)"),
+    "hex key": Kind(
+        "",
+        r"(?=\d{0,31}[a-fA-F])(?=[a-fA-F]{0,31}\d)[0-9a-fA-F]{32,}+(?!\w)",
+        r"\d(?:\p{XDigit}{8}|(?<=\p{XDigit}{8}))",
+    ),
     "card": Kind(
         "",
         rf"(?<!\d[.,])(?:\d{{14,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
     ),
     "national id": Kind("", rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}"),
-    "ipv4": Kind("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"),
-    "ipv6": Kind("", rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?![\w:])"),
+    "ipv4": Kind("", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)", r"\d\.\d{1,3}\.\d"),
+    "ipv6": Kind(
+        "",
+        rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?![\w:])",
+        rf":{_HEXTET}:",
+    ),
     "phone": Kind(
         r"(?:\+\d{1,3}[ .-]|\+\d(?=\()|\+\d\d(?=\d{7}))?",
         r"(?:\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
         rf"|(?<=\+\d{{1,3}}[ .-]?)(?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{6,10}}){_NUMBER_END}",
+        r"\d{3}|\+\d",
     ),
 }
 
@@ -65,10 +83,13 @@ OTHER_TITLE = r"(?:Mr|Dr|Prof)\.?|Monsieur|Herr|Señor|[Гг]осподин|[Κ
 
 WORD_START = r"(?<![\p{L}\p{N}])"
 NAME_WORD = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?(?![\p{L}\p{N}])"
-IDENTIFIER = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS.values())
+ANY_KIND = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS.values())
+# No kind begins with a lower-case word that the next word follows, so most words need just this one test.
+IDENTIFIER = rf"(?!\p{{Ll}}++[.,]? \p{{L}})(?:{ANY_KIND})"
+IDENTIFIER_CUE = f"(?={_CUE_STARTS})(?:{'|'.join(dict.fromkeys(kind.cue for kind in KINDS.values()))})"
 
 _GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 PERSON = (
-    rf"(?=[\p{{Lu}}гκ])(?:(?:{FEMALE_TITLE}|{OTHER_TITLE}) {NAME_WORD}(?: {NAME_WORD})?"
+    rf"(?=[\p{{Lu}}гκ]){WORD_START}(?:(?:{FEMALE_TITLE}|{OTHER_TITLE}) {NAME_WORD}(?: {NAME_WORD})?"
     rf"|(?=\p{{L}}++ \p{{Lu}})(?:(?:{_GIVEN_NAME}) ){{1,3}}(?:\p{{Lu}}\. )?{NAME_WORD})"
 )
