@@ -52,19 +52,9 @@ class CsvTable:
         """The files, by their header and by whether a field spans lines."""
         lines = read_lines(self._spark.read, self._path, line_end=None).where("trim(line_text) != ''")
         lines = lines.withColumn("place", F.struct("split_start", F.monotonically_increasing_id()))
-        files = (
-            lines.withColumn("n_fields", F.expr(csv_text.count_fields("line_text")))
-            .groupBy("path")
-            .agg(
-                F.min_by("line_text", "place").alias("first_line"),
-                F.expr("any(n_fields IS NULL) AS spans"),
-                F.max("n_fields").alias("widest"),
-            )
-            .selectExpr("path", csv_text.split_fields("first_line"), "spans", "widest")
-        )
         groups = defaultdict(list)
         # Spark's own listing already holds an entry for every file.
-        for path, header, spans, widest in sorted(files.collect()):
+        for path, header, spans, widest in sorted(_describe_files(lines).collect()):
             if header is None:
                 raise ValueError(f"{path} has a quote that never closes in its header line")
             if not spans and widest > len(header):
@@ -97,6 +87,23 @@ class CsvTable:
         )
 
 
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """Each file's header, whether a line of it ends inside quotes, and the most fields on a line.
+
+    Spark would sort all lines to aggregate a string. With a set among the aggregates it hashes instead.
+    """
+    return (
+        lines.withColumn("n_fields", F.expr(csv_text.count_fields("line_text")))
+        .groupBy("path")
+        .agg(
+            F.min_by("line_text", "place").alias("first_line"),
+            F.expr("array_contains(collect_set(n_fields IS NULL), true) AS spans"),
+            F.max("n_fields").alias("widest"),
+        )
+        .selectExpr("path", csv_text.split_fields("first_line"), "spans", "widest")
+    )
+
+
 def _malformed(path: str) -> ValueError:
     return ValueError(f"{path} has a malformed line (too many fields)")
 

@@ -11,6 +11,7 @@ from riskweave.modeling import explanation, training
 from riskweave.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from riskweave.operators.rollup import recent_rollup
 from riskweave.plans import applications, calibration, evaluation, histories, rollups
+from riskweave.sources import csv_tables
 from riskweave.sources.csv_files import CsvFiles
 from riskweave.sources.csv_tables import CsvTable
 from riskweave.sources.keyed_table import KeyedTable
@@ -122,3 +123,11 @@ def test_csv_rows_are_converted_where_they_are_read(spark, tmp_path):
 def test_a_streams_lookup_of_a_few_keys_shuffles_nothing(spark, tmp_path):
     table = KeyedTable.of(spark.range(100), str(tmp_path), "id")
     assert shuffles(table.read(matching=spark.range(3))) == []
+
+
+def test_csv_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "loans.csv").write_text("id,amount\n1,2.5\n")
+    describe, described = csv_tables._describe_files, []
+    monkeypatch.setattr(csv_tables, "_describe_files", lambda lines: described.append(describe(lines)) or described[0])
+    assert CsvTable(spark, str(tmp_path), EXPORTS).types == {"id": "bigint", "amount": "double"}
+    assert "Sort" not in plan_of(described[0])
