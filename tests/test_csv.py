@@ -188,3 +188,14 @@ def test_a_deliberately_corrupted_part_fails_by_name(spark, tmp_path, lines, fau
     root = write_files(tmp_path, {"good.csv": ["id,note", "1,a"], "bad.csv": lines})
     with pytest.raises(ValueError, match=f"bad.csv has {fault}"):
         CsvTable(spark, root, csv_text.DELIVERIES)
+
+
+def test_integers_are_bigint_up_to_its_limits_and_double_beyond(spark):
+    expected = {
+        **dict.fromkeys(["0", " +7 ", "9" * 18, "0" * 30, str(2**63 - 1), str(-(2**63))], "bigint"),
+        **dict.fromkeys(["7.", ".5", "1e3", "inf", "9" * 19, str(2**63), str(-(2**63) - 1)], "double"),
+        **dict.fromkeys([".", "-", "1.2.3", "1d", "0x10"], "string"),
+    }
+    inferred = csv_text.narrowest_type(f"({csv_text.DELIVERIES.fitting_types('field')})")
+    fields = spark.createDataFrame(zip(expected), "field string")
+    assert dict(fields.selectExpr("field", inferred).collect()) == expected
