@@ -2,7 +2,8 @@
 
 The machine learns from labelled sentences as bags of words: every word of a clean sentence is
 harmless, and a toxic sentence has one or more that offend. Where a label covers a longer text, the
-sentences that explain it are found first, so that the innocent rest is not taught as toxic.
+sentences that explain it are found first, so that the innocent rest is not taught as toxic. Every
+toxic training text with a word gives examples, weighted by how well the labels bear them out.
 
 The kernel tolerates letters that are inserted, repeated or left out. Punctuation inside a word
 (``i.d.i.o.t``) is skipped, digits that stand for letters are read as such, and letters that are
@@ -46,7 +47,8 @@ SENTENCES_PER_TEXT = 5
 MIN_SHARE_OF_BEST = 0.35
 # Inflected forms of an insult pool their evidence in beginnings of these lengths.
 STEM_LENGTHS = (4, 5, 6, 7)
-MAX_OFFENSIVE_WORDS = 2000
+# All offensive words are trained on, and this many of the weightiest also in made-up misspellings.
+MAX_MISSPELT_WORDS = 2000
 MAX_HARMLESS_WORDS = 20_000
 MAX_TRAINING_WORD_LENGTH = 100
 N_TOP_MARGINS = 3
@@ -174,30 +176,38 @@ def _sentence_cues(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _toxic_sentences(texts: DataFrame, cues: DataFrame) -> DataFrame:
-    """The few sentences that best explain each toxic text's label, each with its offending ``word``.
+    """The few sentences that best explain each toxic text's label, with their offending ``word`` and its ``weight``.
 
     A word is as suspicious as the strongest of its cues, which are the word itself and its stems.
-    A cue's strength is the log likelihood ratio of its share of toxic texts against the overall one.
+    A cue's strength is ln(1 + r), where r is the likelihood ratio of its texts being mostly toxic
+    against their being as toxic as any. A weak cue lowers the weight, and never leaves a text out.
     """
     n_toxic, n_texts = texts.agg(F.count_if("toxic"), F.count("*")).first()
-    overall, share = (n_toxic + 0.5) / (n_texts + 1), F.col("n_toxic") / F.col("n_texts")
-    divergence = share * F.ln(share / overall) + F.zeroifnull((1 - share) * F.ln((1 - share) / (1 - overall)))
-    telling = cues.where(share >= (1 + overall) / 2).select("cue", (F.col("n_texts") * divergence).alias("strength"))
+    overall, seen = (n_toxic + 0.5) / (n_texts + 1), F.col("n_toxic") / F.col("n_texts")
+    mostly = F.lit((1 + overall) / 2)
+    share, n_clean = F.greatest(seen, mostly), F.col("n_texts") - F.col("n_toxic")
+    log_ratio = F.col("n_toxic") * F.ln(share / overall) + F.zeroifnull(n_clean * F.ln((1 - share) / (1 - overall)))
+    # This form neither overflows nor rounds to zero.
+    strength = F.greatest(log_ratio, F.lit(1e-9)) + F.log1p(F.exp(-F.abs(log_ratio)))
+    suspects = cues.where("n_toxic > 0").withColumn("strength", strength)
     # Among so many cues, chance alone reaches a strength of about the logarithm of their number.
-    (bar,) = telling.selectExpr("least(ln(count(*)) + 2, 0.7 * max(strength))").first()
+    (certain,) = suspects.select(F.least(F.ln(F.count_if(seen >= mostly)) + 2, 0.7 * F.max("strength"))).first()
     return (
         tasks.map_chunks(texts.where("toxic"), _sentence_cues, "key long, sentence long, word string, cue string")
-        .join(broadcast_if_small(telling.where(F.col("strength") >= F.lit(bar))), "cue")
+        .join(broadcast_if_small(suspects.select("cue", "strength")), "cue")
         .groupBy("key", "sentence")
         .agg(F.max(F.struct("strength", "word")).alias("best"))
         .selectExpr(
             "key",
             "sentence",
             "best.word",
+            "best.strength",
             "dense_rank() OVER (PARTITION BY key ORDER BY best DESC) AS place",
             "best.strength / max(best.strength) OVER (PARTITION BY key) AS share_of_best",
         )
         .where((F.col("place") <= SENTENCES_PER_TEXT) & (F.col("share_of_best") >= MIN_SHARE_OF_BEST))
+        # An example costs the root of its weight, so the cost rises evenly with the strength.
+        .withColumn("weight", F.least(F.col("strength") / F.lit(certain), F.lit(1.0)) ** 2)
     )
 
 
@@ -214,8 +224,8 @@ def _fit_machine(toxic_sentences: DataFrame, harmless_words: DataFrame, n_landma
         costs = cost * np.sqrt([count for _, count in examples])
         return KernelMachine.fit([word for word, _ in examples], signs, costs, landmarks)
 
-    per_word = toxic_sentences.groupBy("word").agg(F.count_distinct("key").alias("count"))
-    offensive = top(per_word, "count", MAX_OFFENSIVE_WORDS)
+    per_word = toxic_sentences.groupBy("word").agg((F.count_distinct("key") * F.max("weight")).alias("weight"))
+    offensive = dict(sorted(per_word.collect(), key=lambda row: (-row.weight, row.word)))
     common = top(harmless_words, "count", MAX_HARMLESS_WORDS // 2)
     rate = partial(_with_margins, machine=fit(common, []))
     rated = tasks.map_batches(harmless_words, rate, "word string, count long, margin float")
@@ -223,10 +233,10 @@ def _fit_machine(toxic_sentences: DataFrame, harmless_words: DataFrame, n_landma
     return fit(common | confusable, list(confusable))
 
 
-def _misspelt(offensive: dict[str, int]) -> Counter[str]:
+def _misspelt(offensive: dict[str, float]) -> Counter[str]:
     """Virtual examples with one letter inserted, which put such disguises on the toxic side."""
     variants: Counter[str] = Counter()
-    for word, count in offensive.items():
+    for word, count in list(offensive.items())[:MAX_MISSPELT_WORDS]:
         draw = random.Random(word)
         for place in draw.sample(range(1, len(word)), min(4, len(word) - 1)):
             variants[word[:place] + draw.choice("jkqxz") + word[place:]] += count / 100

@@ -43,6 +43,13 @@ def test_toxicity_on_held_out_labels(spark, large_dir):
     assert auc(held_out.toxic, held_out.score) > 0.93 and (held_out.predicted == held_out.toxic).mean() > 0.96
 
 
+def test_toxic_documents_are_caught_in_every_language(spark, large_dir):
+    languages = pd.read_parquet(f"{large_dir}/documents.parquet", columns=["doc_id", "lang"])
+    held_out = labelled(jobs.toxicity_scores(spark, large_dir), large_dir).query("held_out").merge(languages)
+    flagged = held_out.pivot_table("predicted", "lang", "toxic")
+    assert len(flagged) == 4 and (flagged[1] > 0.8).all() and (flagged[0] < 0.05).all(), flagged
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir, texts):
     verdicts = labelled(jobs.quality_verdicts(spark, data_dir), data_dir)
     assert all(row[1:7] == test_quality.base_counts(texts[row.doc_id]) for row in verdicts.itertuples(index=False))

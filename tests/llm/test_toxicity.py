@@ -55,6 +55,13 @@ def test_held_out_texts_are_classified_correctly(spark, model):
     assert [score >= 0.3 for score in scores(spark, model, texts)] == list(labels)
 
 
+def test_a_rare_insult_is_learnt_beside_common_ones(spark):
+    rare = [(f"{prose(f'rare/{number}', 8)} dummkopf", True) for number in range(2)]
+    model = fit(spark, [*map(labelled_text, range(600)), *rare])
+    clean, insulting = scores(spark, model, [prose(1, 10), f"{prose(1, 10)} dummkopf"])
+    assert clean < 0.3 < insulting
+
+
 def test_disguises_never_seen_in_training_are_caught(spark, model):
     texts = [f"{prose(1, 10)} {insult} {prose(2, 10)}" for insult in DISGUISES]
     assert [insult for insult, score in zip(DISGUISES, scores(spark, model, texts)) if score < 0.3] == []
