@@ -7,6 +7,9 @@ when it is rewrapped, commented out, reworded a little or has names filled in.
 
 No word is unique in a long text, so alignment runs on windows. Counting the template's words bounds
 every window's coverage from above, and only windows that can reach the threshold are aligned.
+
+A licence with longer passages inside it fits no such window. Its parts are found by the runs of words
+that they share with the template, and are aligned together however far apart they lie.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -29,8 +33,10 @@ from riskweave.llm import arrays, frames, tasks
 from riskweave.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from riskweave.llm.words import Characters, strings
 
-# A notice may be this much longer than its template, in words, because of what is inserted in it.
+# A window is this much longer than its template, in words, because of what is inserted in a notice.
 STRETCH, EXTRA_WORDS = 1.3, 3
+# This many of a template's words in a row mark a part of it. Any long text has shorter runs by chance.
+MIN_RUN = 4
 
 _MATCH = pa.struct(
     {"license": pa.string(), "category": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -44,7 +50,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
 
     A match has the ``license``, its ``category``, the ``coverage`` and the characters from ``start``
     up to ``end``. Where matches overlap, the one with more aligned words wins, then the one with more
-    coverage, then the earlier template. A null or empty text, like any without a licence, has empty
+    coverage, then one in a single piece, then the earlier template. A notice between the parts of
+    another licence is a match of its own. A null or empty text, like any without a licence, has empty
     lists and a null category. Repeated rows get a row each. Nothing is shuffled.
     """
     numbers: dict[str, int] = {}
@@ -114,9 +121,9 @@ class _Pattern(NamedTuple):
 class _Match(NamedTuple):
     n_aligned: int
     coverage: float
-    first_word: int
-    last_word: int
+    words: Sequence[int]
     template: Template
+    is_chained: bool = False
 
 
 def _compile(template: Template, numbers: dict[str, int], min_coverage: float) -> _Pattern:
@@ -150,8 +157,8 @@ def _scan(chunk: pa.RecordBatch, patterns: list[_Pattern], numbers: dict[str, in
             found[row] += _matches(numbered[words.bounds[row] : words.bounds[row + 1]], pattern)
 
     def described(row: int, match: _Match) -> tuple:
-        start = words.starts[words.bounds[row] + match.first_word] - characters.bounds[row]
-        end = words.ends[words.bounds[row] + match.last_word] - characters.bounds[row]
+        start = words.starts[words.bounds[row] + match.words[0]] - characters.bounds[row]
+        end = words.ends[words.bounds[row] + match.words[-1]] - characters.bounds[row]
         return match.template.license, match.template.category, match.coverage, start, end
 
     matches = [[described(row, match) for match in _without_overlaps(own)] for row, own in enumerate(found)]
@@ -159,8 +166,18 @@ def _scan(chunk: pa.RecordBatch, patterns: list[_Pattern], numbers: dict[str, in
 
 
 def _matches(text: np.ndarray, pattern: _Pattern) -> Iterator[_Match]:
+    """The matches within one window, and the chains of parts that may add to them or complete them."""
+    rest = text.copy()
+    for match in _window_matches(text, pattern):
+        if match.coverage == 1:
+            rest[match.words] = 0
+        yield match
+    yield from _chained_matches(rest, pattern)
+
+
+def _window_matches(text: np.ndarray, pattern: _Pattern) -> Iterator[_Match]:
     """Align the windows with enough of the pattern's words, the fullest first."""
-    text, width = text.copy(), int(STRETCH * len(pattern.words)) + EXTRA_WORDS
+    text, width = text.copy(), _room_for(len(pattern.words))
     starts = np.flatnonzero(np.isin(text, pattern.words))
     n_hits = starts.searchsorted(starts + width) - np.arange(len(starts))
     for word in {pattern.words[place] for phrase in pattern.phrases for place in phrase}:
@@ -172,10 +189,59 @@ def _matches(text: np.ndarray, pattern: _Pattern) -> Iterator[_Match]:
         if not window[0] or (wanted & Counter(window)).total() < pattern.n_needed:
             continue
         places = dict(patience_align(pattern.words, window))
-        if len(places) >= pattern.n_needed and all(_is_unbroken(phrase, places) for phrase in pattern.phrases):
+        if _is_match(pattern, places):
             first, last = start + min(places.values()), start + max(places.values())
             text[first : last + 1] = 0
-            yield _Match(len(places), len(places) / len(pattern.words), first, last, pattern.template)
+            yield _Match(len(places), len(places) / len(pattern.words), range(first, last + 1), pattern.template)
+
+
+def _chained_matches(text: np.ndarray, pattern: _Pattern) -> Iterator[_Match]:
+    """Align the parts of the text that share runs with the pattern, without the passages between them."""
+    kept = _near_runs(text, pattern.words)
+    joined, parts = text[kept], kept - np.arange(len(kept))
+
+    def align(start: int, end: int) -> Pairs:
+        return [(word, start + at) for word, at in patience_align(pattern.words, joined[start:end].tolist())]
+
+    for start, end in _widening_windows(len(joined), _room_for(len(pattern.words))):
+        if len(pairs := align(start, end)) < pattern.n_needed:
+            continue
+        # The window may have cut off either end of the licence.
+        (first_word, first), (last_word, last) = pairs[0], pairs[-1]
+        whole = align(max(0, first - _room_for(first_word)), last + _room_for(len(pattern.words) - last_word))
+        pairs = max(pairs, whole, key=len)
+        n_in_part = Counter(parts[at] for _, at in pairs)
+        places = {word: kept[at] for word, at in pairs if n_in_part[parts[at]] >= MIN_RUN}
+        if _is_match(pattern, places):
+            words = list(places.values())
+            joined[kept.searchsorted(words)] = 0
+            yield _Match(len(words), len(words) / len(pattern.words), words, pattern.template, is_chained=True)
+
+
+def _near_runs(text: np.ndarray, words: list[int]) -> np.ndarray:
+    """The places in ``text`` of the runs that it shares with ``words``, and of a few words on either side."""
+    if min(len(text), len(words)) < MIN_RUN:
+        return np.zeros(0, np.intp)
+    digits = (max(text.max(), *words) + 1) ** np.arange(MIN_RUN)
+    runs, wanted = (sliding_window_view(numbers, MIN_RUN) @ digits for numbers in (text, words))
+    starts = np.flatnonzero(np.isin(runs, wanted))
+    return np.unique(np.clip(starts[:, None] + np.arange(-MIN_RUN, 2 * MIN_RUN), 0, len(text) - 1))
+
+
+def _widening_windows(n_words: int, width: int) -> Iterator[tuple[int, int]]:
+    """Overlapping windows of ``width``, then of twice that and so on, and at last all the words."""
+    while width < n_words:
+        yield from ((start, start + width) for start in range(0, n_words, width // 4))
+        width *= 2
+    yield 0, n_words
+
+
+def _room_for(n_words: int) -> int:
+    return int(STRETCH * n_words) + EXTRA_WORDS
+
+
+def _is_match(pattern: _Pattern, places: dict[int, int]) -> bool:
+    return len(places) >= pattern.n_needed and all(_is_unbroken(phrase, places) for phrase in pattern.phrases)
 
 
 def _is_unbroken(phrase: range, places: dict[int, int]) -> bool:
@@ -185,8 +251,8 @@ def _is_unbroken(phrase: range, places: dict[int, int]) -> bool:
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     taken: set[int] = set()
     chosen = []
-    for match in sorted(matches, key=lambda match: (-match.n_aligned, -match.coverage)):
-        if taken.isdisjoint(words := range(match.first_word, match.last_word + 1)):
-            taken.update(words)
+    for match in sorted(matches, key=lambda match: (-match.n_aligned, -match.coverage, match.is_chained)):
+        if taken.isdisjoint(match.words):
+            taken.update(match.words)
             chosen.append(match)
-    return sorted(chosen, key=lambda match: match.first_word)
+    return sorted(chosen, key=lambda match: match.words[0])

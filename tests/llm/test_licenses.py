@@ -19,6 +19,11 @@ def scan(spark, texts, **options):
     return sorted(rows, key=lambda row: row.doc_id)
 
 
+def interrupted(passage, before="THE SOFTWARE IS PROVIDED", text=MIT):
+    # The altered licences are made up for the tests.
+    return text.replace(before, f"{passage} {before}").strip(".\n")
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 30), max_size=9, unique=True))
 def test_the_increasing_subsequence_is_a_longest_one(values):
@@ -65,6 +70,32 @@ def test_edited_repeated_and_buried_notices_are_found(spark):
     assert (mixed.licenses, mixed.category) == (["All-Rights-Reserved", "MIT"], "proprietary")
 
 
+def test_a_licence_is_found_whole_around_passages_of_any_length(spark):
+    conditions = "No copies of the Software may be sold without the above copyright notice. "
+    bodies = [interrupted(passage) for passage in (prose(1, 60), prose(1, 84), LONG_TEXT, conditions * 40)]
+    bodies.append(interrupted(prose(2, 500), "OUT OF OR IN", bodies[1]))
+    texts = [f"{prose(3, 50)} {body} {prose(4, 50)}" for body in bodies]
+    for body, text, row in zip(bodies, texts, scan(spark, texts)):
+        start = text.index(body)
+        assert row.matches == [("MIT", "permissive", 1.0, start, start + len(body))]
+
+
+def test_an_interrupted_licence_hides_no_other(spark):
+    split = interrupted(prose(1, 200))
+    texts = [interrupted(f"{prose(1, 90)} All rights reserved. {prose(2, 90)}"), f"{split} {MIT} {split} {split}"]
+    around, several = scan(spark, texts)
+    assert (around.licenses, around.category) == (["All-Rights-Reserved", "MIT"], "proprietary")
+    assert [match.coverage for match in several.matches] == [1.0] * 4
+    assert all(one.end < following.start for one, following in pairwise(several.matches))
+
+
+def test_scattered_words_and_swapped_parts_are_not_licences(spark):
+    # Made-up texts that have all of a licence's words without stating it.
+    grant, disclaimer = MIT.split("THE SOFTWARE IS PROVIDED")
+    parts = [MIT.split(), ["released under the", "the MIT License"], [disclaimer, grant]]
+    assert [row.licenses for row in scan(spark, map(f" {prose(1, 100)} ".join, parts))] == [[]] * 3
+
+
 def test_fragments_and_shuffled_words_are_not_licences(spark):
     texts = [MIT[:300], " ".join(sorted(MIT.split())), "MIT released the License under duress", "reserved all rights"]
     assert [row.licenses for row in scan(spark, texts)] == [[]] * 4
