@@ -209,3 +209,21 @@ def test_a_resumed_run_reuses_finished_work_and_equals_an_unbroken_one(spark, tm
         CrossValidation(spark, f"{tmp_path}/broken", replace(SMALL, seed=1), n_folds=3, resume=True)
     with pytest.raises(RuntimeError, match="not finished"):
         start("broken").out_of_fold_scores()
+
+
+def test_the_pass_for_each_tree_reads_no_features(spark, monkeypatch):
+    passes, leaf_sums = [], boosting._leaf_sums
+
+    def recording(rows, *others):
+        passes.append((rows.is_cached, any(kind.startswith("array") for _, kind in rows.dtypes)))
+        return leaf_sums(rows, *others)
+
+    monkeypatch.setattr(boosting, "_leaf_sums", recording)
+    training.fit_validated(planted(spark), replace(SMALL, max_rounds=2))
+    assert passes == [(True, False)] * 2
+
+
+def test_derivatives_add_up_exactly_beyond_the_range_of_a_bigint(spark):
+    terms = [1e8] * 50 + [-0.3, 2.0**-36, -7e7, 0.1]
+    (total,) = spark.createDataFrame(zip(terms), "term double").agg(boosting._exact_sum("term")).first()
+    assert boosting._value_of(total) == sum(round(term * 2**36) for term in terms) / 2**36
