@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
+from riskweave import filesystem
 from riskweave.functions.names import unchanged
 from riskweave.modeling import boosting, explanation, training
+from riskweave.modeling.binning import Bins
 from riskweave.modeling.boosting import BoostedModel, BoostingSettings
 from riskweave.modeling.cross_validation import CrossValidation
 from riskweave.operators.matrix import Matrix
@@ -227,3 +229,26 @@ def test_derivatives_add_up_exactly_beyond_the_range_of_a_bigint(spark):
     terms = [1e8] * 50 + [-0.3, 2.0**-36, -7e7, 0.1]
     (total,) = spark.createDataFrame(zip(terms), "term double").agg(boosting._exact_sum("term")).first()
     assert boosting._value_of(total) == sum(round(term * 2**36) for term in terms) / 2**36
+
+
+def test_training_keeps_only_its_latest_checkpoint_and_leaves_none(spark, monkeypatch):
+    matrix = planted(spark)
+    rows = boosting.training_rows(matrix, training.labels_of(matrix), SMALL)
+
+    def checkpoints():
+        return set(filesystem.child_names(spark, spark.sparkContext.getCheckpointDir()))
+
+    before, kept, grow = checkpoints(), [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *given: kept.append(len(checkpoints() - before)) or grow(*given))
+    one_tree_blocks = replace(SMALL, learning_rate=2.0, max_rounds=3, patience=3)
+    boosting.fit_boosted(rows, rows.sk_id_curr % 5 == 1, matrix.names, one_tree_blocks)
+    assert kept == [1, 1, 1] and not checkpoints() - before
+    assert rows.count() == 2700
+
+
+@pytest.mark.parametrize("n_bins, kind", [(126, "tinyint"), (127, "smallint")])
+def test_bins_take_one_byte_as_long_as_the_highest_fits(spark, n_bins, kind):
+    bins = Bins.fit(np.arange(n_bins, dtype=np.float32)[:, None], n_bins)
+    binned = bins.transform(spark.createDataFrame([([None],), ([0.0],), ([1e9],)], "features array<float>"), "bins")
+    assert binned.dtypes == [("bins", f"array<{kind}>")]
+    assert [row.bins for row in binned.collect()] == [[1], [2], [n_bins + 1]]
