@@ -252,3 +252,19 @@ def test_bins_take_one_byte_as_long_as_the_highest_fits(spark, n_bins, kind):
     binned = bins.transform(spark.createDataFrame([([None],), ([0.0],), ([1e9],)], "features array<float>"), "bins")
     assert binned.dtypes == [("bins", f"array<{kind}>")]
     assert [row.bins for row in binned.collect()] == [[1], [2], [n_bins + 1]]
+
+
+def test_training_holds_no_second_copy_of_the_features_in_memory(spark, monkeypatch):
+    def cached():
+        return {rows.id(): rows.memSize() for rows in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    def recording(own, rows):
+        rows.collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        in_memory.extend(size for number, size in cached().items() if number not in before)
+        return grow(own, rows)
+
+    before, in_memory, grow = cached(), [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
+    training.fit_weighted(planted(spark), replace(SMALL, max_rounds=1))
+    assert in_memory == [0]
