@@ -268,3 +268,12 @@ def test_training_holds_no_second_copy_of_the_features_in_memory(spark, monkeypa
     monkeypatch.setattr(GBTRegressor, "fit", recording)
     training.fit_weighted(planted(spark), replace(SMALL, max_rounds=1))
     assert in_memory == [0]
+
+
+def test_folds_too_large_to_hold_together_are_fitted_in_turn(spark, tmp_path, monkeypatch):
+    events, start, grow = [], boosting._starting_point, GBTRegressor.fit
+    monkeypatch.setattr(boosting, "_starting_point", lambda *given: events.append("start") or start(*given))
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *given: events.append("grow") or grow(*given))
+    huge = replace(SMALL, max_rounds=1, partition_bytes=1 << 50)
+    run = CrossValidation(spark, str(tmp_path), huge, n_folds=2).run(lambda: planted(spark))
+    assert events == ["start", "grow"] * 2 and run.out_of_fold_scores().count() == 2700
