@@ -10,9 +10,10 @@ from pyspark.ml.regression import GBTRegressor
 from riskweave import filesystem
 from riskweave.functions.names import unchanged
 from riskweave.modeling import boosting, explanation, training
-from riskweave.modeling.binning import Bins
+from riskweave.modeling.binning import BELOW_ALL, Bins
 from riskweave.modeling.boosting import BoostedModel, BoostingSettings
 from riskweave.modeling.cross_validation import CrossValidation
+from riskweave.modeling.forest import Forest, Node
 from riskweave.operators.matrix import Matrix
 from tests import brute_force
 
@@ -277,3 +278,18 @@ def test_folds_too_large_to_hold_together_are_fitted_in_turn(spark, tmp_path, mo
     huge = replace(SMALL, max_rounds=1, partition_bytes=1 << 50)
     run = CrossValidation(spark, str(tmp_path), huge, n_folds=2).run(lambda: planted(spark))
     assert events == ["start", "grow"] * 2 and run.out_of_fold_scores().count() == 2700
+
+
+def test_scoring_compares_whole_columns_in_double_precision(monkeypatch):
+    low = np.nextafter(np.float32(1), np.float32(2))
+    high = np.nextafter(low, np.float32(2))
+    nodes = [
+        Node(1, 1, "x", BELOW_ALL, 2, 3),
+        Node(1, 2, leaf_value=1.0),
+        Node(1, 3, "x", (float(low) + float(high)) / 2, 4, 5),
+        Node(1, 4, leaf_value=2.0),
+        Node(1, 5, leaf_value=4.0),
+        Node(2, 1, leaf_value=0.5),
+    ]
+    monkeypatch.delattr(Forest, "_descend")
+    assert list(Forest(nodes, ["x"]).log_odds(np.array([[np.nan], [low], [high]], np.float32))) == [1.5, 2.5, 4.5]
