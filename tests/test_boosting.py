@@ -293,3 +293,23 @@ def test_scoring_compares_whole_columns_in_double_precision(monkeypatch):
     ]
     monkeypatch.delattr(Forest, "_descend")
     assert list(Forest(nodes, ["x"]).log_odds(np.array([[np.nan], [low], [high]], np.float32))) == [1.5, 2.5, 4.5]
+
+
+def test_missing_effects_equal_rescoring_but_send_each_row_to_the_trees_once(spark):
+    names = ["noise", "signal", "blank", "absent"]
+    table = planted(spark, "IF(blank IS NULL, 0.9, signal / 2)").source.selectExpr("*", "float(NULL) AS absent")
+    matrix = Matrix.of(table, ["sk_id_curr", "target"], unchanged(names)).materialize()
+    model = training.fit_validated(matrix, SMALL).model
+    values, forest = matrix.wide().toPandas()[names], Forest(model.nodes, names)
+
+    def mean(**change):
+        return np.mean(1 / (1 + np.exp(-model.base - forest.log_odds(values.assign(**change).to_numpy(np.float32)))))
+
+    effects = explanation.missing_effects(model, matrix, names[1:])
+    found = {name: figures for name, *figures in effects.collect()}
+    assert set(found) == set(names[1:])
+    for name, figures in found.items():
+        ends = [None if name == "absent" else mean(**{name: end}) for end in (values[name].min(), values[name].max())]
+        assert figures == pytest.approx([values[name].isna().sum(), mean(), mean(**{name: np.nan}), *ends], abs=1e-12)
+    _, below_the_trees = effects._jdf.queryExecution().optimizedPlan().toString().split("ArrowEvalPython")
+    assert "Generate" not in below_the_trees
