@@ -9,6 +9,7 @@ from riskweave import workspace
 from riskweave.functions import csv_text
 from riskweave.functions.names import labels
 from riskweave.plans import deliveries
+from riskweave.sources import csv_tables
 from riskweave.sources.csv_files import CsvFiles
 from riskweave.sources.csv_tables import CsvTable
 from riskweave.sources.tables import read_table
@@ -199,3 +200,41 @@ def test_integers_are_bigint_up_to_its_limits_and_double_beyond(spark):
     inferred = csv_text.narrowest_type(f"({csv_text.DELIVERIES.fitting_types('field')})")
     fields = spark.createDataFrame(zip(expected), "field string")
     assert dict(fields.selectExpr("field", inferred).collect()) == expected
+
+
+def test_a_line_that_begins_in_quotes_closes_them_as_in_the_standard_reader(spark):
+    rng = random.Random(5)
+    lines = ["".join(rng.choices('a ,,""', k=rng.randint(1, 12))) for _ in range(3000)]
+    got = spark.createDataFrame(zip(lines), "line string").selectExpr(csv_text.closes("line")).collect()
+    assert got == [(standard_fields('"' + line) is not None,) for line in lines]
+
+
+def test_plainly_closed_line_breaks_take_no_further_passes(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(csv_tables, "_ending_in_quotes")
+    root = write_files(tmp_path, {"notes.csv": ["id,note", '1,"a\nb"', "2,c"]})
+    assert CsvTable(spark, root, csv_text.DELIVERIES).read().collect() == [(1, "a\nb"), (2, "c")]
+
+
+def test_one_late_value_still_decides_the_type_of_its_column(spark, tmp_path):
+    columns = [
+        ("1", " +7 ", "bigint"),
+        ("1", "2.5", "double"),
+        ("1", str(2**63), "double"),
+        ("1", '"1,2"', "string"),
+        ("2.5", " 3 ", "double"),
+        ("2.5", "1e", "string"),
+        ("true", "1", "string"),
+        ("NA", "4", "bigint"),
+        ("", "FALSE", "boolean"),
+        ("x", "1", "string"),
+    ]
+    usual = [value for value, _, _ in columns]
+    late = [[*usual[:place], value, *usual[place + 1 :]] for place, (_, value, _) in enumerate(columns)]
+    rows = [[f"c{place}" for place in range(len(columns))], *[usual] * 3000, *late]
+    table = CsvTable(spark, write_files(tmp_path, {"late.csv": map(",".join, rows)}), csv_text.DELIVERIES)
+    assert list(table.types.values()) == [kind for _, _, kind in columns]
+
+
+def test_a_table_of_nothing_but_text_is_read(spark, tmp_path):
+    root = write_files(tmp_path, {"notes.csv": ["note", "a"]})
+    assert CsvTable(spark, root, csv_text.EXPORTS).read().collect() == [("a",)]
