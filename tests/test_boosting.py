@@ -241,8 +241,8 @@ def test_training_keeps_only_its_latest_checkpoint_and_leaves_none(spark, monkey
 
     before, kept, grow = checkpoints(), [], GBTRegressor.fit
     monkeypatch.setattr(GBTRegressor, "fit", lambda *given: kept.append(len(checkpoints() - before)) or grow(*given))
-    one_tree_blocks = replace(SMALL, learning_rate=2.0, max_rounds=3, patience=3)
-    boosting.fit_boosted(rows, rows.sk_id_curr % 5 == 1, matrix.names, one_tree_blocks)
+    three_blocks = replace(SMALL, learning_rate=1.0, max_rounds=5, patience=5)
+    boosting.fit_boosted(rows, rows.sk_id_curr % 5 == 1, matrix.names, three_blocks)
     assert kept == [1, 1, 1] and not checkpoints() - before
     assert rows.count() == 2700
 
