@@ -13,18 +13,22 @@ from riskweave.operators import distribution, metrics, reshape
 from riskweave.operators.matrix import Matrix
 from riskweave.operators.rollup import Rollup
 from riskweave.schema import APPLICANT, SPLIT, TARGET
-from riskweave.session import run_together
+from riskweave.session import run_together, settings_changed
 from riskweave.sources.tables import Tables, read_tables
 
+# With room for an open file for each split, Spark does not sort the wide rows by split before writing them.
+_UNSORTED_SPLITS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def store_features_and_labels(table: DataFrame, app_train: DataFrame, folder: str) -> DataFrame:
     """Write ``features/split=train``, ``features/split=test`` and ``labels``; return the features."""
     labels = app_train.select(APPLICANT, F.col(TARGET).cast("int"))
-    features, _ = run_together(
-        table.sparkSession,
-        lambda: workspace.store(table, f"{folder}/features", partition_by=SPLIT),
-        lambda: workspace.store(labels, f"{folder}/labels"),
-    )
+    with settings_changed(table.sparkSession, _UNSORTED_SPLITS):
+        features, _ = run_together(
+            table.sparkSession,
+            lambda: workspace.store(table, f"{folder}/features", partition_by=SPLIT),
+            lambda: workspace.store(labels, f"{folder}/labels"),
+        )
     return features
 
 

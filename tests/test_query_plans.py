@@ -10,7 +10,7 @@ from riskweave.functions.csv_text import EXPORTS
 from riskweave.modeling import explanation, training
 from riskweave.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small
 from riskweave.operators.rollup import recent_rollup
-from riskweave.plans import applications, calibration, evaluation, histories, rollups
+from riskweave.plans import applications, calibration, evaluation, feature_tables, histories, rollups
 from riskweave.sources import csv_tables
 from riskweave.sources.csv_files import CsvFiles
 from riskweave.sources.csv_tables import CsvTable
@@ -131,3 +131,15 @@ def test_csv_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkey
     monkeypatch.setattr(csv_tables, "_describe_files", lambda lines: described.append(describe(lines)) or described[0])
     assert CsvTable(spark, str(tmp_path), EXPORTS).types == {"id": "bigint", "amount": "double"}
     assert "Sort" not in plan_of(described[0])
+
+
+def test_wide_features_are_written_by_split_without_a_sort(spark, tmp_path):
+    table = spark.range(100).selectExpr("IF(id % 5 = 0, 'test', 'train') AS split", "id AS sk_id_curr", "id / 2 AS x")
+    stored = feature_tables.store_features_and_labels(table, table.selectExpr("*", "1 AS target"), str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(10)
+    plans = [runs.apply(index).physicalPlanDescription() for index in range(runs.size())]
+    writes = [plan for plan in plans if tmp_path.name in plan and "WriteFiles" in plan]
+    assert len(writes) == 2 and not any("Sort" in plan for plan in writes)
+    assert sorted(stored.collect()) == sorted(table.collect())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
